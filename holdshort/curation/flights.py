@@ -1,8 +1,8 @@
 """The curated flights, the rows set aside on the way, and the ledger that accounts for both."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.curation.airport_codes import CodeRecovery
@@ -11,11 +11,10 @@ from holdshort.curation.ledger import RowLedger
 from holdshort.errors import require
 from holdshort.functions import clock
 from holdshort.functions.bands import percent
-from holdshort.operators.duplicates import keep_first
+from holdshort.operators.duplicates import SUSPECT, Duplicates
 from holdshort.operators.reshape import flag_listed
 from holdshort.schema import SOURCE_KEY
 from holdshort.session import in_parallel
-from holdshort.sources.scratch import materialize
 
 _PLACE = {"name": "airport", "city": "city", "state": "state", "lat": "latitude", "lon": "longitude"}
 
@@ -42,50 +41,39 @@ SCREENING = {
 
 def deduplicate(raw: DataFrame) -> DataFrame:
     """One row per flight key, the same one on every run."""
-    return keep_first(raw, SOURCE_KEY)
+    return Duplicates.of(raw, SOURCE_KEY).keep_first()
 
 
 def deduplicate_checked(raw: DataFrame) -> DataFrame:
-    """`deduplicate`, failing unless it keeps as many rows as there are distinct keys."""
-    unique = deduplicate(raw)
-    kept, keys = in_parallel(
-        raw.sparkSession, [unique.count, raw.select(*SOURCE_KEY).distinct().count]
-    )
-    require(kept == keys, f"deduplication kept {kept} rows for {keys} flight keys")
+    """`deduplicate`, failing unless the rows removed are the rows minus the distinct keys."""
+    duplicates = Duplicates.of(raw, SOURCE_KEY)
+    unique = duplicates.keep_first(reread=True)
+    rows, kept, surplus = in_parallel(raw.sparkSession, [raw.count, unique.count, duplicates.surplus])
+    require(rows - kept == surplus, f"deduplication removed {rows - kept} rows, not {surplus}")
     return unique
 
 
 @dataclass(frozen=True)
 class Curation:
-    """Raw flights after code recovery and deduplication, each with the `reason` it is unusable.
-
-    The reason is null for the flights that are kept.
-    """
+    """Raw flights after code recovery and deduplication, and the lookups that they must match."""
 
     recovery: CodeRecovery
+    duplicates: Duplicates
+    unique: DataFrame
     airlines: DataFrame
     airports: DataFrame
-    screened: DataFrame
 
     @classmethod
     def of(cls, raw: DataFrame, airlines: DataFrame, airports: DataFrame) -> "Curation":
-        """Recover the codes and plan the remaining steps."""
+        """Recover the codes and choose among the duplicates."""
         recovery = CodeRecovery(raw)
-        unique = deduplicate(recovery.recovered_flights())
-        reason = " ".join(f"WHEN NOT {stage} THEN '{why}'" for stage, why in SCREENING.items())
-        screened = _with_verdicts(unique, airlines, airports).selectExpr(
-            *raw.columns, f"CASE {reason} END AS reason"
-        )
-        return cls(recovery, airlines, airports, screened)
-
-    def stored(self) -> "Curation":
-        """The same curation with its one wide shuffle done, for callers that read it repeatedly."""
-        return replace(self, screened=materialize(self.screened, "screened-flights"))
+        duplicates = Duplicates.of(recovery.recovered_flights(), SOURCE_KEY)
+        return cls(recovery, duplicates, duplicates.keep_first(reread=True), airlines, airports)
 
     def flights(self) -> DataFrame:
-        """The curated table."""
+        """The curated table. The inner joins drop just the rows that `quarantine` holds."""
         names = self.airlines.selectExpr("iata_code AS airline_code", "airline AS airline_name")
-        flights = standardise(self.screened.where("reason IS NULL")).join(names, "airline_code")
+        flights = standardise(self.unique.where(_has_valid_times())).join(names, "airline_code")
         for role, prefix in (("origin", "origin"), ("destination", "dest")):
             place = [f"{source} AS {prefix}_{part}" for part, source in _PLACE.items()]
             flights = flights.join(self.airports.selectExpr(f"iata_code AS {role}", *place), role)
@@ -93,22 +81,23 @@ class Curation:
 
     def quarantine(self) -> DataFrame:
         """The rows set aside, in their source columns, with the first reason that applies."""
-        return self.screened.where("reason IS NOT NULL")
+        return self._screened().where("reason IS NOT NULL")
 
     def ledger(self) -> RowLedger:
         """Rows left after each stage; fails if a change is not what the flight keys predict."""
-        raw_rows, reasons, expected = in_parallel(
-            self.screened.sparkSession,
+        raw_rows, recovered_rows, reasons, expected = in_parallel(
+            self.unique.sparkSession,
             [
                 self.recovery.raw.count,
-                self.screened.groupBy("reason").count().collect,
+                self.duplicates.flagged.count,
+                self._screened().groupBy("reason").count().collect,
                 self._expectations().first,
             ],
         )
         set_aside = dict(reasons)
         ledger = RowLedger(raw_rows)
-        ledger.record("codes_recovered", expected.rows, lost=0)
-        ledger.record("deduplicated", sum(set_aside.values()), lost=expected.rows - expected.keys)
+        ledger.record("codes_recovered", recovered_rows, lost=0)
+        ledger.record("deduplicated", sum(set_aside.values()), lost=expected.surplus)
         for stage, reason in SCREENING.items():
             ledger.record(
                 stage,
@@ -140,12 +129,17 @@ class Curation:
         )
         return before.join(after, "month", "left").fillna(0, ["flights", "airports"])
 
+    def _screened(self) -> DataFrame:
+        reason = " ".join(f"WHEN NOT {stage} THEN '{why}'" for stage, why in SCREENING.items())
+        judged = _with_verdicts(self.unique, self.airlines, self.airports)
+        return judged.selectExpr(*self.unique.columns, f"CASE {reason} END AS reason")
+
     def _expectations(self) -> DataFrame:
         """What each stage should lose, counted on the flight keys without choosing survivors.
 
         Where the copies of a flight name different destinations, only a range can be given.
         """
-        judged = _with_verdicts(self.recovery.recovered_flights(), self.airlines, self.airports)
+        judged = _with_verdicts(self.duplicates.flagged, self.airlines, self.airports)
         per_key, totals, passed = [], [], "true"
         for stage in SCREENING:
             fails_here = f"{passed} AND NOT {stage}"
@@ -156,9 +150,10 @@ class Curation:
             ]
             passed = f"{passed} AND {stage}"
         return (
-            judged.groupBy(*SOURCE_KEY)
+            judged.where(f"{SUSPECT} OR NOT ({passed})")
+            .groupBy(*SOURCE_KEY)
             .agg(F.expr("count(*) AS copies"), *map(F.expr, per_key))
-            .selectExpr("ifnull(sum(copies), 0) AS rows", "count(*) AS keys", *totals)
+            .selectExpr("ifnull(sum(copies - 1), 0) AS surplus", *totals)
         )
 
 
@@ -167,10 +162,10 @@ def _with_verdicts(raw: DataFrame, airlines: DataFrame, airports: DataFrame) ->
     flagged = flag_listed(raw, "airline", airlines, "iata_code", "airlines_matched")
     flagged = flag_listed(flagged, "origin_airport", airports, "iata_code", "origin_listed")
     flagged = flag_listed(flagged, "destination_airport", airports, "iata_code", "dest_listed")
-    dated = F.isnotnull(clock.calendar_date("year", "month", "day"))
     return flagged.withColumns(
-        {
-            "times_valid": dated & clock.is_clock_time("scheduled_departure"),
-            "airports_matched": F.expr("origin_listed AND dest_listed"),
-        }
+        {"times_valid": _has_valid_times(), "airports_matched": F.expr("origin_listed AND dest_listed")}
     )
+
+
+def _has_valid_times() -> Column:
+    return clock.is_real_date("year", "month", "day") & clock.is_clock_time("scheduled_departure")

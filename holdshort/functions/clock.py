@@ -27,12 +27,19 @@ def hour_of_day(hhmm: str) -> Column:
     return F.expr(f"if({_valid(hhmm)}, int({hhmm} DIV 100 % 24), NULL)")
 
 
-def calendar_date(year: str, month: str, day: str) -> Column:
-    """The date with these parts, if the years 1 to 9999 have one."""
+def is_real_date(year: str, month: str, day: str) -> Column:
+    """Whether the years 1 to 9999 have a date with these parts."""
     leap = f"{year} % 4 = 0 AND ({year} % 100 != 0 OR {year} % 400 = 0)"
     days = f"if({month} = 2, if({leap}, 29, 28), if({month} IN (4, 6, 9, 11), 30, 31))"
-    real = f"{year} BETWEEN 1 AND 9999 AND {month} BETWEEN 1 AND 12 AND {day} BETWEEN 1 AND {days}"
-    return F.expr(f"if({real}, make_date({year}, {month}, {day}), NULL)")
+    return F.expr(
+        f"{year} > 0 AND {year} <= 9999 AND {month} > 0 AND {month} <= 12"
+        f" AND {day} > 0 AND {day} <= {days}"
+    )
+
+
+def calendar_date(year: str, month: str, day: str) -> Column:
+    """The date with these parts, if it is a real one."""
+    return F.when(is_real_date(year, month, day), F.expr(f"make_date({year}, {month}, {day})"))
 
 
 def time_of_day(hour: str) -> Column:

@@ -1,5 +1,7 @@
 """Numbers and coded words inside text columns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ def packed_number(packed: str, field: int, missing: int) -> Column:
 
     It is null if the field is absent, is no signed run of digits or equals the `missing` marker.
     """
-    pattern = rf"^(?:[^,]*+,){{{field - 1}}}([+-]?\d++)(?:,|\z)"
-    digits = f"nullif(regexp_extract({packed}, r'{pattern}', 1), '')"
-    return F.expr(f"nullif(double({digits}), {missing})")
+    end = r"(?:,|\z)"
+    pattern = rf"^(?:[^,]*+,){{{field - 1}}}(?!\+?0*{missing}{end})[+-]?\d++{end}"
+    digits = f"substring_index(substring_index({packed}, ',', {field}), ',', -1)"
+    return F.expr(f"if({packed} RLIKE r'{pattern}', double({digits}), NULL)")
 
 
 def plain_decimal(text: str) -> Column:
@@ -20,6 +23,18 @@ def plain_decimal(text: str) -> Column:
     return F.expr(f"if({text} RLIKE r'{shape}', double({text}), NULL)")
 
 
-def mentions(text: str, pattern: str) -> Column:
-    """1 if the pattern occurs anywhere in the text, else 0, also for null text."""
-    return F.expr(f"if({text} RLIKE r'{pattern}', 1, 0)")
+def has_word(text: str, *words: str) -> Column:
+    """1 if one of the words stands in the text, else 0; words end where ASCII `\\w` does."""
+    return _found(text, words, rf"(?<!\w)({'|'.join(words)})(?!\w)")
+
+
+def has_code_ending(text: str, code: str) -> Column:
+    """1 if a word ends in the code with no capital letter right before it, else 0."""
+    return _found(text, [code], rf"{code}(?<![A-Z]{code})(?!\w)")
+
+
+def _found(text: str, needles: Sequence[str], pattern: str) -> Column:
+    # Most texts hold none of the needles, and a plain search shows that far sooner than a pattern.
+    shortest = [n for n in needles if not any(other != n and other in n for other in needles)]
+    present = " OR ".join(f"contains({text}, '{needle}')" for needle in shortest)
+    return F.expr(f"if(({present}) AND {text} RLIKE r'{pattern}', 1, 0)")

@@ -1,37 +1,70 @@
 """Finding and removing rows that share a key."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdshort.sources.scratch import materialize
 
+SUSPECT = "_maybe_repeated"
 
-def keep_first(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One whole row per key: the first by the other columns, left to right, nulls last.
+# Up to this many repeated key hashes, 8 bytes each, are sent to every executor.
+BROADCAST_HASHES = 2_000_000
 
-    Spark applies the limit of one row in every map task too, so a key with billions of copies
-    sends only one per task through the shuffle.
+
+@dataclass(frozen=True)
+class Duplicates:
+    """A table whose rows are flagged in `SUSPECT` if another row may have the same key.
+
+    Repeats are usually rare, so only a hash of each key is shuffled to find them, and only the
+    suspects are then compared whole. Where there are too many to broadcast, every row is one.
     """
-    order = [F.asc_nulls_last(column) for column in df.columns if column not in key]
-    # The sort compares a prefix of its first column before whole rows; a hash makes that count.
-    copies = Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order or [F.lit(0)])
-    return df.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
 
+    flagged: DataFrame
+    key: Sequence[str]
 
-def repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys held by several rows, with their `copies` and their distinct `versions`.
+    @classmethod
+    def of(cls, df: DataFrame, key: Sequence[str], limit: int = BROADCAST_HASHES) -> "Duplicates":
+        """Scan the key columns of a table for repeats."""
+        hashes = df.groupBy(F.xxhash64(*key).alias("_repeated")).count()
+        repeated = materialize(hashes.where("count > 1").select("_repeated"), "repeated-keys")
+        if repeated.count() > limit:
+            return cls(df.withColumn(SUSPECT, F.lit(True)), key)
+        flagged = df.join(F.broadcast(repeated), F.xxhash64(*key) == F.col("_repeated"), "left")
+        return cls(flagged.selectExpr(*df.columns, f"_repeated IS NOT NULL AS {SUSPECT}"), key)
 
-    Only a hash of each key is shuffled to find the suspects; whole rows are compared for those.
-    """
-    hashed = df.withColumn("_key_hash", F.xxhash64(*key))
-    suspects = hashed.groupBy("_key_hash").count().where("count > 1").select("_key_hash")
-    return (
-        hashed.join(materialize(suspects, "repeated-keys"), "_key_hash", "left_semi")
-        .groupBy(*df.columns)
-        .agg(F.expr("count(*) AS _rows"))
-        .groupBy(*key)
-        .agg(F.expr("sum(_rows) AS copies"), F.expr("count(*) AS versions"))
-        .where("copies > 1")
-    )
+    def keep_first(self, reread: bool = False) -> DataFrame:
+        """One whole row per key: the first by the other columns, left to right, nulls last.
+
+        Spark applies the limit of one row in every map task too, so a key with billions of copies
+        sends one per task through the shuffle. Pass `reread` to have that shuffle done only once
+        for a result that will be read several times.
+        """
+        suspects = self._rows(SUSPECT)
+        order = [F.asc_nulls_last(name) for name in suspects.columns if name not in self.key]
+        # The sort compares a prefix of its first column before whole rows; a hash makes that count.
+        copies = Window.partitionBy(F.xxhash64(*self.key), *self.key).orderBy(*order or [F.lit(0)])
+        firsts = suspects.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
+        survivors = materialize(firsts.drop("_copy"), "survivors") if reread else firsts.drop("_copy")
+        return self._rows(f"NOT {SUSPECT}").union(survivors)
+
+    def report(self) -> DataFrame:
+        """The keys held by several rows, with their `copies` and their distinct `versions`."""
+        suspects = self._rows(SUSPECT)
+        return (
+            suspects.groupBy(*suspects.columns)
+            .agg(F.expr("count(*) AS _rows"))
+            .groupBy(*self.key)
+            .agg(F.expr("sum(_rows) AS copies"), F.expr("count(*) AS versions"))
+            .where("copies > 1")
+        )
+
+    def surplus(self) -> int:
+        """The number of rows minus the number of distinct keys."""
+        keys = self._rows(SUSPECT).groupBy(*self.key).count()
+        return keys.selectExpr("ifnull(sum(count - 1), 0)").first()[0]
+
+    def _rows(self, condition: str) -> DataFrame:
+        return self.flagged.where(condition).drop(SUSPECT)

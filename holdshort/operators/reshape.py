@@ -1,6 +1,6 @@
 """Reshaping and comparing tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,15 @@ def aggregate_rows(df: DataFrame, label: str, rows: Mapping[str, Mapping[str, st
     return df.agg(F.expr(f"array({', '.join(records)}) AS cells")).selectExpr("inline(cells)")
 
 
+def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns so that each is computed once per row.
+
+    After `withColumns`, Spark would copy their expressions into every later filter on them.
+    """
+    record = F.struct(*[column.alias(name) for name, column in columns.items()])
+    return df.select("*", F.inline(F.array(record)))
+
+
 def row_count(df: DataFrame) -> Column:
     """The number of rows of a table, as a value for use in another table's expressions."""
     return df.agg(F.count("*")).scalar()
@@ -40,11 +49,10 @@ def flag_listed(df: DataFrame, column: str, lookup: DataFrame, code: str, flag:
 
 def differing_rows(first: DataFrame, second: DataFrame) -> DataFrame:
     """The rows that two tables hold a different number of times; `surplus` is the first's lead."""
-    columns: Sequence[str] = first.columns
     return (
         first.withColumn("surplus", F.lit(1))
         .unionByName(second.withColumn("surplus", F.lit(-1)))
-        .groupBy(*columns)
+        .groupBy(*first.columns)
         .agg(F.expr("sum(surplus) AS surplus"))
         .where("surplus != 0")
     )

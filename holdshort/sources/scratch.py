@@ -19,10 +19,10 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     named = spark.conf.get(CHECKPOINT_SETTING, None)
-    if named is None and context.getCheckpointDir() is None:
-        if not context.master.startswith("local"):
+    if context.getCheckpointDir() is None:
+        if named is None and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="holdshort-"))
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="holdshort-"))
     return named or context.getCheckpointDir()
 
 
@@ -44,6 +44,12 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Like `materialize`, but keeping the partitions and the order of their rows as they are."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 @functools.cache
 def _run_folder(spark: SparkSession, shared: str) -> str:
     return files.run_folder(spark, shared)

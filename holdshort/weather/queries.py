@@ -19,14 +19,14 @@ def station_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observations_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routine reports as typed measurements."""
-    routine = reports.routine_reports(reports.read_observations(spark, data_dir))
-    return routine.select("station", "observed_at", "obs_ts", *reports.PACKED_FIELDS, "plausible")
+    parsed = reports.with_measurements(reports.routine(reports.read_observations(spark, data_dir)))
+    return parsed.select("station", "observed_at", "obs_ts", *reports.PACKED_FIELDS, "plausible")
 
 
 def weather_phenomena(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phenomena that each routine report's free text mentions."""
-    routine = reports.routine_reports(reports.read_observations(spark, data_dir))
-    return routine.select("station", "observed_at", *reports.PHENOMENA)
+    flagged = reports.with_phenomena(reports.routine(reports.read_observations(spark, data_dir)))
+    return flagged.select("station", "observed_at", *reports.PHENOMENA)
 
 
 def station_report_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdshort.functions import clock
-from holdshort.functions.text import mentions, packed_number
+from holdshort.functions.text import has_code_ending, has_word, packed_number
+from holdshort.operators.reshape import with_columns_once
 from holdshort.operators.sampling import draw
 from holdshort.sources import drifting_csv, files
 from holdshort.sources.tables import has_table, read_table, read_tables
@@ -46,12 +47,12 @@ _IMPOSSIBLE = (
 
 # The METAR codes of each phenomenon. Qualified forms such as SHRA, BLSN and VCTS set no flag.
 PHENOMENA = {
-    "wx_thunderstorm": r"(?<!\w)(TS|TSRA|TSSN|TSGR)(?!\w)",
-    "wx_snow": r"(?<![A-Z])SN(?!\w)",
-    "wx_rain": r"(?<![A-Z])RA(?!\w)",
-    "wx_fog": r"(?<!\w)(FG|BR)(?!\w)",
-    "wx_freezing": r"(?<!\w)(FZRA|FZDZ|FZFG)(?!\w)",
-    "wx_haze_smoke": r"(?<!\w)(HZ|FU)(?!\w)",
+    "wx_thunderstorm": (has_word, "TS", "TSRA", "TSSN", "TSGR"),
+    "wx_snow": (has_code_ending, "SN"),
+    "wx_rain": (has_code_ending, "RA"),
+    "wx_fog": (has_word, "FG", "BR"),
+    "wx_freezing": (has_word, "FZRA", "FZDZ", "FZFG"),
+    "wx_haze_smoke": (has_word, "HZ", "FU"),
 }
 
 # An hour's weather: typical values, the worst case where that is what delays flights, and any
@@ -84,29 +85,34 @@ def read_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_weather(read_observations(spark, data_dir), read_station_map(spark, data_dir))
 
 
-def parse(observations: DataFrame) -> DataFrame:
-    """Add `obs_ts`, the measurements, whether they are `plausible`, and the phenomenon flags."""
+def routine(observations: DataFrame) -> DataFrame:
+    """The hourly reports; specials and summaries would give bad hours extra weight."""
+    return observations.where(ROUTINE)
+
+
+def with_measurements(observations: DataFrame) -> DataFrame:
+    """Add `obs_ts`, the measurements, and whether they are `plausible`."""
     values = {
         name: packed_number(column, field, missing) / divisor
         for name, (column, field, missing, divisor) in PACKED_FIELDS.items()
     }
     # Stations leave the precipitation field out when nothing fell.
     values["precip_mm"] = F.when(F.isnull("aa1"), 0.0).otherwise(values["precip_mm"])
-    flags = {flag: mentions("rem", pattern) for flag, pattern in PHENOMENA.items()}
-    return observations.withColumns(
-        {"obs_ts": clock.utc_timestamp("observed_at"), **values, **flags}
-    ).withColumn("plausible", F.expr(f"({_IMPOSSIBLE}) IS NOT TRUE"))
+    parsed = with_columns_once(observations, {"obs_ts": clock.utc_timestamp("observed_at"), **values})
+    return parsed.withColumn("plausible", F.expr(f"({_IMPOSSIBLE}) IS NOT TRUE"))
 
 
-def routine_reports(observations: DataFrame) -> DataFrame:
-    """The parsed hourly reports; specials and summaries would give bad hours extra weight."""
-    return parse(observations.where(ROUTINE))
+def with_phenomena(observations: DataFrame) -> DataFrame:
+    """Add a flag for each phenomenon, from anywhere in the free text."""
+    return observations.withColumns(
+        {flag: rule("rem", *codes) for flag, (rule, *codes) in PHENOMENA.items()}
+    )
 
 
 def unusable_reports(observations: DataFrame) -> DataFrame:
     """The routine reports that the hourly weather leaves out, as delivered, with the `reason`."""
     reason = "if(obs_ts IS NULL, 'untimed', 'implausible') AS reason"
-    rejected = routine_reports(observations).where(f"NOT ({USABLE})")
+    rejected = with_measurements(routine(observations)).where(f"NOT ({USABLE})")
     return rejected.selectExpr(*observations.columns, reason)
 
 
@@ -116,9 +122,9 @@ def hourly_weather(observations: DataFrame, station_map: DataFrame) -> DataFrame
     Reports are reduced per station first, so a station shared by several airports is parsed once.
     """
     airports = station_map.selectExpr("airport_code", "station_id AS station")
+    wanted = routine(observations).join(airports, "station", "left_semi")
     return (
-        routine_reports(observations.join(airports, "station", "left_semi"))
-        .where(USABLE)
+        with_phenomena(with_measurements(wanted).where(USABLE))
         .groupBy(
             "station",
             clock.utc_date("obs_ts").alias("obs_date"),
@@ -142,7 +148,7 @@ def station_quality(observations: DataFrame) -> DataFrame:
     }
     extremes = (("min", "temp_c"), ("max", "temp_c"), ("max", "wind_speed"))
     return (
-        parse(observations)
+        with_measurements(observations)
         .groupBy("station")
         .agg(
             F.expr("count(*) AS reports"),
@@ -158,7 +164,7 @@ def station_quality(observations: DataFrame) -> DataFrame:
 
 def metar_sample(observations: DataFrame, size: int = 500, seed: int = 42) -> DataFrame:
     """A repeatable sample of raw METAR texts, to show what the flags are read from."""
-    texts = observations.where(f"{ROUTINE} AND contains(rem, 'METAR')").selectExpr(
+    texts = routine(observations).where("contains(rem, 'METAR')").selectExpr(
         "station AS station_id", "observed_at", "rem AS metar_text"
     )
     return texts.orderBy(draw(texts.columns, seed, "metar"), *texts.columns).limit(size)
