@@ -47,9 +47,9 @@ def airline_metrics(flights: DataFrame, airlines: DataFrame) -> DataFrame:
         .join(names_of(airlines), "airline_code", "left")
         .withColumn("rank_by_delay_rate", rank_among_few("delay_rate"))
         .select(
-            *("airline_code", "airline_name", "total_flights", "completed_flights", "on_time_pct"),
-            *("avg_dep_delay", "avg_arr_delay", "median_delay", "cancellation_rate"),
-            *("diversion_rate", "delay_rate", "avg_distance", "routes_served"),
+            "airline_code", "airline_name", "total_flights", "completed_flights", "on_time_pct",
+            "avg_dep_delay", "avg_arr_delay", "median_delay", "cancellation_rate",
+            "diversion_rate", "delay_rate", "avg_distance", "routes_served",
             "rank_by_delay_rate",
         )
     )
@@ -66,8 +66,8 @@ def airline_airport_metrics(
         .join(names_of(airlines), "airline_code", "left")
         .withColumn("rank_at_airport", rank_among_few("delay_rate", within=["origin"]))
         .selectExpr(
-            *("airline_code", "origin AS airport_code", "airline_name", "total_flights"),
-            *("avg_arr_delay AS avg_delay", "delay_rate", "rank_at_airport"),
+            "airline_code", "origin AS airport_code", "airline_name", "total_flights",
+            "avg_arr_delay AS avg_delay", "delay_rate", "rank_at_airport",
         )
     )
     return keyed(mart, "airline_code", "airport_code")
@@ -154,7 +154,7 @@ def late_beyond(flights: DataFrame, thresholds: Sequence[int] = (LATE_MINUTES, 3
         .agg(F.expr("count(*) AS flights"), F.expr(f"array({counts}) AS counts"))
         .selectExpr("airline_code", "flights", "inline(counts)")
         .select(
-            *("airline_code", "threshold_minutes", "flights", "late_flights"),
+            "airline_code", "threshold_minutes", "flights", "late_flights",
             percent("late_flights", "flights").alias("late_pct"),
             percent(f"sum(late_flights) {network}", f"sum(flights) {network}").alias("network_pct"),
         )
@@ -200,8 +200,8 @@ def monthly_trends(flights: DataFrame) -> DataFrame:
     month = "OVER (PARTITION BY year, month)"
     network = percent(f"sum(late_flights) {month}", f"sum(labelled_flights) {month}")
     return performance(flights, "airline_code", "year", "month").select(
-        *("airline_code", "year", "month", "total_flights"),
-        *("avg_arr_delay", "delay_rate", "cancellation_rate"),
+        "airline_code", "year", "month", "total_flights",
+        "avg_arr_delay", "delay_rate", "cancellation_rate",
         (F.col("delay_rate") - network).alias("vs_network_pp"),
         rank_among_few("delay_rate", within=["year", "month"]).alias("rank_in_month"),
     )
@@ -216,8 +216,8 @@ def on_shared_routes(flights: DataFrame, sample: MinSample = PAIR_SAMPLE) -> Dat
         .withColumn("route_delay_rate", overall)
         .where(sample.reached("total_flights", flights))
         .select(
-            *("airline_code", "origin", "destination", "total_flights"),
-            *("avg_arr_delay", "delay_rate", "route_delay_rate"),
+            "airline_code", "origin", "destination", "total_flights",
+            "avg_arr_delay", "delay_rate", "route_delay_rate",
             rank_among_few("delay_rate", within=["origin", "destination"]).alias("rank_on_route"),
         )
     )

@@ -24,8 +24,8 @@ SIZE_CLASSES = ("non-hub", "small hub", "medium hub", "large hub")
 def places_of(airports: DataFrame) -> DataFrame:
     """The airport lookup under the column names that the marts use."""
     return airports.selectExpr(
-        *("iata_code AS airport_code", "airport AS airport_name", "city", "state"),
-        *("latitude AS lat", "longitude AS lon"),
+        "iata_code AS airport_code", "airport AS airport_name", "city", "state",
+        "latitude AS lat", "longitude AS lon",
     )
 
 
@@ -51,9 +51,9 @@ def operating_measures(flights: DataFrame, sample: MinSample = AIRPORT_SAMPLE) -
         .join(peak_hours(flights), "airport_code", "left")
         .withColumn("meets_min_sample", sample.reached("total_flights", flights))
         .selectExpr(
-            *("airport_code", "total_flights", "avg_dep_delay", "avg_arr_delay AS avg_delay"),
-            *("delay_rate", "cancellation_rate", "airlines_served", "destinations_served"),
-            *("peak_delay_hour", "peak_hour_congestion_ratio", "meets_min_sample"),
+            "airport_code", "total_flights", "avg_dep_delay", "avg_arr_delay AS avg_delay",
+            "delay_rate", "cancellation_rate", "airlines_served", "destinations_served",
+            "peak_delay_hour", "peak_hour_congestion_ratio", "meets_min_sample",
         )
     )
 
@@ -91,8 +91,8 @@ def hour_heat(flights: DataFrame) -> DataFrame:
     """Traffic and delay rate for every airport and hour."""
     share = percent("total_flights", "sum(total_flights) OVER (PARTITION BY airport_code)")
     return _hourly(flights).select(
-        *("airport_code", "sched_dep_hour", "total_flights", share.alias("share_of_airport_pct")),
-        *("delay_rate", "cancellation_rate"),
+        "airport_code", "sched_dep_hour", "total_flights", share.alias("share_of_airport_pct"),
+        "delay_rate", "cancellation_rate",
     )
 
 
@@ -123,8 +123,8 @@ def worst(
         top_per_group(entries, ["ranking"], order, max(gated, ungated))
         .where(f"position <= if(ranking = 'gated', {gated}, {ungated})")
         .selectExpr(
-            *("ranking", "position", "airport_code", "airport_name", "city", "state"),
-            *("completed_flights AS departures", "avg_dep_delay", "delay_rate"),
+            "ranking", "position", "airport_code", "airport_name", "city", "state",
+            "completed_flights AS departures", "avg_dep_delay", "delay_rate",
         )
     )
 
@@ -196,8 +196,8 @@ def by_size(flights: DataFrame) -> DataFrame:
         .withColumn("size_class", band("share", SIZE_EDGES, SIZE_CLASSES))
     )
     return roll_up(classed, "size_class", airports="count(*)").select(
-        *("size_class", "airports", "total_flights", "avg_dep_delay"),
-        *("avg_arr_delay", "delay_rate", "cancellation_rate"),
+        "size_class", "airports", "total_flights", "avg_dep_delay",
+        "avg_arr_delay", "delay_rate", "cancellation_rate",
     )
 
 
@@ -209,7 +209,7 @@ def cancellation_patterns(flights: DataFrame) -> DataFrame:
         .groupBy("airport_code", F.expr(f"if({cancelled}, cancellation_reason, NULL) AS reason"))
         .agg(F.expr("count(*) AS flights"), F.expr(f"count_if({cancelled}) AS cancellations"))
         .select(
-            *("airport_code", "reason", "cancellations"),
+            "airport_code", "reason", "cancellations",
             percent("cancellations", f"sum(cancellations) {airport}").alias("pct_of_cancellations"),
             percent("cancellations", f"sum(flights) {airport}").alias("pct_of_flights"),
         )

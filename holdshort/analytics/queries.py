@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdshort.analytics import airlines, airports, network, routes, views
+from holdshort.analytics import airlines, airports, dashboard, network, routes, views
+from holdshort.analytics.measures import AIRPORT_SAMPLE, performance
 from holdshort.curation.columns import read_flights, standardise
 from holdshort.sources.tables import read_table, read_tables
 
@@ -18,6 +19,14 @@ def overall_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.overall_kpis(read_flights(spark, data_dir))
 
 
+def punctuality_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most and the five least punctual airlines and sizeable airports."""
+    flights = read_flights(spark, data_dir)
+    origins = performance(flights.withColumnRenamed("origin", "airport_code"), "airport_code")
+    sized = origins.withColumn("meets_min_sample", AIRPORT_SAMPLE.reached("total_flights", flights))
+    return dashboard.leaders(performance(flights, "airline_code"), sized)
+
+
 def time_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trends by month, weekday, scheduled hour and season."""
     return network.time_trends(read_flights(spark, data_dir))

@@ -19,16 +19,16 @@ from holdshort.session import in_parallel
 _PLACE = {"name": "airport", "city": "city", "state": "state", "lat": "latitude", "lon": "longitude"}
 
 CURATED_COLUMNS = (
-    *("flight_date", "year", "month", "day", "day_of_week"),
-    *("airline_code", "airline_name", "flight_number", "tail_number"),
-    *("origin", *(f"origin_{part}" for part in _PLACE)),
-    *("destination", *(f"dest_{part}" for part in _PLACE), "route"),
-    *("scheduled_departure", "sched_dep_min", "sched_dep_hour"),
-    *("actual_dep_min", "sched_arr_min", "actual_arr_min"),
-    *("sched_duration", "actual_duration", "air_time", "distance", "taxi_out", "taxi_in"),
-    *("status", "cancelled_after_pushback", "cancellation_reason"),
-    *("dep_delay", "arr_delay", "is_delayed", "is_delayed_dep", "delay_category", *CAUSE_COLUMNS),
-    *("time_of_day", "season", "is_weekend"),
+    "flight_date", "year", "month", "day", "day_of_week",
+    "airline_code", "airline_name", "flight_number", "tail_number",
+    "origin", *(f"origin_{part}" for part in _PLACE),
+    "destination", *(f"dest_{part}" for part in _PLACE), "route",
+    "scheduled_departure", "sched_dep_min", "sched_dep_hour",
+    "actual_dep_min", "sched_arr_min", "actual_arr_min",
+    "sched_duration", "actual_duration", "air_time", "distance", "taxi_out", "taxi_in",
+    "status", "cancelled_after_pushback", "cancellation_reason",
+    "dep_delay", "arr_delay", "is_delayed", "is_delayed_dep", "delay_category", *CAUSE_COLUMNS,
+    "time_of_day", "season", "is_weekend",
 )
 
 # The screening stages in order, each with the reason given to the rows it sets aside.

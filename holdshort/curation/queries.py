@@ -33,8 +33,8 @@ def flight_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight's status, lateness and delay causes."""
     return read_flights(spark, data_dir).selectExpr(
         *KEY_AS_IN_SOURCE,
-        *("status", "cancelled_after_pushback", "cancellation_reason"),
-        *("is_delayed", "is_delayed_dep", "delay_category", *CAUSE_COLUMNS),
+        "status", "cancelled_after_pushback", "cancellation_reason",
+        "is_delayed", "is_delayed_dep", "delay_category", *CAUSE_COLUMNS,
     )
 
 
@@ -42,8 +42,8 @@ def flight_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight's date, clock times in minutes, and calendar and route dimensions."""
     return read_flights(spark, data_dir).selectExpr(
         *KEY_AS_IN_SOURCE,
-        *("flight_date", *CLOCK_MINUTES, "sched_dep_hour"),
-        *("time_of_day", "season", "is_weekend", "route"),
+        "flight_date", *CLOCK_MINUTES, "sched_dep_hour",
+        "time_of_day", "season", "is_weekend", "route",
     )
 
 

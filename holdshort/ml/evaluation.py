@@ -71,7 +71,7 @@ def roc_auc(scores: DataFrame, model: str) -> DataFrame:
         .groupBy(model)
         .agg(*sums)
         .selectExpr(
-            *(model, "late + on_time AS scored_rows", "late AS positives"),
+            model, "late + on_time AS scored_rows", "late AS positives",
             "on_time / (late + on_time) AS baseline_accuracy",
             "try_divide(wins, double(late) * on_time) AS roc_auc",
         )

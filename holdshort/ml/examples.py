@@ -46,7 +46,7 @@ def read_examples(
         flights = with_weather(flights, read_hourly_weather(spark, data_dir))
 
     columns = [
-        *(*FLIGHT_KEY, LABEL, "destination", *CATEGORIES, *TIMETABLE),
+        *FLIGHT_KEY, LABEL, "destination", *CATEGORIES, *TIMETABLE,
         *(WEATHER_COLUMNS if weather else ()),
         *(ROTATION_FILLS if rotation else ()),
     ]

@@ -33,12 +33,12 @@ GROUPS = {
 # Source and curated columns that are known only once the flight has left or been cancelled.
 KNOWN_AFTER_DEPARTURE = frozenset(
     {
-        *("departure_time", "wheels_off", "wheels_on", "arrival_time"),
-        *("actual_dep_min", "actual_arr_min"),
-        *("taxi_out", "air_time", "taxi_in", "elapsed_time", "actual_duration"),
-        *("departure_delay", "dep_delay", "arrival_delay", "arr_delay"),
-        *("is_delayed", "is_delayed_dep", "delay_category"),
-        *("cancelled", "diverted", "status", "cancellation_reason", "cancelled_after_pushback"),
+        "departure_time", "wheels_off", "wheels_on", "arrival_time",
+        "actual_dep_min", "actual_arr_min",
+        "taxi_out", "air_time", "taxi_in", "elapsed_time", "actual_duration",
+        "departure_delay", "dep_delay", "arrival_delay", "arr_delay",
+        "is_delayed", "is_delayed_dep", "delay_category",
+        "cancelled", "diverted", "status", "cancellation_reason", "cancelled_after_pushback",
         *DELAY_CAUSES.values(),
         *CAUSE_COLUMNS,
     }

@@ -46,7 +46,7 @@ def category_encoding(spark: SparkSession, data_dir: str, model_dir: str | None
         *KEY_AS_IN_SOURCE,
         "int(airline_code_idx) AS airline_idx",
         *(f"int({name}) AS {name}" for name in ("time_of_day_idx", "season_idx")),
-        *("hot_positions", "vector_size"),
+        "hot_positions", "vector_size",
     )
 
 

@@ -48,8 +48,8 @@ def weather_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
     )
     return enrich.enrich(spark, curated_dir, data_dir, output_dir).select(
-        *("flight_date", "airline_code", "flight_number", "origin", "scheduled_departure"),
-        *("sched_dep_hour", "status", "is_delayed", *WEATHER_COLUMNS),
+        "flight_date", "airline_code", "flight_number", "origin", "scheduled_departure",
+        "sched_dep_hour", "status", "is_delayed", *WEATHER_COLUMNS,
     )
 
 

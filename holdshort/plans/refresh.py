@@ -1,6 +1,8 @@
 """The whole batch chain, from source files to published documents."""
 
+import logging
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -13,13 +15,22 @@ from holdshort.session import in_parallel
 from holdshort.sources import files
 from holdshort.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 LAYERS = ("raw", "quarantine", "curated", "station_map", "enriched", "marts", "documents")
 
 
+class Refreshed(NamedTuple):
+    """The rows that a run stored in each layer, and whether it got past the raw one."""
+
+    rows: dict[str, int]
+    published: bool
+
+
 def refresh(
     spark: SparkSession, source_dir: str, output_dir: str, weather_dir: str | None = None
-) -> dict[str, int]:
-    """Run every stage on the stored output of those before it; return each layer's stored rows.
+) -> Refreshed:
+    """Run every batch stage, each on the stored output of those before it.
 
     The weather tables are in the source folder unless `weather_dir` says otherwise. The first
     failed validation ends the run. Every stage replaces its output whole, so a run that was
@@ -34,7 +45,7 @@ def refresh(
     rows["raw"] = ingest(spark, source_dir, raw_dir)["flights"].count()
     curated = curate(spark, raw_dir, curated_dir)
     if not curated.published:
-        return rows
+        return Refreshed(rows, published=False)
     rows["curated"] = curated.flights.count()
     rows["quarantine"] = read_table(spark, curated_dir, "quarantine").count()
 
@@ -46,4 +57,5 @@ def refresh(
     _, marts = in_parallel(spark, [add_weather, partial(build_marts, spark, curated_dir, mart_dir)])
     rows["marts"] = sum(in_parallel(spark, [mart.count for mart in marts.values()]))
     rows["documents"] = sum(publish(spark, mart_dir, store_dir, only=marts).values())
-    return rows
+    log.info("rows stored: %s", rows)
+    return Refreshed(rows, published=True)

@@ -86,10 +86,10 @@ class Rotations:
             )
             .where(f"legs >= {min_legs}")
             .selectExpr(
-                *("aircraft AS tail_number", "year", "month", "day", "root.leg_number AS first_leg"),
-                *("root.origin AS root_origin", "root.airline_code AS root_airline"),
-                *("root.arr_delay AS root_delay", "legs"),
-                *("minutes - root.arr_delay AS knock_on_minutes", "last_destination"),
+                "aircraft AS tail_number", "year", "month", "day", "root.leg_number AS first_leg",
+                "root.origin AS root_origin", "root.airline_code AS root_airline",
+                "root.arr_delay AS root_delay", "legs",
+                "minutes - root.arr_delay AS knock_on_minutes", "last_destination",
             )
         )
 

@@ -42,7 +42,7 @@ def by_inbound_delay(legs: DataFrame, min_flights: int = 100) -> DataFrame:
         .withColumn("network_rate", network)
         .where(f"band IS NOT NULL AND total_flights >= {min_flights}")
         .selectExpr(
-            *("band", "total_flights AS flights", "delay_rate", "network_rate"),
+            "band", "total_flights AS flights", "delay_rate", "network_rate",
             "delay_rate - network_rate AS lift_pp",
         )
     )

@@ -67,8 +67,8 @@ def add_to_totals(totals: DataFrame, events: DataFrame) -> DataFrame:
         events.selectExpr("batch_no", "1L AS new", "1L AS events", f"{_DELAYED} AS delayed")
         .union(totals.selectExpr("int(NULL)", "0L", "events", "delayed"))
         .selectExpr(
-            *("max(batch_no) AS batch_no", "sum(new) AS batch_events"),
-            *("sum(events) AS events", "sum(delayed) AS delayed"),
+            "max(batch_no) AS batch_no", "sum(new) AS batch_events",
+            "sum(events) AS events", "sum(delayed) AS delayed",
         )
         .withColumn("delay_rate_pct", percent("delayed", "events"))
         .withColumn("tone", tone("delay_rate_pct"))
@@ -78,8 +78,8 @@ def add_to_totals(totals: DataFrame, events: DataFrame) -> DataFrame:
 def most_recent(_replaced: DataFrame, events: DataFrame) -> DataFrame:
     """The latest of these events, which take the place of the list before."""
     shown = (
-        *("airline_code", "origin", "destination", "sched_dep_hour"),
-        *("dep_delay", "arr_delay", "is_delayed"),
+        "airline_code", "origin", "destination", "sched_dep_hour",
+        "dep_delay", "arr_delay", "is_delayed",
     )
     order = [F.desc_nulls_last("event_time"), *map(F.asc_nulls_last, shown)]
     return top_rows(events.select("batch_no", "event_time", *shown), order, RECENT_EVENTS)
@@ -94,9 +94,9 @@ def measure_lateness(previous: DataFrame, events: DataFrame) -> DataFrame:
         events.withColumns({"newest_event": newest, "watermark": watermark})
         .withColumn("micros_late", F.expr(f"if(event_time <= watermark, {behind}, NULL)"))
         .selectExpr(
-            *("max(batch_no) AS batch_no", "count(*) AS events"),
-            *("count_if(event_time IS NULL) AS untimed_events", "max(watermark) AS watermark"),
-            *("count(micros_late) AS late_events", "max(micros_late) DIV 6e7BD AS max_late_minutes"),
+            "max(batch_no) AS batch_no", "count(*) AS events",
+            "count_if(event_time IS NULL) AS untimed_events", "max(watermark) AS watermark",
+            "count(micros_late) AS late_events", "max(micros_late) DIV 6e7BD AS max_late_minutes",
             "max(greatest(event_time, newest_event)) AS newest_event",
         )
     )

@@ -29,6 +29,12 @@ def weather_phenomena(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("station", "observed_at", *reports.PHENOMENA)
 
 
+def weather_text_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sample of raw METAR texts beside the flags read from them, for checking the rules by eye."""
+    sample = reports.metar_sample(reports.read_observations(spark, data_dir))
+    return reports.with_phenomena(sample, text="metar_text")
+
+
 def station_report_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How trustworthy each station's reports are."""
     return reports.station_quality(reports.read_observations(spark, data_dir))

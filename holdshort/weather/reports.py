@@ -102,10 +102,10 @@ def with_measurements(observations: DataFrame) -> DataFrame:
     return parsed.withColumn("plausible", F.expr(f"({_IMPOSSIBLE}) IS NOT TRUE"))
 
 
-def with_phenomena(observations: DataFrame) -> DataFrame:
+def with_phenomena(observations: DataFrame, text: str = "rem") -> DataFrame:
     """Add a flag for each phenomenon, from anywhere in the free text."""
     return observations.withColumns(
-        {flag: rule("rem", *codes) for flag, (rule, *codes) in PHENOMENA.items()}
+        {flag: rule(text, *codes) for flag, (rule, *codes) in PHENOMENA.items()}
     )
 
 
