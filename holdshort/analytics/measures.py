@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdshort.functions.expressions import named
 from holdshort.operators.reshape import row_count
 
 COMPLETED = "status = 'completed'"
@@ -64,13 +65,13 @@ CELL_SAMPLE = MinSample(100, one_in=10_000)
 
 def tally(flights: DataFrame, *keys: str | Column) -> DataFrame:
     """The additive counts and sums for each group."""
-    return flights.groupBy(*keys).agg(*[F.expr(f"{sql} AS {n}") for n, sql in _TALLIES.items()])
+    return flights.groupBy(*keys).agg(*named(**_TALLIES))
 
 
 def roll_up(tallies: DataFrame, *keys: str | Column, **extra: str) -> DataFrame:
     """Add tallies up to a coarser grain and derive its rates; `extra` names further aggregates."""
     sums = {name: f"ifnull(sum({name}), 0)" for name in _TALLIES} | extra
-    return with_rates(tallies.groupBy(*keys).agg(*[F.expr(f"{s} AS {n}") for n, s in sums.items()]))
+    return with_rates(tallies.groupBy(*keys).agg(*named(**sums)))
 
 
 def with_rates(tallies: DataFrame) -> DataFrame:

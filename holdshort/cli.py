@@ -59,8 +59,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("holdshort").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(master)
     try:
-        outcome = COMMANDS[command](build_session(master), **arguments)
+        outcome = COMMANDS[command](spark, **arguments)
     except ValidationError as failure:
         log.error("%s", failure)
         return 1

@@ -35,8 +35,12 @@ def standardise(raw: DataFrame, late_minutes: int = LATE_MINUTES) -> DataFrame:
 
     Spark computes only the columns that a later step uses.
     """
-    renamed = raw.selectExpr(*[f"{name} AS {RENAMED.get(name, name)}" for name in raw.columns])
-    return with_calendar(with_outcome(renamed, late_minutes))
+    return with_calendar(with_outcome(renamed(raw), late_minutes))
+
+
+def renamed(raw: DataFrame) -> DataFrame:
+    """The source columns under their curated names."""
+    return raw.toDF(*[RENAMED.get(name, name) for name in raw.columns])
 
 
 def with_outcome(flights: DataFrame, late_minutes: int = LATE_MINUTES) -> DataFrame:

@@ -1,22 +1,31 @@
 """The curated flights, the rows set aside on the way, and the ledger that accounts for both."""
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.curation.airport_codes import CodeRecovery
-from holdshort.curation.columns import CAUSE_COLUMNS, standardise
+from holdshort.curation.columns import CAUSE_COLUMNS, renamed, with_calendar, with_outcome
 from holdshort.curation.ledger import RowLedger
 from holdshort.errors import require
 from holdshort.functions import clock
 from holdshort.functions.bands import percent
-from holdshort.operators.duplicates import SUSPECT, Duplicates
+from holdshort.functions.expressions import named
+from holdshort.operators.duplicates import SUSPECT, Duplicates, first_per_key
 from holdshort.operators.reshape import flag_listed
 from holdshort.schema import SOURCE_KEY
 from holdshort.session import in_parallel
-
-_PLACE = {"name": "airport", "city": "city", "state": "state", "lat": "latitude", "lon": "longitude"}
+from holdshort.sources.scratch import materialize
+
+# What a flight is told of each of its airports, and the lookup column that it comes from.
+_PLACE = {
+    "name": "airport",
+    "city": "city",
+    "state": "state",
+    "lat": "latitude",
+    "lon": "longitude",
+}
 
 CURATED_COLUMNS = (
     "flight_date", "year", "month", "day", "day_of_week",
@@ -38,6 +47,9 @@ SCREENING = {
     "airports_matched": "unknown_airport",
 }
 
+# The rows that curation might lose. They are usually few, and only they are shuffled.
+_DOUBTFUL = f"{SUSPECT} OR reason IS NOT NULL"
+
 
 def deduplicate(raw: DataFrame) -> DataFrame:
     """One row per flight key, the same one on every run."""
@@ -48,62 +60,54 @@ def deduplicate_checked(raw: DataFrame) -> DataFrame:
     """`deduplicate`, failing unless the rows removed are the rows minus the distinct keys."""
     duplicates = Duplicates.of(raw, SOURCE_KEY)
     unique = duplicates.keep_first(reread=True)
-    rows, kept, surplus = in_parallel(raw.sparkSession, [raw.count, unique.count, duplicates.surplus])
+    counts = [raw.count, unique.count, duplicates.surplus]
+    rows, kept, surplus = in_parallel(raw.sparkSession, counts)
     require(rows - kept == surplus, f"deduplication removed {rows - kept} rows, not {surplus}")
     return unique
 
 
-@dataclass(frozen=True)
 class Curation:
-    """Raw flights after code recovery and deduplication, and the lookups that they must match."""
+    """Raw flights on their way through code recovery, deduplication and the lookups."""
 
-    recovery: CodeRecovery
-    duplicates: Duplicates
-    unique: DataFrame
-    airlines: DataFrame
-    airports: DataFrame
-
-    @classmethod
-    def of(cls, raw: DataFrame, airlines: DataFrame, airports: DataFrame) -> "Curation":
-        """Recover the codes and choose among the duplicates."""
-        recovery = CodeRecovery(raw)
-        duplicates = Duplicates.of(recovery.recovered_flights(), SOURCE_KEY)
-        return cls(recovery, duplicates, duplicates.keep_first(reread=True), airlines, airports)
+    def __init__(self, raw: DataFrame, airlines: DataFrame, airports: DataFrame):
+        self.recovery = CodeRecovery(raw)
+        self.airlines = airlines
+        self.airports = airports
 
     def flights(self) -> DataFrame:
         """The curated table. The inner joins drop just the rows that `quarantine` holds."""
+        survivors = self._reviewed.where(SUSPECT).drop("reason")
+        unique = self._flagged.where(f"NOT {SUSPECT}").union(survivors)
         names = self.airlines.selectExpr("iata_code AS airline_code", "airline AS airline_name")
-        flights = standardise(self.unique.where(_has_valid_times())).join(names, "airline_code")
+        timed = renamed(unique.where(_has_valid_times()))
+        flights = with_outcome(timed).join(names, "airline_code")
         for role, prefix in (("origin", "origin"), ("destination", "dest")):
             place = [f"{source} AS {prefix}_{part}" for part, source in _PLACE.items()]
             flights = flights.join(self.airports.selectExpr(f"iata_code AS {role}", *place), role)
-        return flights.selectExpr(*CURATED_COLUMNS)
+        # Deriving every column on one side of the joins generates a method too long to compile.
+        return with_calendar(flights).selectExpr(*CURATED_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """The rows set aside, in their source columns, with the first reason that applies."""
-        return self._screened().where("reason IS NOT NULL")
+        return self._reviewed.where("reason IS NOT NULL").drop(SUSPECT)
 
     def ledger(self) -> RowLedger:
         """Rows left after each stage; fails if a change is not what the flight keys predict."""
-        raw_rows, recovered_rows, reasons, expected = in_parallel(
-            self.unique.sparkSession,
-            [
-                self.recovery.raw.count,
-                self.duplicates.flagged.count,
-                self._screened().groupBy("reason").count().collect,
-                self._expectations().first,
-            ],
-        )
-        set_aside = dict(reasons)
+        counts = [
+            self.recovery.raw.count,
+            self._expectations().first,
+            lambda: dict(self._reviewed.groupBy("reason").count().collect()),
+        ]
+        raw_rows, expected, reviewed = in_parallel(self.airlines.sparkSession, counts)
         ledger = RowLedger(raw_rows)
-        ledger.record("codes_recovered", recovered_rows, lost=0)
-        ledger.record("deduplicated", sum(set_aside.values()), lost=expected.surplus)
+        ledger.record("codes_recovered", expected.rows, lost=0)
+        ledger.record("deduplicated", expected.safe + sum(reviewed.values()), lost=expected.surplus)
         for stage, reason in SCREENING.items():
             ledger.record(
                 stage,
-                ledger.rows - set_aside.get(reason, 0),
-                lost=expected[f"surely_not_{stage}"],
-                at_most=expected[f"maybe_not_{stage}"],
+                ledger.rows - reviewed.get(reason, 0),
+                lost=expected[f"surely_{reason}"],
+                at_most=expected[f"maybe_{reason}"],
             )
         return ledger
 
@@ -129,43 +133,48 @@ class Curation:
         )
         return before.join(after, "month", "left").fillna(0, ["flights", "airports"])
 
+    @cached_property
+    def _flagged(self) -> DataFrame:
+        return Duplicates.of(self.recovery.recovered_flights(), SOURCE_KEY).flagged
+
+    @cached_property
     def _screened(self) -> DataFrame:
+        """Every row with the `reason` of the first screening stage that it fails, if any."""
+        rows = self._flagged.withColumn("times_valid", _has_valid_times())
+        rows = flag_listed(rows, "airline", self.airlines, "iata_code", "airlines_matched")
+        rows = flag_listed(rows, "origin_airport", self.airports, "iata_code", "from_listed")
+        rows = flag_listed(rows, "destination_airport", self.airports, "iata_code", "to_listed")
+        rows = rows.withColumn("airports_matched", F.expr("from_listed AND to_listed"))
         reason = " ".join(f"WHEN NOT {stage} THEN '{why}'" for stage, why in SCREENING.items())
-        judged = _with_verdicts(self.unique, self.airlines, self.airports)
-        return judged.selectExpr(*self.unique.columns, f"CASE {reason} END AS reason")
+        return rows.selectExpr(*self._flagged.columns, f"CASE {reason} END AS reason")
+
+    @cached_property
+    def _reviewed(self) -> DataFrame:
+        return materialize(first_per_key(self._screened.where(_DOUBTFUL), SOURCE_KEY), "reviewed")
 
     def _expectations(self) -> DataFrame:
         """What each stage should lose, counted on the flight keys without choosing survivors.
 
         Where the copies of a flight name different destinations, only a range can be given.
         """
-        judged = _with_verdicts(self.duplicates.flagged, self.airlines, self.airports)
-        per_key, totals, passed = [], [], "true"
-        for stage in SCREENING:
-            fails_here = f"{passed} AND NOT {stage}"
-            per_key += [f"every({fails_here}) AS all_{stage}", f"some({fails_here}) AS any_{stage}"]
-            totals += [
-                f"count_if(all_{stage}) AS surely_not_{stage}",
-                f"count_if(any_{stage}) AS maybe_not_{stage}",
-            ]
-            passed = f"{passed} AND {stage}"
+        verdicts = {
+            f"{certainty}_{reason}": f"{copies}(reason <=> '{reason}')"
+            for reason in SCREENING.values()
+            for certainty, copies in (("surely", "every"), ("maybe", "some"))
+        }
+        # Rows that no stage can lose need no group of their own, so they share the null key.
+        flight = F.expr(f"if({_DOUBTFUL}, struct({', '.join(SOURCE_KEY)}), NULL) AS flight")
         return (
-            judged.where(f"{SUSPECT} OR NOT ({passed})")
-            .groupBy(*SOURCE_KEY)
-            .agg(F.expr("count(*) AS copies"), *map(F.expr, per_key))
-            .selectExpr("ifnull(sum(copies - 1), 0) AS surplus", *totals)
+            self._screened.groupBy(flight)
+            .agg(*named(copies="count(*)", **verdicts))
+            .selectExpr(
+                "ifnull(sum(copies), 0) AS rows",
+                "ifnull(sum(copies) FILTER (WHERE flight IS NULL), 0) AS safe",
+                "ifnull(sum(copies - 1) FILTER (WHERE flight IS NOT NULL), 0) AS surplus",
+                *[f"count_if({verdict}) AS {verdict}" for verdict in verdicts],
+            )
         )
 
 
-def _with_verdicts(raw: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
-    """Add one flag per screening stage: whether the row passes it."""
-    flagged = flag_listed(raw, "airline", airlines, "iata_code", "airlines_matched")
-    flagged = flag_listed(flagged, "origin_airport", airports, "iata_code", "origin_listed")
-    flagged = flag_listed(flagged, "destination_airport", airports, "iata_code", "dest_listed")
-    return flagged.withColumns(
-        {"times_valid": _has_valid_times(), "airports_matched": F.expr("origin_listed AND dest_listed")}
-    )
-
-
 def _has_valid_times() -> Column:
     return clock.is_real_date("year", "month", "day") & clock.is_clock_time("scheduled_departure")

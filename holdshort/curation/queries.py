@@ -63,4 +63,4 @@ def curated_month_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _curation(spark: SparkSession, data_dir: str) -> Curation:
-    return Curation.of(*read_tables(spark, data_dir, "flights", "airlines", "airports"))
+    return Curation(*read_tables(spark, data_dir, "flights", "airlines", "airports"))

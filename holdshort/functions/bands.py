@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from holdshort.functions.expressions import sql_text
+
 # A delay rate, in percent, is shown as good below the first edge and as bad from the second.
 TONE_EDGES = (15, 22)
 TONES = ("good", "warn", "bad")
@@ -40,9 +42,3 @@ def tone(delay_rate: str) -> Column:
 def percent(part: str, whole: str) -> Column:
     """`part` as a percent of `whole`; null where that is zero."""
     return F.expr(f"try_divide(100d * ({part}), {whole})")
-
-
-def sql_text(text: str) -> str:
-    """A Python string as a Spark SQL literal."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"

@@ -13,6 +13,7 @@ from holdshort.ml.features import CATEGORIES, LABEL, ROTATION_FILLS, TIMETABLE
 from holdshort.operators.sampling import draw
 from holdshort.rotation.legs import Rotations
 from holdshort.schema import FLIGHT_KEY
+from holdshort.session import in_parallel
 from holdshort.sources.scratch import materialize
 from holdshort.sources.tables import read_table
 from holdshort.weather.joins import with_weather
@@ -35,22 +36,30 @@ def read_examples(
 
     The folder holds either the source tables or the curated or enriched `flights`.
     """
-    flights = read_table(spark, data_dir, "flights")
+    stored = read_table(spark, data_dir, "flights")
+    schedule = [*FLIGHT_KEY, "flight_date", "destination", *CATEGORIES, *TIMETABLE]
+    columns = [*dict.fromkeys(schedule), LABEL]
+    if not weather:
+        examples = _labelled(stored, columns, rotation)
+    elif set(WEATHER_COLUMNS) <= set(stored.columns):
+        examples = _labelled(stored, [*columns, *WEATHER_COLUMNS], rotation)
+    else:
+        sides = [
+            lambda: _labelled(stored, columns, rotation),
+            lambda: materialize(read_hourly_weather(spark, data_dir), "hourly-weather"),
+        ]
+        examples = with_weather(*in_parallel(spark, sides))
+    return materialize(examples, "examples")
+
+
+def _labelled(flights: DataFrame, columns: list[str], rotation: bool) -> DataFrame:
     is_raw = LABEL not in flights.columns
     if rotation:
-        flights = (Rotations.of_raw(flights) if is_raw else Rotations.of(flights)).with_inbound()
+        rotations = Rotations.of_raw(flights) if is_raw else Rotations.of(flights)
+        flights, columns = rotations.with_inbound(columns), [*columns, *ROTATION_FILLS]
     elif is_raw:
         flights = standardise(deduplicate(flights))
-    flights = flights.where(LABELLED)
-    if weather and not set(WEATHER_COLUMNS) <= set(flights.columns):
-        flights = with_weather(flights, read_hourly_weather(spark, data_dir))
-
-    columns = [
-        *FLIGHT_KEY, LABEL, "destination", *CATEGORIES, *TIMETABLE,
-        *(WEATHER_COLUMNS if weather else ()),
-        *(ROTATION_FILLS if rotation else ()),
-    ]
-    return materialize(flights.selectExpr(*dict.fromkeys(columns)), "examples")
+    return flights.where(LABELLED).selectExpr(*columns)
 
 
 def random_split(
@@ -65,9 +74,9 @@ def random_split(
     return examples.withColumn("split", F.when(is_train, "train").otherwise("test"))
 
 
-def temporal_split(examples: DataFrame, last_training_month: int = LAST_TRAINING_MONTH) -> DataFrame:
+def temporal_split(examples: DataFrame, last_month: int = LAST_TRAINING_MONTH) -> DataFrame:
     """Add `split` so that the model learns from the past and is tested on the future."""
-    return examples.withColumn("split", F.expr(f"if(month <= {last_training_month}, 'train', 'test')"))
+    return examples.withColumn("split", F.expr(f"if(month <= {last_month}, 'train', 'test')"))
 
 
 def check_split(examples: DataFrame) -> dict[str, dict[str, float]]:

@@ -14,6 +14,18 @@ SUSPECT = "_maybe_repeated"
 BROADCAST_HASHES = 2_000_000
 
 
+def first_per_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One whole row per key: the first by the other columns, left to right, nulls last.
+
+    Spark applies the limit of one row in every map task too, so a key with billions of copies
+    sends one per task through the shuffle.
+    """
+    order = [F.asc_nulls_last(name) for name in df.columns if name not in key]
+    # The sort compares a prefix of its first column before whole rows; a hash makes that count.
+    copies = Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order or [F.lit(0)])
+    return df.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+
+
 @dataclass(frozen=True)
 class Duplicates:
     """A table whose rows are flagged in `SUSPECT` if another row may have the same key.
@@ -36,18 +48,13 @@ class Duplicates:
         return cls(flagged.selectExpr(*df.columns, f"_repeated IS NOT NULL AS {SUSPECT}"), key)
 
     def keep_first(self, reread: bool = False) -> DataFrame:
-        """One whole row per key: the first by the other columns, left to right, nulls last.
+        """The table as `first_per_key` would leave it, with only the suspects shuffled.
 
-        Spark applies the limit of one row in every map task too, so a key with billions of copies
-        sends one per task through the shuffle. Pass `reread` to have that shuffle done only once
-        for a result that will be read several times.
+        Pass `reread` to have that shuffle done only once for a result that is read several times.
         """
-        suspects = self._rows(SUSPECT)
-        order = [F.asc_nulls_last(name) for name in suspects.columns if name not in self.key]
-        # The sort compares a prefix of its first column before whole rows; a hash makes that count.
-        copies = Window.partitionBy(F.xxhash64(*self.key), *self.key).orderBy(*order or [F.lit(0)])
-        firsts = suspects.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
-        survivors = materialize(firsts.drop("_copy"), "survivors") if reread else firsts.drop("_copy")
+        survivors = first_per_key(self._rows(SUSPECT), self.key)
+        if reread:
+            survivors = materialize(survivors, "survivors")
         return self._rows(f"NOT {SUSPECT}").union(survivors)
 
     def report(self) -> DataFrame:

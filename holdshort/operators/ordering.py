@@ -1,6 +1,6 @@
-"""Top lists, ranks, medians and running totals."""
+"""Top lists, ranks and medians."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,33 +57,6 @@ def with_ranks(
     return rows.join(offsets, SLICE).withColumns(ranks).selectExpr(*df.columns, *ranks)
 
 
-def with_running_totals(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Column]
-) -> DataFrame:
-    """Add each amount's running total within its group, however large the group is.
-
-    Totals are taken inside each range slice, and then raised by the totals of the slices before.
-    """
-    rows = materialize(range_slices(df.withColumns(dict(amounts)), [*keys, *order]), "totals")
-    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE)
-    offsets = (
-        rows.groupBy(*keys, SLICE)
-        .agg(*[F.sum(name).alias(name) for name in amounts])
-        .select(
-            *keys,
-            SLICE,
-            *[(F.sum(n).over(earlier_slices) - F.col(n)).alias(f"_before_{n}") for n in amounts],
-        )
-    )
-    so_far = (
-        Window.partitionBy(*keys, SLICE)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    totals = {name: F.col(f"_before_{name}") + F.sum(name).over(so_far) for name in amounts}
-    return rows.join(offsets, [*keys, SLICE]).withColumns(totals).selectExpr(*df.columns, *amounts)
-
-
 def range_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the sorted table into slices of similar size, numbered in order in `SLICE`.
 

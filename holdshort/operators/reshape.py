@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdshort.functions.bands import sql_text
+from holdshort.functions.expressions import sql_text
 
 
 def aggregate_rows(df: DataFrame, label: str, rows: Mapping[str, Mapping[str, str]]) -> DataFrame:

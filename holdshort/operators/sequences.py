@@ -3,10 +3,10 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdshort.operators.ordering import with_running_totals
+from holdshort.operators.ordering import SLICE, range_slices
 from holdshort.sources.scratch import materialize
 
 # A group of this many rows is too large to hand to one task.
@@ -49,35 +49,41 @@ class Sequences:
         df: DataFrame,
         position: str,
         previous: Mapping[str, str] | None = None,
-        totals: Mapping[str, Column] | None = None,
+        totals: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Add each row's `position` from 1, columns of its `previous` row and running `totals`.
 
-        `previous` maps a new name to an existing column. All additions are null for rows
-        outside any sequence.
+        Both map a new name to an existing column. All additions are null for rows outside any
+        sequence. With crowded sequences `df` is stored, so it should hold no needless columns.
         """
-        previous, totals = previous or {}, totals or {}
+        previous, totals, keys = previous or {}, totals or {}, list(self.keys)
         if self.crowded is None:
-            return self._walk_whole(df, position, previous, totals)
-        keys = list(self.keys)
-        ordinary = df.join(self.crowded, keys, "left_anti").selectExpr(*df.columns)
+            return self._walk_whole(df, keys, position, previous, totals)
+        df = materialize(df, "sequence-rows")
+        ordinary = df.join(self.crowded, keys, "left_anti").select(df.columns)
         crowded = df.join(self.crowded, keys, "left_semi")
-        return self._walk_whole(ordinary, position, previous, totals).unionByName(
+        return self._walk_whole(ordinary, keys, position, previous, totals).unionByName(
             self._walk_sliced(crowded, position, previous, totals)
         )
 
     def _walk_whole(
-        self, df: DataFrame, position: str, previous: Mapping[str, str], totals: Mapping[str, Column]
+        self,
+        df: DataFrame,
+        keys: Sequence[str],
+        position: str,
+        previous: Mapping[str, str],
+        totals: Mapping[str, str],
     ) -> DataFrame:
-        member = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in self.keys))
-        # Rows outside any sequence would otherwise pile up in the group of the null key.
-        spread = F.when(~member, F.xxhash64(*self.order))
-        sequence = Window.partitionBy(*self.keys, "_spread").orderBy(*self.order)
+        member = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+        # Leading with a hash lets the sort tell sequences apart by a number. It also spreads the
+        # rows outside any sequence, which would pile up in the group of the null key.
+        spread = F.when(member, F.xxhash64(*keys)).otherwise(F.xxhash64(*keys, *self.order))
+        sequence = Window.partitionBy("_spread", *keys).orderBy(*self.order)
         so_far = sequence.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         added = {
             position: F.row_number().over(sequence),
             **{name: F.lag(column).over(sequence) for name, column in previous.items()},
-            **{name: F.sum(amount).over(so_far) for name, amount in totals.items()},
+            **{name: F.sum(column).over(so_far) for name, column in totals.items()},
         }
         return (
             df.withColumn("_spread", spread)
@@ -86,17 +92,29 @@ class Sequences:
         )
 
     def _walk_sliced(
-        self, df: DataFrame, position: str, previous: Mapping[str, str], totals: Mapping[str, Column]
+        self, df: DataFrame, position: str, previous: Mapping[str, str], totals: Mapping[str, str]
     ) -> DataFrame:
-        amounts = {position: F.lit(1), **totals}
-        numbered = with_running_totals(df, self.keys, self.order, amounts).withColumn(
-            position, F.col(position).cast("int")
+        """Walk each slice on its own, then continue from what the slices before it hand over."""
+        rows = materialize(range_slices(df, [*self.keys, *self.order]), "sequence-slices")
+        slices = [*self.keys, SLICE]
+        in_order = Window.partitionBy(*self.keys).orderBy(SLICE)
+
+        amounts = {position: F.count("*")} | {name: F.sum(of) for name, of in totals.items()}
+        handed = {name: F.sum(amount).over(in_order) - amount for name, amount in amounts.items()}
+        for name, column in previous.items():
+            handed[name] = F.lag(F.max_by(column, F.struct(*self.order))).over(in_order)
+        handovers = rows.groupBy(slices).agg(
+            F.struct(*[value.alias(name) for name, value in handed.items()]).alias("_handed")
         )
-        if not previous:
-            return numbered
-        predecessors = numbered.selectExpr(
-            *self.keys,
-            f"{position} + 1 AS {position}",
-            *[f"{column} AS {name}" for name, column in previous.items()],
+
+        continued = {
+            position: f"int({position} + _handed.{position})",
+            **{name: f"{name} + _handed.{name}" for name in totals},
+            **{name: f"if({position} = 1, _handed.{name}, {name})" for name in previous},
+        }
+        return (
+            self._walk_whole(rows, slices, position, previous, totals)
+            .join(handovers, slices)
+            .withColumns({name: F.expr(value) for name, value in continued.items()})
+            .drop(SLICE, "_handed")
         )
-        return numbered.join(predecessors, [*self.keys, position], "left")

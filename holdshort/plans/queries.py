@@ -78,7 +78,9 @@ def whatif_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled flight scored by the boosted model, after saving and reloading it."""
-    scored = modelling.train_delay_model(spark, data_dir, scratch_folder(spark, "models"))
+    model_dir = scratch_folder(spark, "models")
+    examples = modelling.train_delay_model(spark, data_dir, model_dir)
+    scored = modelling.saved_delay_model(spark, model_dir).score(examples)
     return scored.selectExpr(*SPLIT_FLIGHT, "probability")
 
 

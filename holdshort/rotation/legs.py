@@ -1,5 +1,6 @@
 """Chaining each aircraft's flights of one day."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from holdshort.curation.columns import standardise
 from holdshort.curation.flights import deduplicate
 from holdshort.operators.sequences import CROWDED_ROWS, Sequences
+from holdshort.schema import FLIGHT_KEY
+from holdshort.session import in_parallel
 
 ROTATION = Sequences(
     keys=("aircraft", "year", "month", "day"),
@@ -22,6 +25,12 @@ INBOUND_COLUMNS = (
     "has_inbound",
 )
 
+# All that the reports on rotations need to know of a flight.
+_LEG_COLUMNS = (
+    *FLIGHT_KEY,
+    "tail_number", "destination", "distance", "sched_dep_min", "sched_arr_min",
+    "status", "dep_delay", "arr_delay", "is_delayed",
+)
 _FROM_PREVIOUS_LEG = {
     "prev_origin": "origin",
     "prev_arr_delay": "arr_delay",
@@ -49,17 +58,21 @@ class Rotations:
     @classmethod
     def of_raw(cls, raw: DataFrame, crowded_rows: int = CROWDED_ROWS) -> "Rotations":
         """From source rows. Sizes are judged before deduplication, which saves its shuffle."""
-        sequences = ROTATION.sized_on(_with_aircraft(standardise(raw)), crowded_rows)
-        return cls(_with_aircraft(standardise(deduplicate(raw))), sequences)
+        scans = [
+            lambda: _with_aircraft(standardise(deduplicate(raw))),
+            lambda: ROTATION.sized_on(_with_aircraft(standardise(raw)), crowded_rows),
+        ]
+        return cls(*in_parallel(raw.sparkSession, scans))
 
-    def with_inbound(self) -> DataFrame:
+    def with_inbound(self, carrying: Sequence[str] = ()) -> DataFrame:
         """Every flight with its leg number and what is known of the leg before it.
 
         The turnaround is a difference of clock times, so it is negative where the schedule
-        overlaps or the inbound leg lands after midnight.
+        overlaps or the inbound leg lands after midnight. Besides a flight's key, schedule and
+        outcome, the result keeps only the columns that it is told to be `carrying`.
         """
         return (
-            self.sequences.walk(self.flights, "leg_number", previous=_FROM_PREVIOUS_LEG)
+            self.sequences.walk(self._legs(carrying), "leg_number", previous=_FROM_PREVIOUS_LEG)
             .withColumns(
                 {
                     "scheduled_turnaround": F.expr("sched_dep_min - prev_sched_arr_min"),
@@ -71,11 +84,11 @@ class Rotations:
 
     def delay_chains(self, min_legs: int = 2) -> DataFrame:
         """Each unbroken run of late legs: where it began and the minutes that followed."""
-        chained = self.flights.where("aircraft IS NOT NULL")
+        ends_run = F.expr("if(is_delayed = 1, 0, 1)")
+        chained = self._legs().where("aircraft IS NOT NULL").withColumn("ends_run", ends_run)
         # The late legs of one run are those with the same number of other legs before them.
-        breaks = {"breaks": F.expr("if(is_delayed = 1, 0, 1)")}
         return (
-            self.sequences.walk(chained, "leg_number", totals=breaks)
+            self.sequences.walk(chained, "leg_number", totals={"breaks": "ends_run"})
             .where("is_delayed = 1")
             .groupBy(*self.sequences.keys, "breaks")
             .agg(
@@ -93,6 +106,9 @@ class Rotations:
             )
         )
 
+    def _legs(self, carrying: Sequence[str] = ()) -> DataFrame:
+        return self.flights.selectExpr("aircraft", *dict.fromkeys([*_LEG_COLUMNS, *carrying]))
+
 
 def _with_aircraft(flights: DataFrame) -> DataFrame:
     return flights.withColumn("aircraft", F.expr("if(sched_dep_min IS NULL, NULL, tail_number)"))

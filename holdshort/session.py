@@ -10,12 +10,14 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# The library never forces a broadcast: Spark broadcasts a side whose measured size allows it and
-# otherwise shuffles, where these settings make it split the partitions of hot keys.
 DEFAULT_SETTINGS = {
+    # A side is broadcast only if its measured size allows it. Any other join is shuffled, and
+    # then the partitions of hot keys must be split.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and interprets it several times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

@@ -23,7 +23,7 @@ ALLOWED_LATENESS = "2 hours"
 
 # Each task sums its events before the shuffle, so state holds one row per airline, or per airport
 # and open window, however busy the feed is. Every further partition costs a commit per batch.
-STATE_PARTITIONS = 2
+_CORES_PER_STATE_PARTITION = 16
 
 
 def events_of(flights: DataFrame) -> DataFrame:
@@ -44,14 +44,10 @@ def read_feed(spark: SparkSession, watched: str, files_per_batch: int | None = N
     return reader.csv(str(watched))
 
 
-def start(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    checkpoint: str,
-    state_partitions: int = STATE_PARTITIONS,
-) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Start a stream, resuming from its checkpoint if there is one."""
-    with session_setting(spark, "spark.sql.shuffle.partitions", str(state_partitions)):
+    partitions = max(2, spark.sparkContext.defaultParallelism // _CORES_PER_STATE_PARTITION)
+    with session_setting(spark, "spark.sql.shuffle.partitions", str(partitions)):
         return writer.option("checkpointLocation", str(checkpoint)).start()
 
 

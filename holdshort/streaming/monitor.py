@@ -38,7 +38,8 @@ _SCHEMAS = {
         " late_events bigint, max_late_minutes bigint, newest_event timestamp"
     ),
 }
-_WITH_HISTORY = ("alerts", "totals", "lateness")
+# The views that keep a snapshot of every batch; the others keep only the latest.
+_HISTORIES = ("alerts", "totals", "lateness")
 _DELAYED = "if(is_delayed = 1, 1L, 0L)"
 
 
@@ -118,19 +119,30 @@ class LiveMonitor:
             raise ValueError("the alerts view needs the counters view")
         self.spark = spark
         self.tables = {
-            view: SnapshotTable(spark, files.child(store, view), _SCHEMAS[view], view in _WITH_HISTORY)
+            view: SnapshotTable(spark, files.child(store, view), _SCHEMAS[view], view in _HISTORIES)
             for view in views
         }
 
     def start(self, events: DataFrame, checkpoint: str, drain: bool = False) -> StreamingQuery:
         """Consume a stream of events; with `drain`, stop after those that are there now."""
         writer = events.writeStream.foreachBatch(self.apply)
-        return feed.start(self.spark, writer.trigger(availableNow=True) if drain else writer, checkpoint)
+        if drain:
+            writer = writer.trigger(availableNow=True)
+        return feed.start(self.spark, writer, checkpoint)
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
         """Bring every view up to date with one batch; a second call for it changes nothing."""
         if events.isEmpty():
             return
+        # Caching a batch costs about as much as parsing its files a second time.
+        if len(self.tables) > 2:
+            events.persist()
+        try:
+            self._update_views(events, batch_id)
+        finally:
+            events.unpersist()
+
+    def _update_views(self, events: DataFrame, batch_id: int) -> None:
         updates = [
             partial(self.tables[view].update, batch_id, partial(step, events=events))
             for view, step in _STEPS.items()

@@ -6,7 +6,7 @@ from holdshort.curation.columns import read_flights
 from holdshort.schema import KEY_AS_IN_SOURCE
 from holdshort.sources.drifting_csv import match_columns
 from holdshort.sources.marts import MartStore
-from holdshort.sources.scratch import scratch_folder
+from holdshort.sources.scratch import materialize, scratch_folder
 from holdshort.sources.tables import read_table
 from holdshort.weather import impact, reports
 from holdshort.weather.joins import with_local_weather
@@ -73,7 +73,7 @@ def weather_local_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight with the weather at its true local departure hour."""
     flights = with_local_weather(
         read_flights(spark, data_dir),
-        reports.read_hourly_weather(spark, data_dir),
+        materialize(reports.read_hourly_weather(spark, data_dir), "hourly-weather"),
         read_table(spark, data_dir, "airport_zones"),
     )
     return flights.selectExpr(*KEY_AS_IN_SOURCE, "utc_hour", *reports.WEATHER_COLUMNS)

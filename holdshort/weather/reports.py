@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdshort.functions import clock
+from holdshort.functions.expressions import named
 from holdshort.functions.text import has_code_ending, has_word, packed_number
 from holdshort.operators.reshape import with_columns_once
 from holdshort.operators.sampling import draw
@@ -130,7 +131,7 @@ def hourly_weather(observations: DataFrame, station_map: DataFrame) -> DataFrame
             clock.utc_date("obs_ts").alias("obs_date"),
             clock.utc_hour("obs_ts").alias("obs_hour"),
         )
-        .agg(F.expr("count(*) AS reports"), *[F.expr(f"{s} AS {n}") for n, s in _HOURLY.items()])
+        .agg(*named(reports="count(*)", **_HOURLY))
         .join(airports, "station")
         .selectExpr("airport_code", "obs_date", "obs_hour", "reports", *WEATHER_COLUMNS)
     )

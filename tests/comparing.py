@@ -6,6 +6,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 
@@ -40,6 +41,20 @@ def assert_matches_sql(df: DataFrame, connection: duckdb.DuckDBPyConnection, sql
     assert_rows(df, answer.fetchall())
 
 
+def held_out_auc(scored: pd.DataFrame, score: str) -> float:
+    """ROC-AUC on the test rows, from every pair of a late and a punctual flight."""
+    test = scored[scored.split == "test"]
+    late, punctual = (test[score][test.is_delayed == label].to_numpy() for label in (1, 0))
+    return ((late[:, None] > punctual) + (late[:, None] == punctual) / 2).mean()
+
+
+def hour_baseline_auc(scored: pd.DataFrame) -> float:
+    """`held_out_auc` of scoring each flight by the training late share of its scheduled hour."""
+    hour, in_training = scored.scheduled_departure // 100 % 24, scored.split == "train"
+    shares = scored.is_delayed[in_training].groupby(hour).mean()
+    return held_out_auc(scored.assign(share=hour.map(shares).fillna(0)), "share")
+
+
 def _without_zone(value: object) -> object:
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 

@@ -4,7 +4,6 @@ import math
 import random
 import statistics
 from collections import Counter, defaultdict
-from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -142,19 +141,6 @@ def test_ranks_count_the_rows_ahead_across_slices(spark, many_slices):
     assert_rows(ordering.with_ranks(table, F.col("value"), "up", "down"), expected)
 
 
-def test_running_totals_continue_across_slices(spark, many_slices):
-    groups = {"large": range(300), "small": range(3)}
-    rows = [(group, step) for group, steps in groups.items() for step in steps]
-    expected = [
-        (group, step, total)
-        for group, steps in groups.items()
-        for step, total in zip(steps, accumulate(steps), strict=True)
-    ]
-    table = small_table(spark, rows, "key string, step int")
-    totals = ordering.with_running_totals(table, ["key"], ["step"], {"total": F.col("step")})
-    assert_rows(totals, expected)
-
-
 def test_median_is_the_lower_middle_value(spark):
     groups = {"even": [10, 1, 3, 2], "odd": [-4, 9, 0], "tied": [5, 5, 5, 8], "one": [7]}
     rows = [(group, value) for group, values in groups.items() for value in [*values, None]]
@@ -175,7 +161,7 @@ def test_walking_a_crowded_sequence_gives_the_same_rows(spark, many_slices, crow
         for key, length in lengths.items()
         for n in range(length)
     ]
-    walked = sequences.walk(table, "place", {"before": "step"}, {"total": F.col("step")})
+    walked = sequences.walk(table, "place", {"before": "step"}, {"total": "step"})
     assert_rows(walked, [*expected, (None, 1, None, None, None), (None, 2, None, None, None)])
 
 
