@@ -16,7 +16,6 @@ from holdshort.analytics.measures import (
     roll_up,
     tally,
 )
-from holdshort.errors import require
 from holdshort.functions.bands import percent
 from holdshort.functions.statistics import correlation
 from holdshort.operators.ordering import median_by, rank_among_few
@@ -27,9 +26,10 @@ from holdshort.sources.scratch import materialize
 HIGHER_IS_BETTER = ("total_flights", "on_time_pct")
 LOWER_IS_BETTER = ("delay_rate", "cancellation_rate", "avg_arr_delay", "avg_dep_delay")
 COMPARED = ("total_flights", "delay_rate", "on_time_pct", "cancellation_rate", "avg_arr_delay")
+LATE_THRESHOLDS = (LATE_MINUTES, 30, 60)
 
-# Airline codes have two letters or digits, so there cannot be more of them than this.
-MAX_AIRLINES = 36**2
+# Airlines are compared block against block, so that no task forms more pairs than this squared.
+_AIRLINES_PER_BLOCK = 256
 
 
 def names_of(airlines: DataFrame) -> DataFrame:
@@ -37,9 +37,14 @@ def names_of(airlines: DataFrame) -> DataFrame:
     return airlines.selectExpr("iata_code AS airline_code", "airline AS airline_name")
 
 
-def airline_metrics(flights: DataFrame, airlines: DataFrame) -> DataFrame:
-    """The airline mart: volume, punctuality, median delay, routes and rank."""
-    routes = tally(flights, "airline_code", "origin", "destination")
+def airline_metrics(
+    flights: DataFrame, airlines: DataFrame, tallies: DataFrame | None = None
+) -> DataFrame:
+    """The airline mart: volume, punctuality, median delay, routes and rank.
+
+    Given `tallies` by airline and route or finer, the flights are read for the median only.
+    """
+    routes = tally(flights if tallies is None else tallies, "airline_code", "origin", "destination")
     medians = median_by(flights.where(COMPLETED), ["airline_code"], "arr_delay", "median_delay")
     mart = (
         roll_up(routes, "airline_code", routes_served="count(*)")
@@ -99,18 +104,27 @@ def side_by_side(flights: DataFrame, key: str, first: str, second: str) -> DataF
     return _with_delta(measures)
 
 
-def comparisons(flights: DataFrame) -> DataFrame:
-    """`side_by_side` for every two airlines, refused if there are too many to be airlines."""
+def comparisons(flights: DataFrame, per_block: int = _AIRLINES_PER_BLOCK) -> DataFrame:
+    """`side_by_side` for every two airlines. Only their summary rows are paired, never flights."""
     airlines = materialize(performance(flights, "airline_code"), "airlines")
-    require(
-        airlines.count() <= MAX_AIRLINES,
-        f"more than {MAX_AIRLINES} airline codes; compare chosen pairs with side_by_side",
-    )
+    blocks = airlines.count() // per_block + 1
     measures = airlines.unpivot("airline_code", list(COMPARED), "metric", "value")
-    first = measures.selectExpr("metric", "airline_code AS airline_a", "value AS value_a")
-    second = measures.selectExpr("metric", "airline_code AS airline_b", "value AS value_b")
-    pairs = first.join(second, "metric").where("airline_a < airline_b")
-    return _with_delta(pairs.select("airline_a", "airline_b", "metric", "value_a", "value_b"))
+
+    def side(own: str, other: str) -> DataFrame:
+        return measures.selectExpr(
+            "metric",
+            f"airline_code AS airline_{own}",
+            f"value AS value_{own}",
+            f"pmod(hash(airline_code), {blocks}) AS block_{own}",
+            f"explode(sequence(0, {blocks - 1})) AS block_{other}",
+        )
+
+    return _with_delta(
+        side("a", "b")
+        .join(side("b", "a"), ["metric", "block_a", "block_b"])
+        .where("airline_a < airline_b")
+        .select("airline_a", "airline_b", "metric", "value_a", "value_b")
+    )
 
 
 def _with_delta(measures: DataFrame) -> DataFrame:
@@ -141,7 +155,7 @@ def departure_vs_arrival(flights: DataFrame) -> DataFrame:
     )
 
 
-def late_beyond(flights: DataFrame, thresholds: Sequence[int] = (LATE_MINUTES, 30, 60)) -> DataFrame:
+def late_beyond(flights: DataFrame, thresholds: Sequence[int] = LATE_THRESHOLDS) -> DataFrame:
     """Each airline's share of flights at least so many minutes late, beside the network's."""
     counts = ", ".join(
         f"struct({minutes} AS threshold_minutes, count_if(arr_delay >= {minutes}) AS late_flights)"

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.functions.expressions import named
-from holdshort.operators.reshape import row_count
 
 COMPLETED = "status = 'completed'"
 LABELLED = "is_delayed IS NOT NULL"
@@ -26,6 +25,7 @@ _TALLIES = {
     "dep_delay_flights": f"count(if({COMPLETED}, dep_delay, NULL))",
     "miles": "sum(distance)",
 }
+_SUMS = {name: f"ifnull(sum({name}), 0)" for name in _TALLIES}
 
 # Delays describe completed flights only; cancellations and diversions are shares of all flights.
 _RATES = {
@@ -52,8 +52,9 @@ class MinSample:
     one_in: int
 
     def reached(self, count: str, table: DataFrame) -> Column:
-        """Whether the count in the named column is enough, for groups taken from `table`."""
-        return F.col(count) >= F.least(F.lit(self.flights), row_count(table) / self.one_in)
+        """Whether the named count is enough for a group of `table`: flights or their tallies."""
+        total = table.agg(F.sum("total_flights") if _is_tallied(table) else F.count("*"))
+        return F.col(count) >= F.least(F.lit(self.flights), total.scalar() / self.one_in)
 
 
 AIRPORT_SAMPLE = MinSample(10_000, one_in=100)
@@ -64,14 +65,13 @@ CELL_SAMPLE = MinSample(100, one_in=10_000)
 
 
 def tally(flights: DataFrame, *keys: str | Column) -> DataFrame:
-    """The additive counts and sums for each group."""
-    return flights.groupBy(*keys).agg(*named(**_TALLIES))
+    """The additive counts and sums for each group, from flights or from finer tallies of them."""
+    return flights.groupBy(*keys).agg(*named(**(_SUMS if _is_tallied(flights) else _TALLIES)))
 
 
 def roll_up(tallies: DataFrame, *keys: str | Column, **extra: str) -> DataFrame:
     """Add tallies up to a coarser grain and derive its rates; `extra` names further aggregates."""
-    sums = {name: f"ifnull(sum({name}), 0)" for name in _TALLIES} | extra
-    return with_rates(tallies.groupBy(*keys).agg(*named(**sums)))
+    return with_rates(tallies.groupBy(*keys).agg(*named(**_SUMS, **extra)))
 
 
 def with_rates(tallies: DataFrame) -> DataFrame:
@@ -82,3 +82,7 @@ def with_rates(tallies: DataFrame) -> DataFrame:
 def performance(flights: DataFrame, *keys: str | Column) -> DataFrame:
     """Tallies, rates and means for each group."""
     return with_rates(tally(flights, *keys))
+
+
+def _is_tallied(table: DataFrame) -> bool:
+    return "total_flights" in table.columns

@@ -9,7 +9,17 @@ from pyspark.sql import SparkSession
 
 from holdshort.catalog import named_queries
 from holdshort.errors import ValidationError
-from holdshort.plans import curate, enrich, ingest, live, marts, modelling, profiles, publish, refresh
+from holdshort.plans import (
+    curate,
+    enrich,
+    ingest,
+    live,
+    marts,
+    modelling,
+    profiles,
+    publish,
+    refresh,
+)
 from holdshort.session import build_session
 from holdshort.sources.tables import write_table
 
@@ -92,8 +102,9 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
     elif isinstance(default, tuple):
         command.add_argument(option, nargs="+", default=default)
-    elif isinstance(default, str | int | float | None):
-        command.add_argument(option, type=str if default is None else type(default), default=default)
+    else:
+        kind = str if default is None else type(default)
+        command.add_argument(option, type=kind, default=default)
 
 
 def _summary(function: Callable) -> str:

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdshort.functions.expressions import named
 from holdshort.operators.ordering import SLICE, range_slices
 
 # Candidate decision thresholds, in percent.
 THRESHOLDS = tuple(range(20, 81, 5))
 
 _VALID = "is_delayed IN (0, 1) AND probability BETWEEN 0 AND 1"
+_CLASS_SIZES = {"late": "count_if(is_delayed = 1)", "on_time": "count_if(is_delayed = 0)"}
 
 
 def threshold_sweep(
@@ -21,18 +23,16 @@ def threshold_sweep(
     `model` names the column that tells the models apart. `is_best` marks the highest F1.
     """
     flagged = ", ".join(
-        f"struct({pct} AS threshold_pct, count_if(is_delayed = 1 AND probability >= {pct / 100}d) tp,"
-        f" count_if(is_delayed = 0 AND probability >= {pct / 100}d) fp)"
+        f"struct({pct} AS threshold_pct,"
+        f" count_if(is_delayed = 1 AND probability >= {pct / 100}d) AS tp,"
+        f" count_if(is_delayed = 0 AND probability >= {pct / 100}d) AS fp)"
         for pct in thresholds
     )
+    best_first = Window.partitionBy(model).orderBy(F.desc("f1"), "threshold_pct")
     return (
         scores.where(_VALID)
         .groupBy(model)
-        .agg(
-            F.expr("count_if(is_delayed = 1) AS late"),
-            F.expr("count_if(is_delayed = 0) AS on_time"),
-            F.expr(f"array({flagged}) AS flagged"),
-        )
+        .agg(*named(**_CLASS_SIZES, flagged=f"array({flagged})"))
         .selectExpr(model, "late", "on_time", "inline(flagged)")
         .selectExpr(model, "threshold_pct", "tp", "fp", "late - tp AS fn", "on_time - fp AS tn")
         .selectExpr(
@@ -42,9 +42,7 @@ def threshold_sweep(
             "ifnull(try_divide(2 * tp, 2 * tp + fp + fn), 0) AS f1",
             "(tp + tn) / (tp + fp + fn + tn) AS accuracy",
         )
-        .selectExpr(
-            "*", f"row_number() OVER (PARTITION BY {model} ORDER BY f1 DESC, threshold_pct) = 1 is_best"
-        )
+        .withColumn("is_best", F.row_number().over(best_first) == 1)
     )
 
 
@@ -54,11 +52,7 @@ def roc_auc(scores: DataFrame, model: str) -> DataFrame:
     Ties count half. The distinct scores are cut into ordered slices; pairs within a slice are
     counted there, and pairs across slices from the slices' totals, so no task sorts a whole model.
     """
-    distinct = (
-        scores.where(_VALID)
-        .groupBy(model, "probability")
-        .agg(F.expr("count_if(is_delayed = 1) AS late"), F.expr("count_if(is_delayed = 0) AS on_time"))
-    )
+    distinct = scores.where(_VALID).groupBy(model, "probability").agg(*named(**_CLASS_SIZES))
     in_slice = f"sum(on_time) OVER (PARTITION BY {model}, {SLICE} ORDER BY probability)"
     earlier_slices = f"sum(on_time) OVER (PARTITION BY {model} ORDER BY {SLICE}) - on_time"
     sums = [F.expr(f"sum({name}) AS {name}") for name in ("late", "on_time", "wins")]

@@ -16,7 +16,12 @@ INTERACTION_RATES = ("origin_hour_delay_rate", "airline_origin_delay_rate")
 
 # What a flight without a known inbound leg is taken to have: a punctual aircraft, a comfortable
 # turnaround, the day's first leg.
-ROTATION_FILLS = {"prev_arr_delay": 0, "scheduled_turnaround": 120, "leg_number": 1, "has_inbound": 0}
+ROTATION_FILLS = {
+    "prev_arr_delay": 0,
+    "scheduled_turnaround": 120,
+    "leg_number": 1,
+    "has_inbound": 0,
+}
 
 BASE = (*CATEGORIES, *TIMETABLE, *RATES)
 WITH_WEATHER = (*BASE, *WEATHER_COLUMNS)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.analytics.measures import LABELLED
+from holdshort.functions.expressions import named
 from holdshort.sources.marts import MartStore, keyed
 from holdshort.sources.scratch import materialize
 from holdshort.sources.tables import small_table
@@ -63,10 +64,9 @@ class DelayHistory:
             f"'{lookup.name}', " + ", ".join(k if k in lookup.keys else "NULL" for k in _KEYS)
             for lookup in LOOKUPS
         )
+        in_every_lookup = f"stack({len(LOOKUPS)}, {grains}) AS (lookup, {', '.join(_KEYS)})"
         counts = materialize(
-            cells.selectExpr(
-                f"stack({len(LOOKUPS)}, {grains}) AS (lookup, {', '.join(_KEYS)})", "flights", "late"
-            )
+            cells.selectExpr(in_every_lookup, "flights", "late")
             .groupBy("lookup", *_KEYS)
             .agg(F.expr("sum(flights) AS flights"), F.expr("sum(late) AS late")),
             "delay-history",
@@ -108,10 +108,11 @@ class DelayHistory:
 
     def as_table(self) -> DataFrame:
         """All rates as `(lookup, key1, key2, flights, rate)`, the global one included."""
+        labels = named(lookup="'global'", key1="''", key2="''")
         overall = (
             self.marts()[_DEFAULTS]
             .where("flights > 0")
-            .selectExpr("'global' lookup", "'' key1", "'' key2", "flights", "global_delay_rate rate")
+            .select(*labels, "flights", F.col("global_delay_rate").alias("rate"))
         )
         rates = (
             table.selectExpr(f"'{lookup.name}'", *lookup.text_keys(), "flights", lookup.feature)

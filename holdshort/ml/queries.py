@@ -37,7 +37,9 @@ def temporal_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.rows.selectExpr(*SPLIT_FLIGHT, *rates, *weather, "weight")
 
 
-def category_encoding(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def category_encoding(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Airline, time of day and season, one-hot encoded as learned from the training months."""
     examples = temporal_split(read_examples(spark, data_dir))
     encoding = fit_encoding(examples.where(TRAIN))
@@ -112,7 +114,9 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.profiles(space, space.members(space.profile_model()))
 
 
-def _scored_without_weather(spark: SparkSession, data_dir: str, classifier: Classifier) -> DataFrame:
+def _scored_without_weather(
+    spark: SparkSession, data_dir: str, classifier: Classifier
+) -> DataFrame:
     experiment = Experiment.on(random_split(read_examples(spark, data_dir))).stored()
     model = experiment.train(classifier, features.BASE)
     return model.predict(experiment.rows).selectExpr(*SPLIT_FLIGHT, "probability")

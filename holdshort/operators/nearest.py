@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdshort.functions.geo import great_circle_km, unit_vector
+from holdshort.functions.geo import EARTH_RADIUS_KM, great_circle_km, unit_vector
 
 # Edge lengths of nested cubic grids around the unit sphere: from one cube that holds all of it
 # down to cubes of about 6 km.
 _CUBE_SIZES = tuple(4.0 / 4**level for level in range(7))
 _SIZES = f"array({', '.join(f'{size}d' for size in _CUBE_SIZES)})"
+_FITTING_SIZE = f"array_min(filter({_SIZES}, size -> size >= radius))"
 _CUBE = ["size", "cube_x", "cube_y", "cube_z"]
 
 # Added to every search radius, to cover rounding in the vectors.
@@ -22,39 +23,47 @@ def nearest_site(points: DataFrame, sites: DataFrame, site_columns: Sequence[str
 
     Both tables have `lat` and `lon`. Ties go to the site that is first by `site_columns`. One
     site from each grid cube around a point bounds its distance; only the few cubes within that
-    bound are then searched. Sites at the same position count as one.
+    bound are then searched. Equal points count as one, and so do sites at the same position.
     """
-    places = (
-        sites.groupBy(F.col("lat").alias("site_lat"), F.col("lon").alias("site_lon"))
-        .agg(F.min(F.struct(*site_columns)).alias("site"))
-        .withColumn("site_at", unit_vector("site_lat", "site_lon"))
+    placed = sites.selectExpr("lat AS site_lat", "lon AS site_lon", *site_columns)
+    first_site = F.min(F.struct(*site_columns)).alias("site")
+    places = placed.groupBy("site_lat", "site_lon").agg(first_site)
+    return (
+        _cubes_to_search(points, placed)
+        .join(_in_cubes(places, "site_lat", "site_lon"), _CUBE)
+        .withColumn("distance_km", great_circle_km("lat", "lon", "site_lat", "site_lon"))
+        .groupBy(points.columns)
+        .agg(F.expr("min(struct(distance_km, site)) AS best"))
+        .selectExpr(*points.columns, "best.site.*", "best.distance_km")
     )
-    gridded = _in_cubes(places, "site_at")
-    witnesses = gridded.groupBy(*_CUBE).agg(F.expr("min(site_at) AS site_at"))
 
-    positions = points.select("lat", "lon").withColumn("at", unit_vector("lat", "lon"))
-    chord = " + ".join(f"pow(at.{axis} - site_at.{axis}, 2)" for axis in "xyz")
+
+def _cubes_to_search(points: DataFrame, sites: DataFrame) -> DataFrame:
+    witnesses = (
+        _in_cubes(sites, "site_lat", "site_lon")
+        .select(*_CUBE, "site_lat", "site_lon")
+        .dropDuplicates(_CUBE)
+    )
+    angle = great_circle_km("lat", "lon", "site_lat", "site_lon") / EARTH_RADIUS_KM
+    # An arc is never shorter than its chord, so the angle also bounds the way through the grid.
     searches = (
-        _in_cubes(positions, "at")
+        _in_cubes(points, "lat", "lon")
         .join(witnesses, _CUBE)
-        .groupBy("lat", "lon", "at")
-        .agg(F.expr(f"min(sqrt({chord})) + {_SLACK} AS radius"))
-        .withColumn("size", F.expr(f"array_min(filter({_SIZES}, size -> size >= radius))"))
+        .groupBy(points.columns)
+        .agg((F.min(angle) + _SLACK).alias("radius"))
+        .withColumns({"size": F.expr(_FITTING_SIZE), "at": unit_vector("lat", "lon")})
     )
     for axis in "xyz":
-        first, last = (f"floor((at.{axis} + 1 {sign} radius) / size)" for sign in "-+")
-        searches = searches.withColumn(f"cube_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
+        ends = ", ".join(f"floor((at.{axis} + 1 {sign} radius) / size)" for sign in "-+")
+        searches = searches.withColumn(f"cube_{axis}", F.expr(f"explode(sequence({ends}))"))
+    return searches.select(*points.columns, *_CUBE)
 
-    found = (
-        searches.join(gridded, _CUBE)
-        .withColumn("distance_km", great_circle_km("lat", "lon", "site_lat", "site_lon"))
-        .groupBy("lat", "lon")
-        .agg(F.expr("min(struct(distance_km, site)) AS best"))
-        .selectExpr("lat", "lon", "best.site.*", "best.distance_km")
-    )
-    return points.join(found, ["lat", "lon"])
 
-
-def _in_cubes(df: DataFrame, vector: str) -> DataFrame:
-    cubes = {f"cube_{axis}": F.expr(f"floor(({vector}.{axis} + 1) / size)") for axis in "xyz"}
-    return df.withColumn("size", F.expr(f"explode({_SIZES})")).withColumns(cubes)
+def _in_cubes(df: DataFrame, lat: str, lon: str) -> DataFrame:
+    """Each row once for every grid, with the cube that its position lies in."""
+    cubes = [f"floor((at.{axis} + 1) / size) AS cube_{axis}" for axis in "xyz"]
+    return (
+        df.withColumn("at", unit_vector(lat, lon))
+        .withColumn("size", F.expr(f"explode({_SIZES})"))
+        .selectExpr(*df.columns, "size", *cubes)
+    )

@@ -32,11 +32,6 @@ def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame
     return df.select("*", F.inline(F.array(record)))
 
 
-def row_count(df: DataFrame) -> Column:
-    """The number of rows of a table, as a value for use in another table's expressions."""
-    return df.agg(F.count("*")).scalar()
-
-
 def flag_listed(df: DataFrame, column: str, lookup: DataFrame, code: str, flag: str) -> DataFrame:
     """Add `flag`: whether `column` holds one of the lookup's codes, which must be unique."""
     listed = lookup.selectExpr(f"{code} AS _listed")

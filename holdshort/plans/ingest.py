@@ -3,9 +3,9 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegralType, LongType, StringType
 
+from holdshort.functions.expressions import named, sql_text
 from holdshort.session import in_parallel
 from holdshort.sources import csv_files, files
 from holdshort.sources.tables import write_table
@@ -22,21 +22,20 @@ _DECLARED = {
 }
 
 
-def ingest(
-    spark: SparkSession, source_dir: str, raw_dir: str, multiline: bool = True
-) -> dict[str, DataFrame]:
+def ingest(spark: SparkSession, source_dir: str, raw_dir: str) -> dict[str, DataFrame]:
     """Load `flights.csv`, `airlines.csv` and `airports.csv`, each a file or a folder of files.
 
     The first run infers the flights' types and freezes them in `flights_schema.json`. Later runs
     skip that pass, and fail if the source no longer fits.
     """
-    loads = [partial(_load, spark, source_dir, raw_dir, name, multiline) for name in SOURCES]
+    loads = [partial(_load, spark, source_dir, raw_dir, name) for name in SOURCES]
     return dict(zip(SOURCES, in_parallel(spark, loads), strict=True))
 
 
-def _load(spark: SparkSession, source_dir: str, raw_dir: str, name: str, multiline: bool) -> DataFrame:
+def _load(spark: SparkSession, source_dir: str, raw_dir: str, name: str) -> DataFrame:
     source = files.child(source_dir, f"{name}.csv")
     frozen = files.child(raw_dir, f"{name}_schema.json")
+    multiline = csv_files.has_multiline_values(spark, source)
     if not files.exists(spark, frozen):
         inferred = csv_files.infer_schema(spark, source, _DECLARED, multiline)
         csv_files.freeze_schema(spark, inferred, frozen)
@@ -45,7 +44,7 @@ def _load(spark: SparkSession, source_dir: str, raw_dir: str, name: str, multili
 
 
 def control_totals(name: str, table: DataFrame) -> DataFrame:
-    """Sums per month (0 for a lookup) to compare with the sender's, to show that a load is whole."""
+    """Sums per month (0 for a lookup) that show, beside the sender's, that a load is whole."""
     text = [field.name for field in table.schema if field.dataType == StringType()]
     numbers = [f.name for f in table.schema if isinstance(f.dataType, IntegralType)]
     filled = [f"nullif({column}, '')" if column in text else column for column in table.columns]
@@ -54,15 +53,11 @@ def control_totals(name: str, table: DataFrame) -> DataFrame:
         "text_chars": [f"sum(length({column}))" for column in text],
         "int_sum": [f"sum({column})" for column in numbers if column != "flight_number"],
     }
+    sums = {
+        total: " + ".join(["0L", *(f"ifnull({term}, 0)" for term in terms)])
+        for total, terms in totals.items()
+    }
     by_month = ["month"] if "month" in table.columns else []
-    return (
-        table.groupBy(*by_month)
-        .agg(
-            F.expr("count(*) AS row_count"),
-            *[
-                F.expr(" + ".join(["0L", *(f"ifnull({t}, 0)" for t in terms)]) + f" AS {total}")
-                for total, terms in totals.items()
-            ],
-        )
-        .selectExpr(f"'{name}' AS source", "month" if by_month else "0 AS month", "row_count", *totals)
-    )
+    labels = named(source=sql_text(name), month="month" if by_month else "0")
+    summed = table.groupBy(*by_month).agg(*named(row_count="count(*)", **sums))
+    return summed.select(*labels, "row_count", *sums)

@@ -5,18 +5,22 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from holdshort.analytics import airlines, airports, network, routes
+from holdshort.analytics.measures import tally
 from holdshort.errors import require
+from holdshort.functions.expressions import named, sql_text
 from holdshort.ml.history import DelayHistory
 from holdshort.ml.whatif import Background, route_distances
 from holdshort.schema import LATE_MINUTES
 from holdshort.session import in_parallel
 from holdshort.sources.marts import MartStore
+from holdshort.sources.scratch import materialize
 from holdshort.sources.tables import read_table, read_tables
 from holdshort.weather import impact
 from holdshort.weather.reports import WEATHER_COLUMNS
 
 # The marts in which every flight is counted exactly once.
 COMPLETE_MARTS = ("overall_kpis", "airline_metrics", "airport_metrics", "route_metrics")
+_FLIGHT_COUNTS = ("total_flights", "flights")
 
 # The headline rates, worked out again without the tallies that the marts share.
 _RECOUNT = {
@@ -31,16 +35,18 @@ RATE_TOLERANCE = 0.01
 def dashboard_marts(
     flights: DataFrame, airline_list: DataFrame, airport_list: DataFrame
 ) -> dict[str, DataFrame]:
-    """The eight dashboard marts of standardised flights."""
+    """The eight dashboard marts of standardised flights; five share one pre-aggregation."""
+    grain = ("airline_code", "origin", "destination", "sched_dep_hour")
+    tallies = materialize(tally(flights, *grain), "tallies")
     builders = {
-        "overall_kpis": partial(network.overall_kpis, flights),
-        "airline_metrics": partial(airlines.airline_metrics, flights, airline_list),
-        "airport_metrics": partial(airports.airport_metrics, flights, airport_list),
-        "route_metrics": partial(routes.route_metrics, flights, airport_list),
+        "overall_kpis": partial(network.overall_kpis, tallies),
+        "airline_metrics": partial(airlines.airline_metrics, flights, airline_list, tallies),
+        "airport_metrics": partial(airports.airport_metrics, tallies, airport_list),
+        "route_metrics": partial(routes.route_metrics, flights, airport_list, tallies),
         "time_trends": partial(network.time_trends, flights),
         "delay_distribution": partial(network.delay_distribution, flights),
         "delay_causes": partial(network.delay_causes, flights),
-        "airline_airport_metrics": partial(airlines.airline_airport_metrics, flights, airline_list),
+        "airline_airport_metrics": partial(airlines.airline_airport_metrics, tallies, airline_list),
     }
     return dict(zip(builders, in_parallel(flights.sparkSession, builders.values()), strict=True))
 
@@ -79,9 +85,9 @@ def describe(marts: dict[str, DataFrame]) -> DataFrame:
     """Each mart's rows, and the flights that it counts if it has a column for them."""
 
     def summary(name: str) -> DataFrame:
-        counts = [column for column in ("total_flights", "flights") if column in marts[name].columns]
+        counts = [column for column in marts[name].columns if column in _FLIGHT_COUNTS]
         flights = f"ifnull(sum({counts[0]}), 0)" if counts else "bigint(NULL)"
-        return marts[name].selectExpr(f"'{name}' mart", "count(*) row_count", f"{flights} flights")
+        return marts[name].select(named(mart=sql_text(name), row_count="count(*)", flights=flights))
 
     return reduce(lambda stacked, row: stacked.union(row), map(summary, marts))
 
@@ -99,7 +105,9 @@ def build_lookups(spark: SparkSession, curated_dir: str, mart_dir: str) -> Backg
     return store_lookups(MartStore(spark, mart_dir), read_table(spark, curated_dir, "flights"))
 
 
-def store_lookups(store: MartStore, flights: DataFrame, exposure: DataFrame | None = None) -> Background:
+def store_lookups(
+    store: MartStore, flights: DataFrame, exposure: DataFrame | None = None
+) -> Background:
     """Write `background_of` as marts and read it back."""
     store.replace(background_of(flights, exposure).marts())
     return Background.load(store)

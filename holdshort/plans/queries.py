@@ -57,8 +57,10 @@ def publish_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard marts of the source flights as stored documents."""
     mart_dir, store_dir = scratch_folder(spark, "marts"), scratch_folder(spark, "documents")
     lookups = read_tables(spark, data_dir, "airlines", "airports")
-    MartStore(spark, mart_dir).replace(marts.dashboard_marts(read_flights(spark, data_dir), *lookups))
-    collections = map(DocumentStore(spark, store_dir).documents, publish(spark, mart_dir, store_dir))
+    built = marts.dashboard_marts(read_flights(spark, data_dir), *lookups)
+    MartStore(spark, mart_dir).replace(built)
+    published = publish(spark, mart_dir, store_dir)
+    collections = map(DocumentStore(spark, store_dir).documents, published)
     return reduce(lambda stacked, documents: stacked.union(documents), collections)
 
 

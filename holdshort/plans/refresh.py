@@ -38,7 +38,8 @@ def refresh(
     """
     weather_dir = weather_dir or source_dir
     raw_dir, curated_dir, enriched_dir, mart_dir, store_dir = (
-        files.child(output_dir, name) for name in ("raw", "curated", "enriched", "marts", "documents")
+        files.child(output_dir, name)
+        for name in ("raw", "curated", "enriched", "marts", "documents")
     )
     rows = dict.fromkeys(LAYERS, 0)
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdshort.functions.expressions import named, sql_text
 from holdshort.sources.scratch import materialize
 
 # One field and its closing comma: quoted with doubled quotes inside, or bare. The possessive
@@ -28,16 +29,16 @@ def match_columns(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     lacks the column, the line ends before it or the field is empty. Only the headers are grouped
     by file; the lines of even a very long file are parsed wherever they lie.
     """
+    places = {
+        f"at_{column}": f"int(array_position(names, {sql_text(header)})) - 1"
+        for header, column in columns.items()
+    }
     headers = (
         lines.groupBy("file_name")
-        .agg(F.expr("min(line_no) AS header_no"), F.expr("min_by(line, line_no) AS line"))
+        .agg(*named(header_no="min(line_no)", line="min_by(line, line_no)"))
         .withColumn("fields", _fields("line"))
         .withColumn("names", F.expr(f"transform(fields, field -> {_unquoted('field')})"))
-        .selectExpr(
-            "file_name",
-            "header_no",
-            *[f"int(array_position(names, '{name}')) - 1 AS at_{to}" for name, to in columns.items()],
-        )
+        .select("file_name", "header_no", *named(**places))
     )
     return (
         lines.join(materialize(headers, "csv-headers"), "file_name")

@@ -28,17 +28,15 @@ _CORES_PER_STATE_PARTITION = 16
 
 def events_of(flights: DataFrame) -> DataFrame:
     """Completed curated flights as feed events, with one delivery for each day."""
-    derived = {
-        "batch_no": F.expr("year * 10000 + month * 100 + day"),
-        "event_time": F.expr("timestamp_seconds(unix_date(flight_date) * 86400L + sched_dep_min * 60)"),
-    }
+    departure = F.timestamp_seconds(F.expr("unix_date(flight_date) * 86400L + sched_dep_min * 60"))
+    derived = {"batch_no": F.expr("year * 10000 + month * 100 + day"), "event_time": departure}
     events = flights.where("status = 'completed'").withColumns(derived)
     return events.select(*StructType.fromDDL(FEED_SCHEMA).names)
 
 
 def read_feed(spark: SparkSession, watched: str, files_per_batch: int | None = None) -> DataFrame:
     """The events in the header CSV files that appear below a folder; times are UTC."""
-    reader = spark.readStream.schema(FEED_SCHEMA).options(**READ_OPTIONS, recursiveFileLookup="true")
+    reader = spark.readStream.schema(FEED_SCHEMA).options(**READ_OPTIONS, recursiveFileLookup=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.csv(str(watched))

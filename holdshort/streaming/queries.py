@@ -58,7 +58,7 @@ def stream_restart(spark: SparkSession, data_dir: str, stop_after: int = 4) -> D
     running = summaries.RunningAirlines(spark, scratch_folder(spark, "airline-stream"))
     counts = ("airline_code", "flights", "delayed")
 
-    replay.play(running.start, [batch_no for batch_no in replay.pending() if batch_no <= stop_after])
+    replay.play(running.start, [number for number in replay.pending() if number <= stop_after])
     stopped = materialize(running.read().selectExpr("'stopped' AS phase", *counts), "stopped")
 
     read_again = sum(report.numInputRows for report in replay.play(running.start))
@@ -95,5 +95,6 @@ def _replay(spark: SparkSession, data_dir: str) -> Replay:
 def _monitored(spark: SparkSession, data_dir: str, *views: str) -> dict[str, SnapshotTable]:
     folder = scratch_folder(spark, "monitor")
     monitor = LiveMonitor(spark, files.child(folder, "store"), views)
-    _replay(spark, data_dir).play(partial(monitor.start, checkpoint=files.child(folder, "checkpoint")))
+    consumer = partial(monitor.start, checkpoint=files.child(folder, "checkpoint"))
+    _replay(spark, data_dir).play(consumer)
     return monitor.tables

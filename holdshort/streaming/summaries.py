@@ -36,9 +36,8 @@ def by_origin_window(events: DataFrame) -> DataFrame:
     return (
         events.groupBy(F.window("event_time", WINDOW), "origin")
         .agg(*map(F.expr, _COUNTS))
-        .selectExpr(
-            "window.start AS window_start", "window.end AS window_end", "origin", "flights", "delayed"
-        )
+        .select("window.*", "origin", "flights", "delayed")
+        .withColumnsRenamed({"start": "window_start", "end": "window_end"})
     )
 
 

@@ -32,9 +32,10 @@ def with_local_weather(flights: DataFrame, hourly: DataFrame, zones: DataFrame)
     A flight whose origin has no known time zone gets neither.
     """
     known = zones.join(_zone_names(zones.sparkSession), "time_zone", "left_semi")
+    instant = clock.local_hour_in_utc("flight_date", "sched_dep_hour", "time_zone")
     timed = (
         flights.join(known.selectExpr("iata_code AS origin", "time_zone"), "origin", "left")
-        .withColumn("utc_hour", clock.local_hour_in_utc("flight_date", "sched_dep_hour", "time_zone"))
+        .withColumn("utc_hour", instant)
         .withColumns({"_date": clock.utc_date("utc_hour"), "_hour": clock.utc_hour("utc_hour")})
     )
     return with_weather(timed, hourly, "_date", "_hour").drop("time_zone", "_date", "_hour")

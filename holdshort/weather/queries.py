@@ -30,7 +30,7 @@ def weather_phenomena(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_text_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A sample of raw METAR texts beside the flags read from them, for checking the rules by eye."""
+    """Sampled METAR texts beside the flags read from them, for checking the rules by eye."""
     sample = reports.metar_sample(reports.read_observations(spark, data_dir))
     return reports.with_phenomena(sample, text="metar_text")
 
@@ -62,7 +62,9 @@ def weather_band_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.band_rates(_exposure(spark, data_dir))
 
 
-def weather_climatology(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+def weather_climatology(
+    spark: SparkSession, data_dir: str, mart_dir: str | None = None
+) -> DataFrame:
     """Each airport's typical weather by month, stored as the mart that scoring falls back on."""
     store = MartStore(spark, mart_dir or scratch_folder(spark, "marts"))
     marts = {"weather_climatology": impact.climatology(_exposure(spark, data_dir))}

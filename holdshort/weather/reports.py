@@ -99,7 +99,8 @@ def with_measurements(observations: DataFrame) -> DataFrame:
     }
     # Stations leave the precipitation field out when nothing fell.
     values["precip_mm"] = F.when(F.isnull("aa1"), 0.0).otherwise(values["precip_mm"])
-    parsed = with_columns_once(observations, {"obs_ts": clock.utc_timestamp("observed_at"), **values})
+    values["obs_ts"] = clock.utc_timestamp("observed_at")
+    parsed = with_columns_once(observations, values)
     return parsed.withColumn("plausible", F.expr(f"({_IMPOSSIBLE}) IS NOT TRUE"))
 
 

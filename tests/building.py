@@ -108,7 +108,12 @@ _ORDINARY = {
     },
     "model_scores": {"model_step": 0, "is_delayed": 0, "probability": 0.5},
 }
-_TYPE_OF_VALUE = {int: pa.int32(), float: pa.float64(), str: pa.string(), datetime: pa.timestamp("us")}
+_TYPE_OF_VALUE = {
+    int: pa.int32(),
+    float: pa.float64(),
+    str: pa.string(),
+    datetime: pa.timestamp("us"),
+}
 _TYPE_OF_COLUMN = {
     "flight_number": pa.int64(),
     "request_id": pa.int64(),

@@ -63,9 +63,8 @@ def test_nulls_that_state_a_fact_are_kept(spark):
         {"diverted": 1, "arrival_delay": 200},
         {"cancelled": 1, "diverted": 1, "cancellation_reason": "B"},
     ]
-    outcomes = standardise(table(spark, "flights", flights)).select(
-        "status", "is_delayed", "delay_category", "delay_weather", "delay_nas", "cancellation_reason"
-    )
+    columns = ["status", "is_delayed", "delay_category", "delay_weather", "delay_nas"]
+    outcomes = standardise(table(spark, "flights", flights)).select(*columns, "cancellation_reason")
     assert_rows(
         outcomes,
         [

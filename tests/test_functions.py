@@ -25,7 +25,8 @@ def test_clock_times_become_minutes(spark):
 
 def test_only_real_dates_are_built(spark):
     real = {parts: date(*parts) for parts in [(2015, 12, 31), (2016, 2, 29), (2000, 2, 29)]}
-    impossible = [(2015, 2, 29), (1900, 2, 29), (2015, 4, 31), (2015, 13, 1), (0, 1, 1), (10000, 1, 1)]
+    impossible = [(2015, 2, 29), (1900, 2, 29), (2015, 4, 31), (2015, 13, 1)]
+    impossible += [(0, 1, 1), (10000, 1, 1)]
     rule = clock.calendar_date("y", "m", "d")
     check(spark, "y int, m int, d int", rule, real | dict.fromkeys(impossible))
 
@@ -64,7 +65,8 @@ def test_each_edge_opens_the_next_band(spark):
 def test_packed_fields_must_be_signed_digits(spark):
     numbers = {"1,0031,9": 31, "1,-0011": -11, "1,+7": 7, "1,-9999": -9999, f"1,1{'0' * 25}": 1e25}
     missing = ["1,9999", "1,+09999", "1", "1,", "", None]
-    malformed = ["1, 7", "1,7 ", "1,7\n", "1,\x7f7", "1,1.5", "1,1e3", "1,7d", "1,+", "1,٣", "1,--7"]
+    fields = [" 7", "7 ", "7\n", "\x7f7", "1.5", "1e3", "7d", "+", "٣", "--7"]
+    malformed = [f"1,{field}" for field in fields]
     cases = numbers | dict.fromkeys(missing + malformed)
     check(spark, "packed string", text.packed_number("packed", 2, 9999), cases)
 

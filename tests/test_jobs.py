@@ -61,7 +61,7 @@ def test_the_curated_layer_matches_its_sql(spark, lake, medium_dir):
     assert_matches_sql(stored, duckdb_on(medium_dir), sql)
 
 
-def test_a_run_that_was_cut_short_is_simply_repeated(spark, lake, source_dir, medium_dir, dashboard):
+def test_a_run_that_was_cut_short_is_repeated(spark, lake, source_dir, medium_dir, dashboard):
     before = rows_of(dashboard.table("route_metrics"))
     (lake / "curated" / "flights.parquet" / "_temporary").mkdir()
     assert main(["marts", str(lake / "curated"), str(lake / "marts")]) == 1

@@ -40,8 +40,8 @@ def small_ensembles(monkeypatch):
     def shrunk(estimator, trees):
         return lambda **settings: estimator(**settings | {trees: settings[trees] // 10})
 
-    monkeypatch.setattr(models, "GBTClassifier", shrunk(GBTClassifier, "maxIter"))
-    monkeypatch.setattr(models, "RandomForestClassifier", shrunk(RandomForestClassifier, "numTrees"))
+    for estimator, trees in ((GBTClassifier, "maxIter"), (RandomForestClassifier, "numTrees")):
+        monkeypatch.setattr(models, estimator.__name__, shrunk(estimator, trees))
 
 
 def probabilities(model, flights):
@@ -125,7 +125,8 @@ def test_a_saved_model_scores_flights_and_requests(
     reloaded = modelling.saved_delay_model(spark, model_dir)
     assert_rows(probabilities(reloaded, examples), probabilities(planning_model, examples))
 
-    requests = [{}, {}, {"conditions": "thunderstorm", "sched_dep_hour": 19}, {"destination": "AAA"}]
+    stormy_evening = {"conditions": "thunderstorm", "sched_dep_hour": 19}
+    requests = [{}, {}, stormy_evening, {"destination": "AAA"}]
     requests = [{"request_id": number, **request} for number, request in enumerate(requests)]
     requests_dir = write_tables(tmp_path / "requests", risk_requests=requests)
     marts.store_lookups(MartStore(spark, mart_dir), read_flights(spark, medium_dir))

@@ -114,17 +114,16 @@ def test_nearest_site_equals_trying_every_site(spark, scattered):
     points = [(10.0, -179.99), (90.0, 0.0), (-10.0, 0.5), (40.0, -80.0), (40.0, -80.0)]
     points += [anywhere() for _ in range(60)]
     expected = [
-        (*point, *min((kilometres(point, place), site) for site, place in enumerate(places)))
-        for point in points
+        (number, *min((kilometres(point, place), site) for site, place in enumerate(places)))
+        for number, point in enumerate(points)
     ]
 
-    sites = [(site, *place) for site, place in enumerate(places)]
-    found = nearest_site(
-        small_table(spark, points, "lat double, lon double"),
-        small_table(spark, sites, "id int, lat double, lon double"),
-        ["id"],
-    )
-    assert_rows(found.select("lat", "lon", "distance_km", "id"), expected)
+    def numbered(positions, name):
+        rows = [(number, *position) for number, position in enumerate(positions)]
+        return small_table(spark, rows, f"{name} int, lat double, lon double")
+
+    found = nearest_site(numbered(points, "point"), numbered(places, "id"), ["id"])
+    assert_rows(found.select("point", "distance_km", "id"), expected)
 
 
 def test_ranks_count_the_rows_ahead_across_slices(spark, many_slices):

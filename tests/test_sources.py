@@ -15,17 +15,21 @@ from holdshort.sources.tables import read_table, small_table, write_table
 from tests.comparing import assert_rows
 
 # Texts made up to trip a CSV reader.
-AWKWARD = ["a,b", 'say "hi"', " padded ", "two\nlines", "cr\r\nlf", "back\\slash", "Zoë", "007", ""]
+AWKWARD = ["a,b", 'say "hi"', " padded ", "back\\slash", "Zoë", "007", "", "#1", "null", None]
 
 
-def test_every_text_survives_a_csv_round_trip(spark, tmp_path):
-    rows = list(enumerate([*AWKWARD, "#1", "null", None]))
+@pytest.mark.parametrize("broken", [[], ["two\nlines", 'a"\r\n"b'], ["lone\rreturn"]])
+def test_every_text_survives_a_csv_round_trip(spark, tmp_path, broken):
+    rows = [(text, number) for number, text in enumerate([*AWKWARD, *broken])]
     path, frozen = str(tmp_path / "texts.csv"), str(tmp_path / "schema.json")
-    csv_files.write_csv(small_table(spark, rows, "ID int, TEXT string").coalesce(1), path)
-    csv_files.freeze_schema(spark, csv_files.infer_schema(spark, path, {"text": StringType()}), frozen)
-
-    loaded = csv_files.read_csv(spark, path, csv_files.frozen_schema(spark, frozen))
-    assert loaded.dtypes == [("id", "int"), ("text", "string")]
+    csv_files.write_csv(small_table(spark, rows, "TEXT string, ID int").coalesce(1), path)
+    multiline = csv_files.has_multiline_values(spark, path)
+    assert multiline == bool(broken)
+
+    inferred = csv_files.infer_schema(spark, path, {"text": StringType()}, multiline)
+    csv_files.freeze_schema(spark, inferred, frozen)
+    loaded = csv_files.read_csv(spark, path, csv_files.frozen_schema(spark, frozen), multiline)
+    assert loaded.dtypes == [("text", "string"), ("id", "int")]
     assert_rows(loaded, rows)
 
 
@@ -89,7 +93,7 @@ def test_documents_hold_explicit_nulls_and_replace_earlier_ones(spark, tmp_path)
     store.replace("rates", spark.range(9))
     assert store.replace("rates", keyed(mart, "hour", "code")) == 2
 
-    documents = {row.doc_key: json.loads(row.document) for row in store.documents("rates").collect()}
+    documents = {key: json.loads(text) for _, key, text in store.documents("rates").collect()}
     assert documents == {
         "1|a": {"code": "a", "hour": 1, "rate": None, "enough": True},
         "2|é": {"code": "é", "hour": 2, "rate": 0.25, "enough": None},

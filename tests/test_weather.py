@@ -72,7 +72,8 @@ def test_the_call_sign_wins_over_distance_among_active_stations(spark):
 def test_local_time_picks_the_report_of_the_true_hour(spark):
     readings = [{"tmp": "+0080,1"}, {"tmp": "+0120,1", "observed_at": "2015-03-09T12:52:00"}]
     places = ("AAA", "BBB", "CCC")
-    hourly = reports.hourly_weather(table(spark, "observations", readings), station_map(spark, *places))
+    observations = table(spark, "observations", readings)
+    hourly = reports.hourly_weather(observations, station_map(spark, *places))
     flights = standardise(table(spark, "flights", [{"origin_airport": code} for code in places]))
     zones = table(spark, "airport_zones", [{}, {"iata_code": "BBB", "time_zone": "Mars/Olympus"}])
 
