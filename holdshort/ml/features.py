@@ -1,6 +1,6 @@
 """What a delay model may know about a flight, and what it must not."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from holdshort.curation.columns import CAUSE_COLUMNS
 from holdshort.errors import require
@@ -50,6 +50,13 @@ KNOWN_AFTER_DEPARTURE = frozenset(
 )
 
 
+def group_shares(importances: Mapping[str, float]) -> dict[str, float]:
+    """The importance that each group of features holds."""
+    return {
+        group: sum(importances.get(name, 0.0) for name in names) for group, names in GROUPS.items()
+    }
+
+
 def refuse_leakage(features: Iterable[str]) -> None:
     """Fail if a feature would tell the model how the flight turned out."""
     leaking = sorted({name.lower() for name in features} & KNOWN_AFTER_DEPARTURE)

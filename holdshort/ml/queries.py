@@ -83,9 +83,10 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = random_split(read_examples(spark, data_dir, weather=True, rotation=True))
     experiment = Experiment.on(examples).stored()
     shares = experiment.train(models.deep_boosted(), features.DAY_OF).importances(experiment.rows)
+    group_shares = features.group_shares(shares)
     source_name = {new: old for old, new in RENAMED.items()}
     rows = [
-        (source_name.get(name, name), group, shares[name], sum(shares[other] for other in names))
+        (source_name.get(name, name), group, shares[name], group_shares[group])
         for group, names in features.GROUPS.items()
         for name in names
     ]

@@ -1,7 +1,6 @@
 """The whole batch chain, from source files to published documents."""
 
 import logging
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -50,12 +49,10 @@ def refresh(
     rows["curated"] = curated.flights.count()
     rows["quarantine"] = read_table(spark, curated_dir, "quarantine").count()
 
-    def add_weather() -> None:
-        rows["station_map"] = map_stations(spark, raw_dir, weather_dir, enriched_dir).count()
-        rows["enriched"] = enrich(spark, curated_dir, weather_dir, enriched_dir).count()
+    rows["station_map"] = map_stations(spark, raw_dir, weather_dir, enriched_dir).count()
+    rows["enriched"] = enrich(spark, curated_dir, weather_dir, enriched_dir).count()
 
-    # The marts do not use the weather, so the two stages overlap.
-    _, marts = in_parallel(spark, [add_weather, partial(build_marts, spark, curated_dir, mart_dir)])
+    marts = build_marts(spark, curated_dir, mart_dir)
     rows["marts"] = sum(in_parallel(spark, [mart.count for mart in marts.values()]))
     rows["documents"] = sum(publish(spark, mart_dir, store_dir, only=marts).values())
     log.info("rows stored: %s", rows)

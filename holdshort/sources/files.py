@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from holdshort.errors import require
+
 
 def child(folder: str, *names: str) -> str:
     """Path of an entry below a folder; unlike `pathlib` this leaves URI schemes alone."""
@@ -20,6 +22,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def require_apart(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Fail if both paths name one folder, where a job would overwrite the tables that it reads."""
+    located = (_locate(spark, path) for path in (input_dir, output_dir))
+    places = {system.makeQualified(location).toString() for system, location in located}
+    require(len(places) == 2, f"{output_dir} is the input folder; choose another for the output")
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in a folder, without those Spark treats as hidden; none if it is missing."""
     system, location = _locate(spark, folder)

@@ -48,7 +48,8 @@ def write_table(
     """
     spark, path, seen = df.sparkSession, table_path(folder, name), Observation()
     counted = df.observe(seen, F.count("*").alias("rows")) if expected_rows is None else df
-    counted.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=list(partition_by) or None)
     expected = seen.get["rows"] if expected_rows is None else expected_rows
 
     stored = spark.read.schema(df.schema).parquet(path).selectExpr(*df.columns)

@@ -49,6 +49,12 @@ def test_a_doubtful_recovery_is_returned_but_not_published(spark, tmp_path):
     assert not (tmp_path / "curated").exists()
 
 
+def test_the_raw_tables_are_never_overwritten(spark, tmp_path):
+    raw_dir = raw_folder(tmp_path, NETWORK)
+    with pytest.raises(ValidationError, match="is the input folder"):
+        curate(spark, raw_dir, f"file:{raw_dir}/")
+
+
 @pytest.mark.parametrize("rows", [8, 11])
 def test_the_ledger_refuses_an_unexplained_loss_or_gain(rows):
     with pytest.raises(ValidationError, match="stage joined"):

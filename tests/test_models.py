@@ -5,7 +5,6 @@ import math
 import random
 
 import pytest
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import functions as F
 
 from holdshort.curation.columns import read_flights
@@ -33,17 +32,6 @@ def planning_model(examples):
     return Experiment.on(examples).train(models.boosted(4, 10), features.PLANNING)
 
 
-@pytest.fixture
-def small_ensembles(monkeypatch):
-    """A tenth of the trees, for tests of how a job is wired and not of how well it predicts."""
-
-    def shrunk(estimator, trees):
-        return lambda **settings: estimator(**settings | {trees: settings[trees] // 10})
-
-    for estimator, trees in ((GBTClassifier, "maxIter"), (RandomForestClassifier, "numTrees")):
-        monkeypatch.setattr(models, estimator.__name__, shrunk(estimator, trees))
-
-
 def probabilities(model, flights):
     return rows_of(model.score(flights).select(*FLIGHT_KEY, "probability"))
 
@@ -87,6 +75,12 @@ def test_neither_test_labels_nor_row_order_change_a_model(examples, planning_mod
     assert_rows(probabilities(other, test), probabilities(planning_model, test))
 
 
+def test_a_model_cut_short_equals_one_trained_shorter(examples, planning_model):
+    shorter = Experiment.on(examples).train(models.boosted(4, 3), features.PLANNING)
+    test = examples.where(TEST)
+    assert_rows(probabilities(planning_model.first_trees(3), test), probabilities(shorter, test))
+
+
 @pytest.mark.parametrize("query", [queries.delay_logistic_model, queries.delay_forest_model])
 def test_a_model_beats_guessing_by_the_hour(spark, medium_dir, query):
     scored = query(spark, medium_dir).toPandas()

@@ -53,7 +53,8 @@ def test_a_write_with_an_unexpected_row_count_fails(spark, tmp_path):
 def test_a_rewrite_leaves_no_partition_of_the_run_before(spark, tmp_path):
     months = spark.range(3).selectExpr("id", "int(id) AS month")
     write_table(months, tmp_path, "rows", ["month"])
-    write_table(months.limit(0), tmp_path, "rows", ["month"])
+    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        write_table(months.limit(0), tmp_path, "rows", ["month"])
     assert read_table(spark, tmp_path, "rows").count() == 0
 
 
