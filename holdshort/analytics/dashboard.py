@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.analytics.airlines import HIGHER_IS_BETTER, LOWER_IS_BETTER
+from holdshort.functions.bands import tone
 from holdshort.operators.ordering import top_per_group
 from holdshort.sources.documents import DocumentStore
 from holdshort.sources.marts import MartStore
@@ -59,8 +60,16 @@ class Dashboard:
 
     def mapped_airports(self, clustered_only: bool = False) -> DataFrame:
         """The airports with coordinates, or only those that also have an operating profile."""
-        needed = ["lat", "lon", "cluster_id"] if clustered_only else ["lat", "lon"]
-        return self.table("airport_metrics").dropna(subset=needed)
+        located = self.table("airport_metrics").dropna(subset=["lat", "lon"])
+        if not clustered_only:
+            return located
+        has_clusters = "cluster_id" in located.columns
+        return located.where("cluster_id IS NOT NULL") if has_clusters else located.limit(0)
+
+    def airport(self, code: str) -> DataFrame:
+        """One airport's record with the traffic-light tone of its delay rate."""
+        chosen = self.table("airport_metrics").where(F.col("airport_code") == code)
+        return chosen.withColumn("tone", tone("delay_rate"))
 
     def route(self, origin: str, destination: str) -> DataFrame:
         """A route's record, with a null rank if it has too few flights; empty if never flown."""

@@ -12,7 +12,7 @@ from holdshort.errors import require
 from holdshort.functions import clock
 from holdshort.functions.bands import percent
 from holdshort.functions.expressions import named
-from holdshort.operators.duplicates import SUSPECT, Duplicates, first_per_key
+from holdshort.operators.duplicates import SUSPECT, Duplicates
 from holdshort.operators.reshape import flag_listed
 from holdshort.schema import SOURCE_KEY
 from holdshort.session import in_parallel
@@ -77,7 +77,7 @@ class Curation:
     def flights(self) -> DataFrame:
         """The curated table. The inner joins drop just the rows that `quarantine` holds."""
         survivors = self._reviewed.where(SUSPECT).drop("reason")
-        unique = self._flagged.where(f"NOT {SUSPECT}").union(survivors)
+        unique = self._duplicates.flagged.where(f"NOT {SUSPECT}").union(survivors)
         names = self.airlines.selectExpr("iata_code AS airline_code", "airline AS airline_name")
         timed = renamed(unique.where(_has_valid_times()))
         flights = with_outcome(timed).join(names, "airline_code")
@@ -134,23 +134,25 @@ class Curation:
         return before.join(after, "month", "left").fillna(0, ["flights", "airports"])
 
     @cached_property
-    def _flagged(self) -> DataFrame:
-        return Duplicates.of(self.recovery.recovered_flights(), SOURCE_KEY).flagged
+    def _duplicates(self) -> Duplicates:
+        return Duplicates.of(self.recovery.recovered_flights(), SOURCE_KEY)
 
     @cached_property
     def _screened(self) -> DataFrame:
         """Every row with the `reason` of the first screening stage that it fails, if any."""
-        rows = self._flagged.withColumn("times_valid", _has_valid_times())
+        rows = self._duplicates.flagged.withColumn("times_valid", _has_valid_times())
         rows = flag_listed(rows, "airline", self.airlines, "iata_code", "airlines_matched")
         rows = flag_listed(rows, "origin_airport", self.airports, "iata_code", "from_listed")
         rows = flag_listed(rows, "destination_airport", self.airports, "iata_code", "to_listed")
         rows = rows.withColumn("airports_matched", F.expr("from_listed AND to_listed"))
         reason = " ".join(f"WHEN NOT {stage} THEN '{why}'" for stage, why in SCREENING.items())
-        return rows.selectExpr(*self._flagged.columns, f"CASE {reason} END AS reason")
+        return rows.selectExpr(*self._duplicates.flagged.columns, f"CASE {reason} END AS reason")
 
     @cached_property
     def _reviewed(self) -> DataFrame:
-        return materialize(first_per_key(self._screened.where(_DOUBTFUL), SOURCE_KEY), "reviewed")
+        """The doubtful rows that survive deduplication."""
+        doubtful = self._screened.where(_DOUBTFUL)
+        return materialize(self._duplicates.choose_among(doubtful), "reviewed")
 
     def _expectations(self) -> DataFrame:
         """What each stage should lose, counted on the flight keys without choosing survivors.

@@ -13,6 +13,9 @@ SUSPECT = "_maybe_repeated"
 # Up to this many repeated key hashes, 8 bytes each, are sent to every executor.
 BROADCAST_HASHES = 2_000_000
 
+# Copies compress so well that this many of one key may all lie in the part that one task reads.
+FLOOD_COPIES = 100_000
+
 
 def first_per_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One whole row per key: the first by the other columns, left to right, nulls last.
@@ -36,23 +39,32 @@ class Duplicates:
 
     flagged: DataFrame
     key: Sequence[str]
+    flooded: bool = False
 
     @classmethod
     def of(cls, df: DataFrame, key: Sequence[str], limit: int = BROADCAST_HASHES) -> "Duplicates":
         """Scan the key columns of a table for repeats."""
-        hashes = df.groupBy(F.xxhash64(*key).alias("_repeated")).count()
-        repeated = materialize(hashes.where("count > 1").select("_repeated"), "repeated-keys")
-        if repeated.count() > limit:
+        counts = df.groupBy(F.xxhash64(*key).alias("_hash")).count()
+        repeated = materialize(counts.where("count > 1"), "repeated-keys")
+        keys, most_copies = repeated.selectExpr("count(*)", "ifnull(max(count), 1)").first()
+        if keys > limit:
             return cls(df.withColumn(SUSPECT, F.lit(True)), key)
-        flagged = df.join(F.broadcast(repeated), F.xxhash64(*key) == F.col("_repeated"), "left")
-        return cls(flagged.selectExpr(*df.columns, f"_repeated IS NOT NULL AS {SUSPECT}"), key)
+        hashes = F.broadcast(repeated.select("_hash"))
+        flagged = df.join(hashes, F.xxhash64(*key) == F.col("_hash"), "left").selectExpr(
+            *df.columns, f"_hash IS NOT NULL AS {SUSPECT}"
+        )
+        return cls(flagged, key, flooded=most_copies >= FLOOD_COPIES)
+
+    def choose_among(self, suspects: DataFrame) -> DataFrame:
+        """`first_per_key`; a flood of copies is first merged and spread over the tasks."""
+        return first_per_key(suspects.distinct() if self.flooded else suspects, self.key)
 
     def keep_first(self, reread: bool = False) -> DataFrame:
         """The table as `first_per_key` would leave it, with only the suspects shuffled.
 
         Pass `reread` to have that shuffle done only once for a result that is read several times.
         """
-        survivors = first_per_key(self._rows(SUSPECT), self.key)
+        survivors = self.choose_among(self._rows(SUSPECT))
         if reread:
             survivors = materialize(survivors, "survivors")
         return self._rows(f"NOT {SUSPECT}").union(survivors)

@@ -1,6 +1,7 @@
 """A table that a stream updates once per batch, however often a batch is handed to it."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,9 +38,15 @@ class SnapshotTable:
             return False
         version = current["version"] + 1 if current else 0
         step(self._read(current)).write.parquet(self._path(version), mode="overwrite")
-        files.write_json(self.spark, self._pointer, {"batch_id": batch_id, "version": version})
+        pointer = {"batch_id": batch_id, "version": version, "at": datetime.now(UTC).isoformat()}
+        files.write_json(self.spark, self._pointer, pointer)
         return True
 
+    def updated_at(self) -> datetime | None:
+        """When the last batch was stored, which tells a display whether the feed is alive."""
+        current = self._current()
+        return datetime.fromisoformat(current["at"]) if current else None
+
     def latest(self) -> DataFrame:
         """The current snapshot; empty before the first batch."""
         return self._read(self._current())

@@ -115,6 +115,8 @@ def test_the_dashboard_looks_up_routes_and_airports(dashboard):
     assert dashboard.airlines_at(busiest.origin).first().rank_at_airport == 1
     located = dashboard.table("airport_metrics").where("lat IS NOT NULL AND lon IS NOT NULL")
     assert dashboard.mapped_airports().count() == located.count() > 0
+    assert dashboard.mapped_airports(clustered_only=True).isEmpty()
+    assert dashboard.airport(busiest.origin).first().tone in ("good", "warn", "bad")
 
 
 def test_a_named_query_can_be_listed_and_stored(spark, small_dir, tmp_path, capsys):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdshort.operators import ordering, profiling
-from holdshort.operators.duplicates import Duplicates
+from holdshort.operators.duplicates import FLOOD_COPIES, Duplicates
 from holdshort.operators.matching import Fingerprints
 from holdshort.operators.nearest import nearest_site
 from holdshort.operators.reshape import differing_rows
@@ -41,6 +41,13 @@ def test_the_first_whole_row_of_each_key_survives(spark, limit):
     assert duplicates.surplus() == len(rows) - 4
 
 
+def test_a_flood_of_one_key_leaves_its_first_row(spark):
+    flood = spark.range(FLOOD_COPIES).selectExpr("0L AS key", "nullif(id % 7, 0) AS version")
+    duplicates = Duplicates.of(flood.union(spark.range(1, 3).select("id", "id")), ["key"])
+    assert duplicates.flooded
+    assert_rows(duplicates.keep_first(), [(0, 1), (1, 1), (2, 2)])
+
+
 def sightings(prefix, count, chance):
     """Few traits and few volumes, so that many pairs tie and many share nothing."""
     return [

@@ -62,8 +62,11 @@ def test_a_crash_between_storing_and_committing_counts_nothing_twice(spark, tmp_
 
 def test_a_store_refuses_a_stream_from_another_checkpoint(spark, tmp_path):
     snapshots = SnapshotTable(spark, tmp_path, "id bigint")
+    assert snapshots.updated_at() is None
     assert snapshots.update(5, lambda _: spark.range(1))
+    stored_at = snapshots.updated_at()
     assert not snapshots.update(5, lambda _: spark.range(2))
+    assert snapshots.updated_at() == stored_at is not None
     with pytest.raises(ValidationError, match="different checkpoints"):
         snapshots.update(0, lambda _: spark.range(3))
     assert snapshots.latest().count() == 1
