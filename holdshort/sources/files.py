@@ -74,12 +74,17 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Store a small JSON file; a reader sees the old content or the new, never a part."""
+    write_bytes(spark, path, json.dumps(value, indent=2).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file under a hidden name, then give it its own."""
     folder, _, name = str(path).rpartition("/")
     draft = child(folder or ".", f"_{name}.{uuid.uuid4().hex}")
     system, location = _locate(spark, draft)
     stream = system.create(location)
     try:
-        stream.write(bytearray(json.dumps(value, indent=2).encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     move(spark, draft, path)
