@@ -22,10 +22,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path as Spark understands it, spelled out with its scheme and from the root."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def require_apart(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Fail if both paths name one folder, where a job would overwrite the tables that it reads."""
-    located = (_locate(spark, path) for path in (input_dir, output_dir))
-    places = {system.makeQualified(location).toString() for system, location in located}
+    places = {full_uri(spark, path) for path in (input_dir, output_dir)}
     require(len(places) == 2, f"{output_dir} is the input folder; choose another for the output")
 
 
