@@ -2,14 +2,18 @@
 
 import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from holdshort.errors import require
 
+# The hidden folder in which `swap_in` keeps what it has replaced.
+REPLACED = "_replaced"
+
 
 def child(folder: str, *names: str) -> str:
     """Path of an entry below a folder; unlike `pathlib` this leaves URI schemes alone."""
@@ -67,6 +71,29 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     context.rename(origin, destination, overwrite)
 
 
+def swap_in(spark: SparkSession, staging: str, folder: str, entries: Iterable[str]) -> None:
+    """Give these paths below `folder` what `staging` holds under them, which may be nothing.
+
+    What was there is kept below `REPLACED`, for its owner to restore or remove. If a rename fails,
+    those before it are undone.
+    """
+    earlier = child(folder, REPLACED, new_version())
+    with ExitStack() as undo:
+        for entry in entries:
+            for origin, destination in ((folder, earlier), (staging, folder)):
+                source, target = child(origin, entry), child(destination, entry)
+                if exists(spark, source):
+                    make_folder(spark, target.rpartition("/")[0])
+                    move(spark, source, target)
+                    undo.callback(move, spark, target, source)
+        undo.pop_all()
+
+
+def new_version() -> str:
+    """A folder name that sorts after those made earlier."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Parse a small JSON file."""
     system, location = _locate(spark, path)

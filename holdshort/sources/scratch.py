@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if named is None and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="holdshort-"))
+        context.setCheckpointDir(named or files.run_folder(spark, tempfile.gettempdir()))
     return named or context.getCheckpointDir()
 
 

@@ -42,23 +42,49 @@ def write_table(
     partition_by: Sequence[str] = (),
     expected_rows: int | None = None,
 ) -> DataFrame:
-    """Overwrite a table, read it back and fail unless it holds the expected number of rows.
+    """Replace a table, provided that the new one reads back with the expected number of rows.
+
+    It is written aside first, so a failure leaves the old table as it was.
+    """
+    spark = df.sparkSession
+    with files.staging_folder(spark, folder) as staging:
+        write_new_table(df, staging, name, partition_by, expected_rows)
+        files.swap_in(spark, staging, folder, files.names_in(spark, staging))
+    return read_back(df, folder, name)
+
+
+def write_new_table(
+    df: DataFrame,
+    folder: str,
+    name: str,
+    partition_by: Sequence[str] = (),
+    expected_rows: int | None = None,
+) -> int:
+    """Write a table that is not there yet; return its rows, failing unless they are as expected.
 
     Without `expected_rows` the rows are counted on their way in, which saves a pass over `df`.
     """
-    spark, path, seen = df.sparkSession, table_path(folder, name), Observation()
+    path, seen = table_path(folder, name), Observation()
     counted = df.observe(seen, F.count("*").alias("rows")) if expected_rows is None else df
-    writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    counted.write.parquet(path, partitionBy=list(partition_by) or None)
     expected = seen.get["rows"] if expected_rows is None else expected_rows
 
-    stored = spark.read.schema(df.schema).parquet(path).selectExpr(*df.columns)
-    rows = stored.count()
-    require(rows == expected, f"{path} holds {rows} rows instead of {expected}")
-    if partition_by and not rows:
-        # A partitioned write of no rows leaves no file, and so no schema for the next reader.
-        df.limit(0).write.parquet(path, mode="overwrite")
-    return stored
+    rows = read_back(df, folder, name).count()
+    require(rows == expected, f"table {name} holds {rows} rows instead of {expected}")
+    keep_schema(df, folder, name)
+    return rows
+
+
+def keep_schema(df: DataFrame, folder: str, name: str) -> None:
+    """Give a table without partitions an empty file, so that its readers still find a schema."""
+    if not files.names_in(df.sparkSession, table_path(folder, name)):
+        df.limit(0).write.parquet(table_path(folder, name), mode="append")
+
+
+def read_back(written: DataFrame, folder: str, name: str) -> DataFrame:
+    """A stored table with the columns, in order, of the frame that it was written from."""
+    stored = written.sparkSession.read.schema(written.schema).parquet(table_path(folder, name))
+    return stored.selectExpr(*written.columns)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """Round trips through files, and what is left after a write that fails."""
 
 import json
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StringType
 
 from holdshort.errors import ValidationError
+from holdshort.plans.publish import publish
 from holdshort.session import session_setting
-from holdshort.sources import csv_files, drifting_csv, scratch
+from holdshort.sources import csv_files, drifting_csv, files, scratch
 from holdshort.sources.documents import DocumentStore
 from holdshort.sources.marts import MartStore, keyed
 from holdshort.sources.tables import read_table, small_table, write_table
@@ -45,9 +47,27 @@ def test_columns_are_found_by_name_in_each_file(spark, tmp_path):
         assert_rows(loaded, first + [(None, " c ")] * 200)
 
 
-def test_a_write_with_an_unexpected_row_count_fails(spark, tmp_path):
+def test_a_failed_write_or_count_leaves_the_old_table(spark, tmp_path):
+    write_table(spark.range(1), tmp_path, "rows")
     with pytest.raises(ValidationError, match="holds 3 rows instead of 4"):
         write_table(spark.range(3), tmp_path, "rows", expected_rows=4)
+    with pytest.raises(PySparkException):
+        write_table(spark.range(5).selectExpr("1 DIV id AS id"), tmp_path, "rows")
+    assert_rows(read_table(spark, tmp_path, "rows"), [(0,)])
+
+
+def test_a_swap_that_fails_midway_is_undone(spark, tmp_path, monkeypatch):
+    def move_all_but_new_b(session, source, target, move=files.move):
+        if source.endswith("new/b"):
+            raise OSError("no space left")
+        move(session, source, target)
+
+    for age, name in product(("old", "new"), "ab"):
+        files.write_json(spark, f"{tmp_path}/{age}/{name}", age)
+    monkeypatch.setattr(files, "move", move_all_but_new_b)
+    with pytest.raises(OSError, match="no space left"):
+        files.swap_in(spark, f"{tmp_path}/new", f"{tmp_path}/old", "ab")
+    assert [files.read_json(spark, f"{tmp_path}/old/{name}") for name in "ab"] == ["old", "old"]
 
 
 def test_a_rewrite_leaves_no_partition_of_the_run_before(spark, tmp_path):
@@ -111,6 +131,18 @@ def test_a_missing_or_empty_collection_falls_back_to_the_mart(spark, tmp_path):
     assert_rows(store.read("counts", marts), [(5,)])
 
 
+def test_publishing_a_whole_folder_retires_collections_without_a_mart(spark, tmp_path):
+    marts, store = MartStore(spark, tmp_path / "marts"), DocumentStore(spark, tmp_path / "store")
+    marts.replace({"kept": spark.range(1)})
+    store.replace("gone", spark.range(1))
+    publish(spark, marts.folder, store.folder, only=["kept"])
+    with pytest.raises(ValidationError, match="no mart folder"):
+        publish(spark, str(tmp_path / "mistyped"), store.folder)
+    assert store.names() == ["gone", "kept"]
+    publish(spark, marts.folder, store.folder)
+    assert store.names() == ["kept"]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = scratch.shared_folder(spark).removeprefix("file:")
     stored = scratch.materialize(spark.range(3), "example")
