@@ -33,13 +33,11 @@ def ingest(spark: SparkSession, source_dir: str, raw_dir: str) -> dict[str, Data
 
 
 def _load(spark: SparkSession, source_dir: str, raw_dir: str, name: str) -> DataFrame:
-    source = files.child(source_dir, f"{name}.csv")
+    source = csv_files.CsvSource.at(spark, files.child(source_dir, f"{name}.csv"))
     frozen = files.child(raw_dir, f"{name}_schema.json")
-    multiline = csv_files.has_multiline_values(spark, source)
     if not files.exists(spark, frozen):
-        inferred = csv_files.infer_schema(spark, source, _DECLARED, multiline)
-        csv_files.freeze_schema(spark, inferred, frozen)
-    rows = csv_files.read_csv(spark, source, csv_files.frozen_schema(spark, frozen), multiline)
+        csv_files.freeze_schema(spark, source.infer_schema(_DECLARED), frozen)
+    rows = source.read(csv_files.frozen_schema(spark, frozen))
     return write_table(rows, raw_dir, name, partition_by=["month"] if name == "flights" else [])
 
 

@@ -25,16 +25,25 @@ def test_every_text_survives_a_csv_round_trip(spark, tmp_path, broken):
     rows = [(text, number) for number, text in enumerate([*AWKWARD, *broken])]
     path, frozen = str(tmp_path / "texts.csv"), str(tmp_path / "schema.json")
     csv_files.write_csv(small_table(spark, rows, "TEXT string, ID int").coalesce(1), path)
-    multiline = csv_files.has_multiline_values(spark, path)
-    assert multiline == bool(broken)
+    source = csv_files.CsvSource.at(spark, path)
+    assert list(source.paths) == [bool(broken)]
 
-    inferred = csv_files.infer_schema(spark, path, {"text": StringType()}, multiline)
-    csv_files.freeze_schema(spark, inferred, frozen)
-    loaded = csv_files.read_csv(spark, path, csv_files.frozen_schema(spark, frozen), multiline)
+    csv_files.freeze_schema(spark, source.infer_schema({"text": StringType()}), frozen)
+    loaded = source.read(csv_files.frozen_schema(spark, frozen))
     assert loaded.dtypes == [("text", "string"), ("id", "int")]
     assert_rows(loaded, rows)
 
 
+def test_a_line_break_in_one_file_leaves_the_others_splittable(spark, tmp_path):
+    (tmp_path / "plain [1].csv").write_text("TEXT,ID\n" + "a,1\n" * 1000)
+    (tmp_path / "broken.csv").write_text('TEXT,ID\n"two\nlines",5000000000\n')
+    source = csv_files.CsvSource.at(spark, str(tmp_path))
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
+        loaded = source.read(source.infer_schema({"text": StringType()}))
+        assert loaded.selectExpr("spark_partition_id()").distinct().count() > 5
+        assert_rows(loaded, [("two\nlines", 5_000_000_000), *[("a", 1)] * 1000])
+
+
 def test_columns_are_found_by_name_in_each_file(spark, tmp_path):
     # Made-up files with short, overlong, empty and repeated lines.
     (tmp_path / "a.csv").write_text('X,"Y",Y\n1,"a,""b""",no\n\n2\n2\n3,"",no,more\n')
