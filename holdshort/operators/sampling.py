@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DRAWS = 2**40
+_COPIES_PER_PART = 4096
 
 
 def draw(columns: Sequence[str], seed: int, purpose: str) -> Column:
@@ -18,10 +19,17 @@ def draw(columns: Sequence[str], seed: int, purpose: str) -> Column:
 
 
 def sample_rows(table: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row of a Parquet table with the given chance, without a shuffle.
+    """Keep each row with the given chance, however the table is stored, ordered or split.
 
-    The draw follows from where the row is stored, so equal rows are drawn independently and the
-    sample does not depend on how Spark splits the files.
+    A row's draw follows from its values and its number among the rows equal to it, so equal rows
+    are drawn independently. They are counted before the shuffle, and a flood of them is spelled
+    out again in parts by many tasks.
     """
-    place = ["_metadata.file_name", "_metadata.file_size", "_metadata.row_index"]
-    return table.where(draw(place, seed, "sample") < fraction)
+    part_starts = f"explode(sequence(0, _copies - 1, {_COPIES_PER_PART})) AS _first"
+    numbers = f"explode(sequence(_first, least(_first + {_COPIES_PER_PART}, _copies) - 1)) AS _copy"
+    counted = table.groupBy(*table.columns).agg(F.expr("count(*) AS _copies"))
+    parts = counted.selectExpr("*", part_starts)
+    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = parts.where("_first = 0").union(parts.where("_first > 0").repartition(tasks, "_first"))
+    chosen = draw([*table.columns, "_copy"], seed, "sample") < fraction
+    return spread.selectExpr("*", numbers).where(chosen).select(*table.columns)

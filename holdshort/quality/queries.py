@@ -93,5 +93,6 @@ def extreme_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 10% sample of the flights, for trial runs."""
-    sample = sample_rows(read_table(spark, data_dir, "flights"), fraction=0.1, seed=42)
-    return sample.select(*SOURCE_KEY, "destination_airport", "arrival_delay")
+    flights = read_table(spark, data_dir, "flights")
+    shown = flights.select(*SOURCE_KEY, "destination_airport", "arrival_delay")
+    return sample_rows(shown, fraction=0.1, seed=42)

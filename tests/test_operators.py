@@ -171,12 +171,14 @@ def test_walking_a_crowded_sequence_gives_the_same_rows(spark, many_slices, crow
     assert_rows(walked, [*expected, (None, 1, None, None, None), (None, 2, None, None, None)])
 
 
-def test_a_sample_is_fair_to_equal_rows_and_independent_of_file_splits(spark, tmp_path):
+def test_a_sample_is_fair_to_equal_rows_and_independent_of_storage(spark, tmp_path):
     table = write_table(spark.range(20_000).selectExpr("id % 2 AS kind"), tmp_path, "rows")
     sample = rows_of(sample_rows(table, 0.1, seed=42))
     assert all(abs(kept - 1000) < 130 for kept in Counter(sample).values())
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "200"):
         assert_rows(sample_rows(table, 0.1, seed=42), sample)
+    rewritten = write_table(table.repartition(3), tmp_path, "again")
+    assert_rows(sample_rows(rewritten, 0.1, seed=42), sample)
 
 
 def test_distinct_estimates_are_close_and_ignore_repeats(spark):
