@@ -1,5 +1,8 @@
 """Writing Spark SQL expressions from Python."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,3 +16,8 @@ def sql_text(text: str) -> str:
     """A Python string as a Spark SQL literal."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"
+
+
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """A long list as one literal; `lit` would build an expression for each element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
