@@ -7,7 +7,7 @@ each: the likely culprit of a toxic document, and the worst false alarm of a cle
 """
 
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ _WINDOWS_AT_ONCE = 256
 # For the starting embeddings: the log-likelihood ratio from which a word's use in toxic texts is
 # hardly chance among thousands of words, and the value that a sure sign of toxicity starts with.
 _SURPRISING, _SURE_EVIDENCE = 12.0, 3.0
+_FEWEST_USES = 3
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ class ToxicitySettings:
     batch: int = 64
     network_rate: float = 0.02
     embedding_rate: float = 0.3
-    word_dropout: float = 0.1
+    word_dropout: float = 0.2
     input_noise: float = 0.1
     max_documents: int = 8000
     max_bytes: int = 16 << 20
@@ -75,31 +76,70 @@ class _Windows:
 
 
 @dataclass(frozen=True)
-class _Lookups:
-    """The embedding rows of some distinct words: one for the word, and a run for its n-grams."""
+class _Spellings:
+    """The hashes of some distinct words: one for the word, and a run for its character n-grams."""
 
     words: np.ndarray
     grams: np.ndarray
     grams_per_word: np.ndarray
 
     @classmethod
-    def of(cls, vocabulary: pa.Array, buckets: int) -> "_Lookups":
+    def of(cls, vocabulary: pa.Array) -> "_Spellings":
         # Spaces mark both ends of a word, and make a short one long enough for an n-gram.
         marked = pc.binary_join_element_wise("  ", vocabulary, "  ", "")
         lengths = pc.binary_length(marked).to_numpy()
         characters = np.frombuffer(marked.buffers()[2] or b"", np.uint8, lengths.sum())
-        grams, counts = ngram_hashes(_BYTE_HASHES[characters], lengths, _CHARACTER_GRAM)
-        rows = (hashes.view(np.int64) % buckets for hashes in (string_hashes(vocabulary), grams))
-        return cls(*rows, counts)
+        grams = ngram_hashes(_BYTE_HASHES[characters], lengths, _CHARACTER_GRAM)
+        return cls(string_hashes(vocabulary), *grams)
+
+
+@dataclass(frozen=True)
+class _Embeddings:
+    """A hash table of vectors, one to a column; the last is shared by all that is unknown.
+
+    A slot keeps its owner's whole hash, so no innocent word inherits an insult's vector.
+    """
+
+    owners: np.ndarray
+    vectors: np.ndarray
+
+    @classmethod
+    def starting(
+        cls, hashes: np.ndarray, uses: np.ndarray, settings: ToxicitySettings
+    ) -> "_Embeddings":
+        """Vectors for the hashes that are not rare, given their `uses` in clean and toxic texts.
+
+        From random vectors, a few dozen toxic examples are learned by heart through their rare
+        words. So a vector starts near 0 unless toxic texts use it far more than chance explains.
+        """
+        hashes, place = np.unique(hashes, return_inverse=True)
+        uses = np.stack([np.bincount(place, by_label) for by_label in uses]) + 1e-6
+        total, usual = uses.sum(axis=0), uses.sum(axis=1, keepdims=True) / uses.sum()
+        surprise = (uses * np.log(uses / total / usual)).sum(axis=0)
+        excess = np.maximum(uses[1] / total - usual[1], 0) / usual[0]
+        evidence = sigmoid(surprise - _SURPRISING) * excess**4
+
+        # Of those that want one slot the last wins: the most telling, or else the most common.
+        order = np.lexsort((total, evidence.round(2)))
+        order = order[total[order] >= _FEWEST_USES]
+        slots = hashes[order] % np.uint64(settings.buckets)
+        owners = np.zeros(settings.buckets, np.uint64)
+        vectors = np.zeros((settings.embedding, settings.buckets + 1), np.float32)
+        owners[slots], vectors[0, slots] = hashes[order], _SURE_EVIDENCE * evidence[order]
+        return cls(owners, vectors)
+
+    def slots(self, hashes: np.ndarray) -> np.ndarray:
+        slots = (hashes % np.uint64(len(self.owners))).view(np.int64)
+        return np.where(self.owners[slots] == hashes, slots, len(self.owners))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Hashed embeddings of words and character n-grams, and the network that reads them."""
+    """Embeddings of words and character n-grams, and the network that reads them."""
 
     settings: ToxicitySettings
-    word_table: np.ndarray
-    gram_table: np.ndarray
+    words: _Embeddings
+    grams: _Embeddings
     network: AttentionGru
 
     def score(self, text: Column | str = "text") -> Column:
@@ -115,7 +155,7 @@ class ToxicityModel:
 
     def window_logits(self, windows: _Windows) -> np.ndarray:
         """The network's verdict on every window."""
-        vectors = self.embed(_Lookups.of(windows.vocabulary, self.settings.buckets))
+        vectors = self.embed(_Spellings.of(windows.vocabulary))
         logits = np.empty(windows.codes.shape[1])
         for start in range(0, len(logits), _WINDOWS_AT_ONCE):
             some = slice(start, start + _WINDOWS_AT_ONCE)
@@ -123,10 +163,12 @@ class ToxicityModel:
             logits[some] = self.network.forward(vectors.take(codes, axis=0).mT, codes >= 0).logits
         return logits
 
-    def embed(self, lookups: _Lookups) -> np.ndarray:
+    def embed(self, spellings: _Spellings) -> np.ndarray:
         """The network's input for each word."""
-        spelled = [runs.sums(row[lookups.grams], lookups.grams_per_word) for row in self.gram_table]
-        return np.tanh(np.stack([*self.word_table[:, lookups.words], *spelled], axis=1))
+        own = self.words.vectors[:, self.words.slots(spellings.words)]
+        slots = self.grams.slots(spellings.grams)
+        spelled = [runs.sums(row[slots], spellings.grams_per_word) for row in self.grams.vectors]
+        return np.tanh(np.stack([*own, *spelled], axis=1))
 
 
 def train_toxicity(
@@ -153,15 +195,20 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, settings: ToxicitySettings)
     """Train on texts held in memory."""
     rng = np.random.default_rng(settings.seed)
     network = AttentionGru.random(2 * settings.embedding, settings.hidden, rng)
-    tables = np.zeros((2, settings.embedding, settings.buckets), np.float32)
-    model = ToxicityModel(settings, *tables, network)
     parts = [_plain_words(texts[part]) for part in text_slices(texts)]
+    spellings, uses = _uses(parts, toxic)
+    gram_uses = np.repeat(uses, spellings.grams_per_word, axis=1)
+    model = ToxicityModel(
+        settings,
+        _Embeddings.starting(spellings.words, uses, settings),
+        _Embeddings.starting(spellings.grams, gram_uses, settings),
+        network,
+    )
     targets = toxic[np.concatenate([words.counts for words in parts]) > 0]
     if len(set(targets)) < 2:
         network.weights["intercept"][:] = -20
         return model
 
-    tables[:, 0] = _SURE_EVIDENCE * _first_evidence(parts, toxic, settings.buckets)
     cut = [_Windows.of(words, settings) for words in parts]
     optimizer, steps = Adam(network.weights), settings.epochs * settings.steps_per_epoch
     classes = [np.flatnonzero(targets == target) for target in (0, 1)]
@@ -181,31 +228,22 @@ def _plain_words(texts: pa.Array) -> Words:
     return words.respelled(pc.ascii_trim(pc.utf8_lower(words.vocabulary), string.punctuation))
 
 
-def _first_evidence(parts: list[Words], toxic: np.ndarray, buckets: int) -> np.ndarray:
-    """Starting values for one coordinate of both tables: from 0 to 1, how surely a row is toxic.
+def _uses(parts: list[Words], toxic: np.ndarray) -> tuple[_Spellings, np.ndarray]:
+    """The distinct words, and how often clean and toxic texts use each.
 
-    From random embeddings, a few dozen toxic examples are learned by heart through their rare
-    words. So a row starts near 0 unless toxic texts use it far more than chance can explain. A use
-    counts once for each word that precedes it, so that repeated lines and copies add nothing.
+    A word counts once for each word that precedes it, so repeated lines and copies add nothing.
     """
     vocabulary = pa.concat_arrays([words.vocabulary for words in parts])
     known = runs.starts(np.array([len(words.vocabulary) for words in parts]))
     codes = np.concatenate([words.codes + first for words, first in zip(parts, known, strict=True)])
     counts = np.concatenate([words.counts for words in parts])
     words = Words(vocabulary, codes, counts).respelled(vocabulary)
-    lookups, size = _Lookups.of(words.vocabulary, buckets), len(words.vocabulary)
-    pairs = np.roll(words.codes, 1).astype(np.int64) * size + words.codes
-
-    uses = np.full((2, 2, buckets), 1e-6)
-    for label, (by_word, by_gram) in enumerate(uses):
+    size = len(words.vocabulary)
+    pairs, uses = np.roll(words.codes, 1).astype(np.int64) * size + words.codes, []
+    for label in (0, 1):
         ordered = np.sort(pairs[np.repeat(toxic == label, counts)])
-        contexts = np.bincount(ordered[runs.changes(ordered)] % size, minlength=size)
-        by_word += np.bincount(lookups.words, contexts, buckets)
-        by_gram += np.bincount(lookups.grams, np.repeat(contexts, lookups.grams_per_word), buckets)
-    shares, usual = uses / uses.sum(axis=0), uses.sum(axis=(1, 2), keepdims=True) / uses.sum()
-    surprise = (uses * np.log(shares / usual)).sum(axis=0)
-    excess = np.maximum(shares[1] - usual[1], 0) / usual[0]
-    return sigmoid(surprise - _SURPRISING) * excess**4
+        uses.append(np.bincount(ordered[runs.changes(ordered)] % size, minlength=size))
+    return _Spellings.of(words.vocabulary), np.array(uses, np.int32)
 
 
 def _worst_windows(model: ToxicityModel, cut: list[_Windows], trained: bool) -> _Windows:
@@ -215,7 +253,7 @@ def _worst_windows(model: ToxicityModel, cut: list[_Windows], trained: bool) ->
         if trained:
             scores = model.window_logits(windows)
         else:
-            evidence = model.embed(_Lookups.of(windows.vocabulary, model.settings.buckets))
+            evidence = model.embed(_Spellings.of(windows.vocabulary))
             scores = np.append(evidence.sum(axis=1), 0)[windows.codes].max(axis=0)
         ranked = np.lexsort((-scores, runs.owners(windows.per_text)))
         codes = windows.codes[:, ranked[runs.starts(windows.per_text)[windows.per_text > 0]]]
@@ -238,12 +276,12 @@ def _learn(
     """One step against the logistic loss of some windows, for the network and both tables."""
     settings, codes = model.settings, windows.codes[:, batch]
     used, local = np.unique(np.maximum(codes, 0), return_inverse=True)
-    lookups = _Lookups.of(windows.vocabulary.take(used), settings.buckets)
-    # Hiding the word embeddings of some windows teaches the network to go by spelling alone.
-    shown = np.ones((2 * settings.embedding, len(batch)), np.float32)
-    shown[: settings.embedding] = rng.random(len(batch)) >= settings.word_dropout
-    vectors = model.embed(lookups)
-    inputs = vectors[local].mT * shown
+    spellings = _Spellings.of(windows.vocabulary.take(used))
+    # Passing some words off as unknown teaches the network to go by their spelling alone.
+    hidden = rng.random(len(used)) < settings.word_dropout
+    spellings = replace(spellings, words=np.where(hidden, ~spellings.words, spellings.words))
+    vectors = model.embed(spellings)
+    inputs = vectors[local].mT
     noise = settings.input_noise * rng.standard_normal(inputs.shape, np.float32)
     trace = model.network.forward(inputs + noise, codes >= 0)
     slope = ((sigmoid(trace.logits) - targets) / len(batch)).astype(np.float32)
@@ -251,8 +289,11 @@ def _learn(
     optimizer.step(gradients, pace * settings.network_rate)
 
     by_word = np.zeros((len(used), 2 * settings.embedding), np.float32)
-    np.add.at(by_word, local, (by_input * shown).mT)
+    np.add.at(by_word, local, by_input.mT)
     by_word *= 1 - vectors**2
     own, spelled = np.split(-pace * settings.embedding_rate * by_word, 2, axis=1)
-    np.add.at(model.word_table.T, lookups.words, own)
-    np.add.at(model.gram_table.T, lookups.grams, np.repeat(spelled, lookups.grams_per_word, axis=0))
+    by_gram = np.repeat(spelled, spellings.grams_per_word, axis=0)
+    np.add.at(model.words.vectors.T, model.words.slots(spellings.words), own)
+    np.add.at(model.grams.vectors.T, model.grams.slots(spellings.grams), by_gram)
+    # Unknown n-grams must add nothing, or a new ending would outweigh a known stem.
+    model.grams.vectors[:, -1] = 0
