@@ -28,7 +28,7 @@ _SECTIONS = ("", "/en", "/de", "/fr", "/es", "/page", "/2021/05")
 _ENDINGS = ("", "/", ".html")
 
 
-def starter_urls(spark: SparkSession, rows: int = 1500) -> DataFrame:
+def starter_urls(spark: SparkSession, rows: int = 3000) -> DataFrame:
     """Rows of `url` and `blocked`; a third are named with unwanted words, the rest are not.
 
     Half of the others have a meaningless name, so that being unknown is no reason to block.

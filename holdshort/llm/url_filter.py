@@ -4,7 +4,6 @@ The model is a logistic regression on hashed character n-grams of host and path.
 scores and the rules are all Spark SQL expressions, and judging a table needs no shuffle.
 """
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
@@ -13,9 +12,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdshort.functions.expressions import constant_array
 from holdshort.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
+# Weights are rounded on their way into a plan, which keeps it small.
+_DECIMALS = 3
 _PARTS = "://([^/?#]*)([^?#]*)"
 
 
@@ -32,9 +34,9 @@ class UrlSettings:
     """The n-grams and the fit, which uses a seeded sample of at most `max_examples` URLs."""
 
     orders: tuple[int, ...] = (3, 4, 5)
-    buckets: int = 1 << 15
-    steps: int = 30
-    rate: float = 12.0
+    buckets: int = 1 << 16
+    steps: int = 20
+    rate: float = 40.0
     momentum: float = 0.9
     penalty: float = 1e-5
     max_examples: int = 20_000
@@ -54,7 +56,7 @@ class UrlModel:
 
     def chance(self, features: Column) -> Column:
         """The logistic function of the weighted sum of (`bucket`, `value`) features."""
-        weights = _constant(list(self.weights), "array<double>")
+        weights = constant_array((round(weight, _DECIMALS) for weight in self.weights), "double")
         logit = F.aggregate(features, F.lit(0.0), lambda s, x: s + weights[x.bucket] * x.value)
         return 1 / (1 + F.exp(-logit))
 
@@ -89,7 +91,9 @@ def train_url_model(examples: DataFrame, settings: UrlSettings = UrlSettings())
     for _ in range(settings.steps if size else 0):
         error = UrlModel(settings, weights).chance(F.col("features")) - F.col("label")
         terms = table.withColumn("error", error).select("error", F.inline("features"))
-        for bucket, slope in terms.groupBy("bucket").agg(F.expr("sum(error * value)")).collect():
+        slopes = terms.groupBy("bucket").agg(F.expr("sum(error * value) AS slope"))
+        (by_bucket,) = slopes.selectExpr("map_from_entries(collect_list((bucket, slope)))").first()
+        for bucket, slope in by_bucket.items():
             gradient = slope / size + settings.penalty * weights[bucket]
             velocity[bucket] = settings.momentum * velocity[bucket] - settings.rate * gradient
             weights[bucket] += velocity[bucket]
@@ -118,8 +122,8 @@ def judge_urls(
 
 def _best_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
     ranked = sorted(rules, key=lambda r: (-len(r.host + r.path), -len(r.host), r.verdict != BLOCK))
-    schema = "array<struct<verdict string, host string, path string>>"
-    table = _constant([rule._asdict() for rule in ranked], schema)
+    fields = "struct<verdict string, host string, path string>"
+    table = constant_array((rule._asdict() for rule in ranked), fields)
 
     def fits(rule: Column) -> Column:
         within = (host == rule.host) | host.endswith(F.concat(F.lit("."), rule.host))
@@ -133,7 +137,7 @@ def _features(host: Column, path: Column, settings: UrlSettings) -> Column:
 
     def grams(part: Column, name: str, n: int) -> Column:
         # Characters are taken from an array, since `substring` rescans a long text every time.
-        letters = F.split(F.concat(F.lit("^"), part, F.lit("$")), "")
+        letters = F.split(_dotted(part), "")
 
         def of(characters: Column) -> Column:
             value = (F.size(characters) * len(settings.orders)) ** -0.5
@@ -148,10 +152,10 @@ def _features(host: Column, path: Column, settings: UrlSettings) -> Column:
     return F.concat(*lists, F.array(_feature(F.lit(settings.buckets), F.lit(0.5))))
 
 
-def _feature(bucket: Column, value: Column) -> Column:
-    return F.struct(bucket.alias("bucket"), value.alias("value"))
+def _dotted(part: Column) -> Column:
+    """Lower case, with a dot for each run of signs and at both ends, which marks every word."""
+    return F.regexp_replace(F.lower(F.format_string(".%s.", part)), r"[^\p{L}\p{N}]+", ".")
 
 
-def _constant(value: list, schema: str) -> Column:
-    """A list as one literal; `lit` would build an expression for each element."""
-    return F.from_json(F.lit(json.dumps(value)), schema)
+def _feature(bucket: Column, value: Column) -> Column:
+    return F.struct(bucket.alias("bucket"), value.alias("value"))
