@@ -37,7 +37,7 @@ _PASSAGES = {
 _UNTELLING_NAMES = "box block a1 x cf clearfix left right large module item panel grid".split()
 
 
-def starter_pages(count: int = 400, seed: int = 7) -> list[tuple[str, str]]:
+def starter_pages(count: int = 1000, seed: int = 7) -> list[tuple[str, str]]:
     """Pairs of a page and its main text."""
     rng = random.Random(seed)
     return [_Page(rng).build() for _ in range(count)]
@@ -136,9 +136,10 @@ class _Page:
     def _comments(self) -> str:
         tag = self._rng.choice(["div", "div", "li", "article"])
         name = self._rng.choice(["comment", "comment", "comment-body", "reply", ""])
+        most = self._rng.choice([15, 40, 120])
 
         def comment() -> str:
-            return f'<{tag} class="{name}">{self._some(self._heading)}{self._blurb(120)}</{tag}>'
+            return f'<{tag} class="{name}">{self._some(self._heading)}{self._blurb(most)}</{tag}>'
 
         thread = self._repeated(comment)
         if name and self._chance(0.15):
@@ -174,8 +175,10 @@ class _Page:
         return f"<{tag}>{self._words(1, 4)}</{tag}>"
 
     def _blurb(self, most_words: int) -> str:
-        text = self._words(2, most_words)
-        return f"<p>{text}</p>" if self._chance(0.5) else text
+        """Text that is not content; at times as many paragraphs as an article has."""
+        paragraphs = self._rng.choice([0, 0, 0, 1, 1, 1, 2, 4, 7])
+        prose = "".join(f"<p>{self._words(1, most_words)}</p>" for _ in range(paragraphs))
+        return prose or self._words(2, most_words)
 
     def _links(self, most_words: int) -> str:
         if self._chance(0.3):
@@ -187,7 +190,7 @@ class _Page:
 
     def _words(self, least: int, most: int) -> str:
         count = self._rng.randint(least, most)
-        return " ".join(f"w{self._rng.getrandbits(16):x}" for _ in range(count))
+        return f"{self._rng.getrandbits(24):x}{' lorem' * (count - 1)}"
 
     def _repeated(self, make: Callable[[], str]) -> str:
         return "".join(make() for _ in range(self._rng.randint(1, 5)))
