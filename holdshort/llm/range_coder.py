@@ -18,7 +18,8 @@ from holdshort.errors import require
 from holdshort.llm import runs
 
 ID_LIMIT = 1 << 20
-LANE_LENGTH = 512
+# Not a power of two, or the lanes of one step would all compete for the same cache lines.
+LANE_LENGTH = 500
 
 # Ids in the block, and bytes of its deflated tables: the distinct ids and each lane's word count.
 _HEADER = struct.Struct("<II")
@@ -29,7 +30,7 @@ _FULL_RANGE = 1 << (_LOW_BITS + _WORD_BITS)
 _WEIGHT_BITS, _CONFIDENCE_BITS, _PAIR_BITS = 8, 3, 18
 _SUREST = (1 << _CONFIDENCE_BITS) - 1
 # Frequencies and weights are brought up to date after these steps: often while little is known.
-_REFRESH_STEPS = frozenset({1, 2, 4, 8, 16, *range(32, LANE_LENGTH, 32)})
+_REFRESH_STEPS = frozenset({1, 2, 4, 8, 16, 32, 64, 128, 256})
 
 
 def encode(ids: np.ndarray) -> bytes:
@@ -44,8 +45,7 @@ def encode(ids: np.ndarray) -> bytes:
     model = _Model(len(alphabet), lanes)
     low, width = np.zeros(lanes, np.int64), np.full(lanes, _FULL_RANGE)
     words, written = np.zeros((steps + 1, lanes), np.int64), np.zeros(lanes, np.int64)
-    for row in by_step:
-        symbol = row.astype(np.int64)
+    for symbol in by_step:
         start, size = model.interval(symbol)
         unit = width >> model.precision
         low += unit * start
@@ -82,7 +82,7 @@ def decode(coded: bytes) -> np.ndarray:
     by_step = np.empty((steps, lanes), np.uint32)
     for row in by_step:
         unit = width >> model.precision
-        symbol = model.symbol_at(code // unit)
+        symbol = model.symbol_at((code // unit).astype(np.int32))
         start, size = model.interval(symbol)
         code -= unit * start
         width = unit * size
@@ -91,7 +91,7 @@ def decode(coded: bytes) -> np.ndarray:
         code[narrow] = (code[narrow] << _WORD_BITS) | (ahead[position[narrow]] & _WORD_MASK)
         width[narrow] <<= _WORD_BITS
         model.learn(symbol)
-        row[:] = alphabet[symbol]
+        row[:] = alphabet.take(symbol)
     return by_step.T.ravel()[:count]
 
 
@@ -107,18 +107,18 @@ class _Successors:
         self._table = np.zeros(contexts, np.int32)
 
     def predict(self, context: np.ndarray) -> None:
-        self._context, entry = context, self._table[context].astype(np.int64)
-        self.guess, self.confidence = entry >> _CONFIDENCE_BITS, entry & _SUREST
+        self._context, entry = context, self._table.take(context)
+        self.guess, self.confidence = entry >> _CONFIDENCE_BITS, entry.astype(np.int8) & _SUREST
 
     def learn(self, symbol: np.ndarray) -> np.ndarray:
-        """Count each lane's vote, and tell where the guess was right."""
+        """Count each lane's vote, and give 1 where the guess was right."""
         right = symbol == self.guess
-        votes = np.minimum(self.confidence + 2 * right - 1, _SUREST)
-        beaten = votes < 0
-        leader = self.guess + beaten * (symbol - self.guess)
+        gained, lost = right & (self.confidence < _SUREST), ~right & (self.confidence > 0)
+        leader = symbol + lost * (self.guess - symbol)
+        votes = self.confidence + gained.view(np.int8) - lost.view(np.int8)
         # Of several lanes in one context, the last one's vote counts.
-        self._table[self._context] = (leader << _CONFIDENCE_BITS) + votes + beaten
-        return right
+        self._table[self._context] = (leader << _CONFIDENCE_BITS) + votes
+        return right.view(np.int8)
 
 
 class _Model:
@@ -136,14 +136,15 @@ class _Model:
         # By situation (both confidences, and whether the guesses agree), how often neither guess,
         # only that of order 1, only that of order 2 or both were right.
         self._outcomes = np.zeros((2 << 2 * _CONFIDENCE_BITS, 4), np.int64)
-        self._unseen: list[tuple[np.ndarray, np.ndarray]] = []
-        self._steps, self._previous = 0, np.zeros(lanes, np.int64)
+        self._unseen: list[tuple[np.ndarray, ...]] = []
+        self._steps, self._previous = 0, np.zeros(lanes, np.int32)
         self._refresh()
         self._predict(self._previous)
 
     def interval(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first point of each lane's symbol and the number of its points."""
-        start, size = self._weight * self._below[symbol], self._weight * self._frequency[symbol]
+        start = self._weight * self._below.take(symbol)
+        size = self._weight * self._frequency.take(symbol)
         for guess, points in self._guesses:
             start += points * (guess < symbol)
             size += points * (guess == symbol)
@@ -152,17 +153,17 @@ class _Model:
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """The symbol that owns each lane's point."""
         (first, first_points), (second, second_points) = self._guesses
-        first_start = self._weight * self._below[first] + second_points * (second < first)
-        second_start = self._weight * self._below[second] + first_points * (first <= second)
+        first_start = self._weight * self._below.take(first) + second_points * (second < first)
+        second_start = self._weight * self._below.take(second) + first_points * (first <= second)
         # Without the guesses' points up to here, the point lies on the order-0 scale.
-        guessed = np.minimum(np.maximum(point - first_start, 0), first_points)
-        guessed += np.minimum(np.maximum(point - second_start, 0), second_points)
-        return self._owner[(point - guessed) // self._weight].astype(np.int64)
+        guessed = np.minimum(point - np.minimum(point, first_start), first_points)
+        guessed += np.minimum(point - np.minimum(point, second_start), second_points)
+        return self._owner.take((point - guessed) // self._weight)
 
     def learn(self, symbol: np.ndarray) -> None:
         """Take in each lane's symbol and predict its next."""
-        outcome = 4 * self._situation + 2 * self._second.learn(symbol) + self._first.learn(symbol)
-        self._unseen.append((symbol, outcome))
+        outcome = 2 * self._second.learn(symbol) + self._first.learn(symbol)
+        self._unseen.append((symbol, self._situation, outcome))
         self._steps += 1
         if self._steps in _REFRESH_STEPS:
             self._refresh()
@@ -170,29 +171,31 @@ class _Model:
 
     def _predict(self, latest: np.ndarray) -> None:
         first, second = self._first, self._second
-        first.predict(latest)
+        first.predict(latest.astype(np.intp))
         # Two odd multipliers hash the last two symbols to a context.
-        pair = (self._previous * 0x9E3779B1 + latest * 0x85EBCA6B) & _WORD_MASK
-        second.predict(pair >> (_WORD_BITS - _PAIR_BITS))
+        pair = self._previous.view(np.uint32) * 0x9E3779B1 + latest.view(np.uint32) * 0x85EBCA6B
+        second.predict((pair >> (32 - _PAIR_BITS)).astype(np.intp))
         self._previous = latest
         confidences = (second.confidence << _CONFIDENCE_BITS) + first.confidence
-        self._situation = 2 * confidences + (first.guess == second.guess)
-        self._weight, first_points, second_points = (row[self._situation] for row in self._mixes)
+        self._situation = 2 * confidences + (first.guess == second.guess).view(np.int8)
+        self._weight, first_points, second_points = self._mixes.take(self._situation, axis=1)
         self._guesses = (first.guess, first_points), (second.guess, second_points)
 
     def _refresh(self) -> None:
         if self._unseen:
-            symbols, outcomes = map(np.concatenate, zip(*self._unseen, strict=True))
+            symbols, situations, outcomes = map(np.concatenate, zip(*self._unseen, strict=True))
+            cells = 4 * situations.astype(np.int16) + outcomes
             self._counts += np.bincount(symbols, minlength=len(self._counts))
-            self._outcomes += np.bincount(outcomes, minlength=self._outcomes.size).reshape(-1, 4)
+            self._outcomes += np.bincount(cells, minlength=self._outcomes.size).reshape(-1, 4)
             self._unseen.clear()
         counts = 4 * self._counts + 1
-        self._frequency = 1 + counts * ((1 << self._frequency_bits) - len(counts)) // counts.sum()
-        self._below = runs.starts(self._frequency)
+        frequency = 1 + counts * ((1 << self._frequency_bits) - len(counts)) // counts.sum()
+        self._frequency, self._below = np.array([frequency, runs.starts(frequency)], np.int32)
         self._owner = np.repeat(np.arange(len(counts), dtype=np.int32), self._frequency)
 
         # A guess weighs as much as it has been right in that situation; order 0 gets the rest.
         shares = self._outcomes.T * ((1 << _WEIGHT_BITS) - 1) // (self._outcomes.sum(axis=1) + 1)
         first, second = shares[1], shares[2] + shares[3]
         rest = (1 << _WEIGHT_BITS) - first - second
-        self._mixes = rest, first << self._frequency_bits, second << self._frequency_bits
+        points = (weight << self._frequency_bits for weight in (first, second))
+        self._mixes = np.array([rest, *points], np.int32)

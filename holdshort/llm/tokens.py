@@ -2,6 +2,9 @@
 
 import functools
 import os
+import re
+import string
+from array import array
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -19,9 +22,12 @@ ID_TYPE = np.dtype("<u4")
 SLICE_BYTES = 4 << 20
 # A worker remembers the ids of this many bytes of words, and starts afresh beyond that.
 _MEMORY_BYTES = 48 << 20
-# The library keeps about a hundred bytes for each token, so it is given few texts at a time.
-_WORDS_PER_CALL, _TEXTS_PER_CALL = 4096, 16
-_WHITE_SPACE_PROBE = " It's 12\tp.m.\n\nAll  (Été)\x0bgates\x0cclose,\r\nnow ! "
+
+# A plain word is Latin letters followed by closing signs.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_SIGNS = ".,;:!?)#$%&*"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_SIGNS}]*)")
+_PROBE = f" It's 12\tp.m.\n\nAll  (Été)\x0bgates\x0cclose,\r\nnow ! {_LETTERS}{_SIGNS} "
 
 
 @dataclass(frozen=True)
@@ -47,22 +53,28 @@ class Encoder:
 
 
 class _RememberingTokenizer:
-    """Encodes each distinct word once if the tokenizer drops white space, else text by text."""
+    """Gives the tokenizer's own ids, by two short cuts wherever a probe shows that they hold.
+
+    If it drops white space, each distinct word is encoded once and remembered. If it also spells
+    plain words letter by letter, those go straight to its model, which is several times faster.
+    """
 
     def __init__(self, definition: str) -> None:
-        # Spark already runs one task on each core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        probes = ([_WHITE_SPACE_PROBE], _WHITE_SPACE_PROBE.split())
-        whole, by_word = (self._ids(pa.array(probe), 1).flatten() for probe in probes)
-        self._drops_white_space = whole.equals(by_word)
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._merge, self._spelling = tokenizer.model.tokenize, None
+        expected, words = self._whole(_PROBE), pa.array(_PROBE.split())
+        self._by_word = self._ids(words).flatten().to_pylist() == expected
+        if self._by_word and tokenizer.normalizer and tokenizer.pre_tokenizer:
+            self._spelling = [self._spelled(chr(code)) for code in range(0x100)]
+            if self._ids(words).flatten().to_pylist() != expected:
+                self._spelling = None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self._drops_white_space:
-            encoded = self._ids(texts, _TEXTS_PER_CALL)
+        if not self._by_word:
+            encoded = self._ids(texts)
             return encoded.flatten().to_numpy(), encoded.value_lengths().to_numpy().astype(np.int64)
         words = Words.of(texts)
         encoded = self._recall(words.vocabulary.cast(pa.string()))
@@ -78,21 +90,31 @@ class _RememberingTokenizer:
         new = np.flatnonzero(place < 0)
         place[new] = len(self._known) + np.arange(len(new))
         unknown = vocabulary.take(new)
-        self._known_ids = pa.concat_arrays([self._known_ids, self._ids(unknown, _WORDS_PER_CALL)])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._ids(unknown)])
         self._known = pa.concat_arrays([self._known, unknown])
         return self._known_ids.take(place)
 
     def _forget(self) -> None:
         self._known = pa.array([], pa.string())
-        self._known_ids = self._ids(self._known, 1)
-
-    def _ids(self, texts: pa.Array, per_call: int) -> pa.Array:
-        lists = [pa.array([], pa.list_(pa.uint32()))]
-        for start in range(0, len(texts), per_call):
-            some = texts[start : start + per_call].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            lists.append(pa.array([encoding.ids for encoding in encodings], lists[0].type))
-        return pa.concat_arrays(lists)
+        self._known_ids = self._ids(self._known)
+
+    def _ids(self, texts: pa.Array) -> pa.Array:
+        ids, ends, merge, spelling = array("I"), array("i", [0]), self._merge, self._spelling
+        for text in texts.to_numpy(zero_copy_only=False):
+            if spelling and (plain := _PLAIN_WORD.fullmatch(text)):
+                for part in filter(None, plain.groups()):
+                    ids.fromlist([token.id for token in merge(part.translate(spelling))])
+            else:
+                ids.fromlist(self._whole(text))
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
+
+    def _whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _spelled(self, character: str) -> str:
+        normal = self._tokenizer.normalizer.normalize_str(character)
+        return "".join(part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal))
 
 
 _loaded = functools.lru_cache(maxsize=1)(_RememberingTokenizer)
