@@ -18,6 +18,7 @@ from holdshort.sources.scratch import materialize
 
 # A number of epochs this close below a whole number is that number, but for rounding.
 _ROUNDING = 1e-12
+_IN_ORDER = "draw <= last_draw OR (size <= small AND draw <= last_small_draw)"
 
 
 def document_sizes(docs: DataFrame, seed: int = 7) -> DataFrame:
@@ -72,43 +73,35 @@ def plan_passes(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """Add to each target how it is met, for `with_copies`.
 
     All documents are taken `whole` times. The partial pass takes them once more in order of their
-    draws, up to `last_draw`, while they fit. Then the one document that best closes the gap is the
-    `filler`, if any narrows it. So a target is missed by half a document at most. Rows equal in id
-    and text have one draw, and count as one document here.
+    draws, up to `last_draw`, while they fit. As a long document may stop it early, it goes on up to
+    `last_small_draw` with those of at most `small` words. Then the one document that best closes
+    the gap is the `filler`, if any narrows it. So a target is missed by half a document at most.
+    Rows equal in id and text have one draw, and count as one document here.
     """
     epochs = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     passes = _by_source(targets).withColumn("whole", F.floor(epochs + _ROUNDING))
-    rests = passes.selectExpr("key", "target - whole * source_size AS rest").where("rest > 0")
-    documents = (
-        _by_source(sizes)
-        .join(rests, "key")
-        .groupBy("key", "rest", "draw")
-        .agg(F.sum("size").alias("size"))
-    )
-    queued = with_running_total(documents, ["key"], ["draw"], F.col("size"), "before")
-    queued = materialize(queued.withColumn("fits", F.expr("before + size <= rest")), "queue")
-    cuts = queued.groupBy("key").agg(
-        F.expr("max(draw) FILTER (WHERE fits) AS last_draw"),
-        F.expr("max(rest) - sum(if(fits, size, 0)) AS gap"),
-    )
-    cuts = materialize(cuts, "cuts")
+    documents = _by_source(sizes).groupBy("key", "draw").agg(F.sum("size").alias("size"))
+
+    plan = passes.selectExpr("*", "target - whole * source_size AS gap")
+    plan = _take_in_order(documents, plan, "gap > 0", "last_draw").withColumn("small", F.col("gap"))
+    small_and_left = "small > 0 AND size <= small AND (draw <= last_draw) IS NOT TRUE"
+    plan = _take_in_order(documents, plan, small_and_left, "last_small_draw")
     fillers = (
-        queued.join(cuts, "key")
-        .where("NOT fits AND abs(gap - size) < gap")
+        documents.join(plan, "key")
+        .where(f"({_IN_ORDER}) IS NOT TRUE AND abs(gap - size) < gap")
         .groupBy("key")
         .agg(F.expr("min_by(draw, struct(abs(gap - size), draw)) AS filler"))
     )
-    plan = passes.join(cuts.drop("gap"), "key", "left").join(fillers, "key", "left")
-    return materialize(plan.drop("key"), "passes")
+    return materialize(plan.join(fillers, "key", "left").drop("key", "gap"), "passes")
 
 
 def with_copies(sizes: DataFrame, plan: DataFrame) -> DataFrame:
     """Add `source_size`, `target`, the `copies` that the mix takes and the words `taken`."""
-    partial = F.expr("int((draw <= last_draw OR draw = filler) IS TRUE)")
+    copies = F.expr(f"whole + int(({_IN_ORDER} OR draw = filler) IS TRUE) AS copies")
     return (
         _by_source(sizes)
         .join(_by_source(plan).drop("source"), "key")
-        .select(*sizes.columns, "source_size", "target", (F.col("whole") + partial).alias("copies"))
+        .select(*sizes.columns, "source_size", "target", copies)
         .withColumn("taken", F.col("copies") * F.col("size"))
     )
 
@@ -124,6 +117,19 @@ def repeat_documents(docs: DataFrame, plan: DataFrame, seed: int = 7) -> DataFra
     return counted.selectExpr("given", "explode(array_repeat(0, int(copies)))").select("given.*")
 
 
+def _take_in_order(documents: DataFrame, plan: DataFrame, eligible: str, last: str) -> DataFrame:
+    """Narrow each source's `gap` by eligible documents while they fit, noting the `last` draw."""
+    waiting = documents.join(plan, "key").where(eligible).select("key", "gap", "draw", "size")
+    taken = (
+        with_running_total(waiting, ["key"], ["draw"], F.col("size"), "before")
+        .where("before + size <= gap")
+        .groupBy("key")
+        .agg(F.max("draw").alias(last), F.sum("size").alias("words"))
+    )
+    narrowed = plan.join(taken, "key", "left").withColumn("gap", F.expr("gap - ifnull(words, 0)"))
+    return materialize(narrowed.drop("words"), "passes")
+
+
 def _size_and_draw(seed: int) -> list[Column]:
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     return [word_count("text").alias("size"), draw.alias("draw")]
