@@ -61,7 +61,9 @@ def fit_mcd(rows: DataFrame, settings: McdSettings) -> DataFrame:
         .agg(F.array_sort(F.collect_list("x")).alias("data"))
         .withColumn("log_det", F.lit(math.inf))
     )
-    moving, settled = _estimates(subsets, best_start, settings), []
+    # A subset's determinant cannot be compared with one over all rows, so it is forgotten.
+    moving = _estimates(subsets, best_start, settings).withColumn("log_det", F.lit(math.inf))
+    settled = []
     for _ in range(settings.max_steps):
         settled.append(moving.where(F.col("gain") <= settings.tolerance))
         moving = moving.where(F.col("gain") > settings.tolerance)
