@@ -30,7 +30,8 @@ from holdshort.sources.scratch import materialize
 
 # The screen hashes shingles into buckets, each small enough to be counted in memory.
 _SHINGLES_PER_BUCKET, _BUCKETS_PER_TASK = 4_000_000, 2
-_SEVERAL = 0
+# As a key it stands for any shingle known to be shared, and as a holder for several sets.
+_SHARED = 0
 _SET = ["fingerprint", "checksum"]
 
 
@@ -100,10 +101,11 @@ def _shingled(batches: Batches, similarity: Similarity) -> Iterator[tuple[pa.Arr
 def _summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def summarise(batches: Batches) -> Batches:
         for ids, sets in _shingled(batches, similarity):
-            columns = [ids, sets.sizes, sets.fingerprints(), sets.checksums()]
-            yield pa.record_batch(columns, names=["doc_id", "n_shingles", *_SET])
+            screened = runs.sums(_is_screened(sets), sets.sizes)
+            columns = [ids, sets.sizes, screened, sets.fingerprints(), sets.checksums()]
+            yield pa.record_batch(columns, names=["doc_id", "n_shingles", "n_screened", *_SET])
 
-    schema = "doc_id long, n_shingles long, fingerprint long, checksum long"
+    schema = "doc_id long, n_shingles long, n_screened long, fingerprint long, checksum long"
     return map_batches(texts, summarise, schema)
 
 
@@ -128,56 +130,62 @@ def _screened_sets(texts: DataFrame, named: DataFrame, similarity: Similarity) -
             yield _postings(sets, buckets)
 
     postings = map_batches(texts, post, "bucket long, keys binary, holders binary")
-    own = (
-        map_groups(postings, ["bucket"], _count_own, "fingerprint long, own long")
-        .groupBy("fingerprint")
-        .agg(F.sum("own").alias("own"))
-    )
-    enough_left = f"100 * (n_shingles - coalesce(own, 0)) >= {similarity.percent} * n_shingles"
+    sharers = map_groups(postings, ["bucket"], _sharers, "fingerprint long")
+    shareable = "n_shingles - n_screened + coalesce(count, 0)"
     return (
-        named.groupBy(*_SET, "n_shingles")
+        named.groupBy(*_SET, "n_shingles", "n_screened")
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-        .join(own, "fingerprint", "left")
-        .withColumn("suspect", F.expr(enough_left))
+        .join(sharers.groupBy("fingerprint").count(), "fingerprint", "left")
+        .withColumn("suspect", F.expr(f"100 * ({shareable}) >= {similarity.percent} * n_shingles"))
         .where("suspect OR copies > 1")
     )
 
 
+def _is_screened(sets: ShingleSets) -> np.ndarray:
+    """An upper bound on a set's shared shingles will do, so half are just taken to be shared."""
+    return sets.hashes % 2 == 0
+
+
 def _postings(sets: ShingleSets, buckets: int) -> pa.RecordBatch:
-    """A row for each bucket, with the keys of its shingles and the fingerprints of their holders.
+    """A row for each bucket, with 32-bit keys of its shingles and their holders' fingerprints.
 
     A shingle that several of these sets hold is sent once, so a very common one loads no bucket.
-    The screen needs only a lower bound on a set's own shingles, so it saves space in two ways:
-    those with an odd hash are taken as shared, and so are those whose 32-bit keys collide.
+    Its holders are sent to any bucket, under the key that stands for all shared shingles.
     """
-    even = sets.hashes % 2 == 0
-    hashes, holders = sets.hashes[even], np.repeat(sets.fingerprints(), sets.sizes)[even]
-    sent, holder = _sole_holders(hashes, holders)
-    holders[sent] = holder
+    screened = _is_screened(sets)
+    hashes, holders = sets.hashes[screened], np.repeat(sets.fingerprints(), sets.sizes)[screened]
+    first, shared = _sharing(hashes, holders)
+    keys = np.concatenate([np.uint32(hashes[first] >> 1), np.full(shared.sum(), _SHARED, "u4")])
+    places = np.concatenate([hashes[first], np.full(shared.sum(), hashes.sum())]) >> 33
+    holders = np.concatenate([np.where(shared, _SHARED, holders)[first], holders[shared]])
+
     # Within a bucket the shingles of one set stay together, where their holder compresses well.
-    bucket = (hashes[sent] >> 33).view(np.int64) % buckets
-    bucket, sent = np.divmod(np.sort((bucket << 32) + sent), 1 << 32)
+    numbered = (places.view(np.int64) % buckets << 32) + np.arange(len(keys))
+    bucket, order = np.divmod(np.sort(numbered), 1 << 32)
     names, lengths = np.unique(bucket, return_counts=True)
-    packed = (runs.as_binary(values[sent], lengths) for values in (np.uint32(hashes >> 1), holders))
+    packed = (runs.as_binary(values[order], lengths) for values in (keys, holders))
     return pa.record_batch([names, *packed], names=["bucket", "keys", "holders"])
 
 
-def _count_own(bucket: pa.Table) -> pa.Table:
+def _sharers(bucket: pa.Table) -> pa.Table:
+    """A set's fingerprint for each of its shingles that another set has, or seems to by its key."""
     keys, holders = (
         np.frombuffer(b"".join(bucket[name].to_pylist()), kind)
         for name, kind in (("keys", np.uint32), ("holders", np.int64))
     )
-    _, holder = _sole_holders(keys, holders)
-    counted = np.unique(holder[holder != _SEVERAL], return_counts=True)
-    return pa.table(list(counted), names=["fingerprint", "own"])
+    shared = _sharing(keys, holders)[1] | (keys == _SHARED)
+    return pa.table({"fingerprint": holders[shared & (holders != _SHARED)]})
 
 
-def _sole_holders(keys: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct key, one of its positions and its only holder, or else `_SEVERAL`."""
+def _sharing(keys: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marks on one entry of each distinct key, and on all entries of keys with several holders."""
     order = np.argsort(keys)
-    first, holders = np.flatnonzero(runs.changes(keys[order])), holders[order]
-    lowest, highest = (extreme.reduceat(holders, first) for extreme in (np.minimum, np.maximum))
-    return order[first], np.where(lowest == highest, lowest, _SEVERAL)
+    starts, holders = np.flatnonzero(runs.changes(keys[order])), holders[order]
+    several = np.minimum.reduceat(holders, starts) < np.maximum.reduceat(holders, starts)
+    first, shared = np.zeros((2, len(keys)), bool)
+    first[order[starts]] = True
+    shared[order] = np.repeat(several, np.diff(starts, append=len(keys)))
+    return first, shared
 
 
 def _cells(sets: DataFrame, similarity: Similarity) -> DataFrame:
