@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from holdshort.llm import count_tree, runs
 from holdshort.llm.components import connected_components, with_component
 from holdshort.llm.groups import shuffle_partitions
+from holdshort.llm.id_filter import with_maybe_listed
 from holdshort.llm.shingles import ShingleSets
 from holdshort.llm.workers import Batches, map_batches, map_groups, text_slices
 from holdshort.sources.scratch import materialize
@@ -65,12 +66,23 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows equal in id and text one stays. Otherwise `near_duplicate_groups` says what links.
     """
-    copies = near_duplicate_groups(docs, similarity).where("doc_id != component_id")
-    rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
-    first = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy(F.to_json("others")))
-    kept = rows.join(materialize(copies.select("doc_id"), "copies"), "doc_id", "anti")
-    kept = kept.withColumn("copy", first).where("copy = 1")
-    return kept.select("others.*", "text").select(*(f"`{name}`" for name in docs.columns))
+    surplus = (
+        near_duplicate_groups(docs, similarity)
+        .groupBy("doc_id", "component_id")
+        .count()
+        .where("doc_id != component_id OR count > 1")
+    )
+    surplus = materialize(surplus, "surplus")
+    rows = docs.select("doc_id", F.struct("*").alias("given"))
+    rows = with_maybe_listed(rows, surplus.select("doc_id"), "doubtful")
+    same_document = Window.partitionBy("doc_id", "given.text").orderBy(F.md5(F.to_json("given")))
+    cleared = (
+        rows.where("doubtful")
+        .join(surplus.where("doc_id != component_id"), "doc_id", "anti")
+        .withColumn("copy", F.row_number().over(same_document))
+        .where("copy = 1")
+    )
+    return rows.where("NOT doubtful").select("given.*").union(cleared.select("given.*"))
 
 
 def _links(texts: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -79,8 +91,9 @@ def _links(texts: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFra
     distinct = materialize(_screened_sets(texts, named, similarity), "sets")
     equal = named.join(distinct.where("copies > 1"), _SET).select("doc_id", "first_id")
 
-    suspects = distinct.where("suspect").select(F.col("first_id").alias("doc_id")).distinct()
-    sets = _points(texts.join(suspects, "doc_id", "semi"), similarity)
+    suspects = distinct.where("suspect").select(F.col("first_id").alias("doc_id"))
+    likely = with_maybe_listed(texts, suspects, "listed").where("listed")
+    sets = _points(likely.join(suspects, "doc_id", "semi"), similarity)
     sets = materialize(sets.withColumn("id", F.monotonically_increasing_id()), "points")
     points = materialize(_cells(sets, similarity).join(sets.drop("shingles"), "id"), "cells")
     largest = points.agg(F.max("members")).first()[0] or 0
