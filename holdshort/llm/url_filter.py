@@ -57,8 +57,13 @@ class UrlModel:
     def chance(self, features: Column) -> Column:
         """The logistic function of the weighted sum of (`bucket`, `value`) features."""
         weights = constant_array((round(weight, _DECIMALS) for weight in self.weights), "double")
-        logit = F.aggregate(features, F.lit(0.0), lambda s, x: s + weights[x.bucket] * x.value)
-        return 1 / (1 + F.exp(-logit))
+
+        def logit(table: Column) -> Column:
+            return F.aggregate(features, F.lit(0.0), lambda s, x: s + table[x.bucket] * x.value)
+
+        # Spark evaluates a literal table before it folds constants, and would parse the weights
+        # again for every n-gram. As a lambda's argument they are parsed once for a row at most.
+        return 1 / (1 + F.exp(-F.transform(F.array(weights), logit)[0]))
 
 
 def host_and_path(url: Column | str) -> tuple[Column, Column]:
@@ -135,21 +140,22 @@ def _best_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
 def _features(host: Column, path: Column, settings: UrlSettings) -> Column:
     """The n-grams of both parts, each part scaled to about unit length, and the intercept."""
 
-    def grams(part: Column, name: str, n: int) -> Column:
-        # Characters are taken from an array, since `substring` rescans a long text every time.
-        letters = F.split(_dotted(part), "")
-
+    def grams(part: Column, name: str) -> Column:
+        # Characters come from an array, since `substring` rescans a long text for every n-gram.
         def of(characters: Column) -> Column:
             value = (F.size(characters) * len(settings.orders)) ** -0.5
-            starts = F.sequence(F.lit(1), F.greatest(F.size(characters) - n + 1, F.lit(1)))
-            hashes = F.transform(starts, lambda at: F.hash(F.lit(name), F.slice(characters, at, n)))
-            return F.transform(hashes, lambda h: _feature(F.pmod(h, settings.buckets), value))
 
-        return F.flatten(F.transform(F.array(letters), of))
+            def starting(_: Column, at: Column) -> Column:
+                ahead = [F.get(characters, at + step) for step in range(max(settings.orders))]
+                hashes = (F.hash(F.lit(f"{name} {n}"), *ahead[:n]) for n in settings.orders)
+                return F.array(*(_feature(F.pmod(h, settings.buckets), value) for h in hashes))
+
+            return F.flatten(F.transform(characters, starting))
+
+        return F.flatten(F.transform(F.array(F.split(_dotted(part), "")), of))
 
-    parts = {"host": host, "path": path}
-    lists = (grams(part, name, n) for name, part in parts.items() for n in settings.orders)
-    return F.concat(*lists, F.array(_feature(F.lit(settings.buckets), F.lit(0.5))))
+    intercept = F.array(_feature(F.lit(settings.buckets), F.lit(0.5)))
+    return F.concat(grams(host, "host"), grams(path, "path"), intercept)
 
 
 def _dotted(part: Column) -> Column:
