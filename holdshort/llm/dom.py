@@ -58,7 +58,22 @@ def parse(html: str) -> list[Node]:
     builder.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     builder.close()
     builder.end_run()
-    return builder.nodes
+    return _without_mere_wrappers(builder.nodes)
+
+
+def _without_mere_wrappers(nodes: list[Node]) -> list[Node]:
+    """Merge the body, and each nameless `div` that is an only child, into its parent."""
+    children, kept, place = Counter(node.parent for node in nodes), nodes[:1], [0]
+    for node in nodes[1:]:
+        parent = place[node.parent]
+        alone = children[node.parent] == 1 and not node.names.strip()
+        if node.tag == "body" or (node.tag == "div" and alone):
+            place.append(parent)
+        else:
+            node.parent, node.depth = parent, kept[parent].depth + 1
+            place.append(len(kept))
+            kept.append(node)
+    return kept
 
 
 class _TreeBuilder(HTMLParser):

@@ -19,11 +19,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdshort.llm import dom
+from holdshort.llm.page_parts import PARTS
 from holdshort.llm.tree_model import Forest, fit_weights, pair_marginals
 from holdshort.llm.workers import map_texts
 
 WRAPPER, CONTENT, BOILERPLATE = STATES = range(3)
 _BUCKETS = 1 << 14
+_PAGES_PER_STEP = 100
 _SLICE_BYTES = 1 << 20
 # Splits a class or id such as `sideBar-left_2` into its words.
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -86,14 +88,15 @@ def train_extraction(
     return fit_extraction(sample.collect())
 
 
-def fit_extraction(examples: Iterable[tuple[str, str]]) -> ExtractionModel:
+def fit_extraction(examples: Sequence[tuple[str, str]]) -> ExtractionModel:
     """Train on pairs of a page and its main text that are held in memory."""
-    shape, trees, labels = (_BUCKETS, len(STATES), len(STATES)), [], []
-    for html, text in examples:
-        trees.append(dom.parse(html))
-        labels += _states(trees[-1], text)
-    weights = fit_weights(_forest(trees), np.array(labels), shape) if trees else np.zeros(shape)
-    return ExtractionModel(weights)
+    batches = []
+    for start in range(0, len(examples), _PAGES_PER_STEP):
+        some = examples[start : start + _PAGES_PER_STEP]
+        pages = [(dom.parse(html), text) for html, text in some]
+        states = np.concatenate([_states(nodes, text) for nodes, text in pages])
+        batches.append((_forest([nodes for nodes, _ in pages]), states))
+    return ExtractionModel(fit_weights(batches, (_BUCKETS, len(STATES), len(STATES))))
 
 
 def _states(nodes: list[dom.Node], text: str) -> list[int]:
@@ -105,6 +108,8 @@ def _states(nodes: list[dom.Node], text: str) -> list[int]:
         for number in leaves[match.a : match.a + match.size]:
             held[number] = 1
     held = _subtree_sums(nodes, held)
+    if not held[0]:
+        return [WRAPPER] + [BOILERPLATE] * (len(nodes) - 1)
     article = max(n for n, node in enumerate(nodes) if held[n] == held[0] and not node.text)
     return [
         (WRAPPER if number < article else CONTENT) if count else BOILERPLATE
@@ -132,7 +137,7 @@ def _features(nodes: list[dom.Node]) -> list[tuple[int, ...]]:
     for node, all_text, unlinked, headline in zip(nodes, length, prose, headlines, strict=True):
         measures = _measure_features(
             node.tag,
-            size=min(all_text.bit_length() // 2, 6),
+            size=all_text and min(max(all_text.bit_length() // 2, 2), 6),
             link_share=4 * (all_text - unlinked) // max(all_text, 1),
             page_share=5 * unlinked // (prose[0] + 1),
             headline="inside" if headline else side,
@@ -151,9 +156,16 @@ def _measure_features(tag: str, **measures: int | str) -> tuple[int, ...]:
 
 @functools.lru_cache(maxsize=1 << 14)
 def _name_features(names: str) -> tuple[int, ...]:
-    """The words of a class or id, cut so that `comments` and `commentlist` meet `comment`."""
-    stems = {word.lower().removesuffix("s")[:6] for word in _NAME_WORD.findall(names)}
-    return _hashed(f"name={stem}" for stem in sorted(stems))
+    """The words of a class or id, and the parts of a page that such words usually name."""
+    stems = _stems(names)
+    parts = [f"part={part}" for part, (_, usual) in PARTS.items() if stems & _stems(usual)]
+    return _hashed([*parts, *(f"name={stem}" for stem in sorted(stems))])
+
+
+@functools.lru_cache(maxsize=1 << 14)
+def _stems(names: str) -> set[str]:
+    """Words cut so that `comments` and `commentlist` meet `comment`."""
+    return {word.lower().removesuffix("s")[:6] for word in _NAME_WORD.findall(names)}
 
 
 def _hashed(features: Iterable[str]) -> tuple[int, ...]:

@@ -7,21 +7,8 @@ are filler, since the model looks at structure and lengths only.
 import random
 from collections.abc import Callable
 
-# For each part of a page: the tags that mark it, and the class names that sites give it.
-_PARTS = {
-    "wrapper": ("main div div", "page wrapper container layout row main content site inner col"),
-    "article": ("article article main", "post entry story article content main-content text body"),
-    "section": ("section div", "entry-content post-body article-body text section prose chapter"),
-    "header": ("header", "header masthead site-header top topbar banner branding logo"),
-    "menu": ("nav nav menu", "nav menu navbar navigation breadcrumb pagination pager tabs toc"),
-    "sidebar": ("aside", "sidebar side-bar widget rail secondary complementary aside author-bio"),
-    "related": ("aside nav", "related recommended popular more-stories share social tags teaser"),
-    "advert": ("aside", "ad ads advert advertisement ad-slot sponsor sponsored promo banner"),
-    "notice": ("dialog", "cookie consent notice alert popup modal gdpr paywall disclaimer overlay"),
-    "form": ("form form search", "newsletter subscribe signup login search form respond"),
-    "comments": ("section", "comments comment-list discussion replies responses disqus reviews"),
-    "footer": ("footer", "footer site-footer foot bottom copyright legal colophon contentinfo"),
-}
+from holdshort.llm.page_parts import PARTS
+
 # The kinds of passage in an article, and how often each comes up.
 _PASSAGES = {
     "paragraph": 24,
@@ -47,7 +34,8 @@ class _Page:
     def __init__(self, rng: random.Random) -> None:
         self._rng, self._lines = rng, []
         self._semantic = rng.choice([0.0, 0.5, 1.0, 1.0])
-        self._longest = rng.choice([3, 12, 40, 80, 150, 400])
+        self._longest = rng.choice([2, 5, 12, 40, 80, 150, 400])
+        self._clutter = rng.choice([0.15, 0.3, 0.5])
 
     def build(self) -> tuple[str, str]:
         above = self._some(self._notice, self._header, self._menu, self._menu, self._advert)
@@ -56,21 +44,20 @@ class _Page:
         after = self._some(self._comments, self._related, self._sidebar, self._advert, self._form)
         middle = self._wrapped(before + self._wrapped(article, 0.2) + after, 0.4)
         below = self._some(self._footer, chance=0.9) + self._some(self._notice, chance=0.2)
-        body = self._wrapped(above + middle + below, 0.3)
-        html = f"<html><body>{body}</body></html>" if self._chance(0.9) else body
-        return (article if article and self._chance(0.06) else html), "\n".join(self._lines)
+        page = article if self._chance(0.1) else self._wrapped(above + middle + below, 0.3)
+        return page, "\n".join(self._lines)
 
     def _article(self) -> str:
-        heading = "h1" if self._chance(0.85) else "h2"
-        title = self._content(heading, 12) if self._chance(0.85) else ""
+        heading = "h1" if self._chance(0.7) else "h2"
+        title = self._content(heading, min(self._longest, 12)) if self._chance(0.75) else ""
+        body = "".join(self._passage() for _ in range(self._rng.choice([1, 1, 1, 2, 3, 5, 9, 14])))
+        if self._chance(0.15):
+            return title + body
         if title and self._chance(0.15):
             title = f"<header>{title}</header>"
-        body = "".join(self._passage() for _ in range(self._rng.choice([1, 1, 2, 3, 5, 9, 14])))
         if self._chance(0.25):
             body = self._part("section", body, plain=0.3)
         inside = self._some(self._related, self._footer, self._comments, self._form, chance=0.12)
-        if self._chance(0.07):
-            return title + body
         return self._part("article", title + body + inside, plain=0.3)
 
     def _passage(self) -> str:
@@ -109,7 +96,7 @@ class _Page:
         return f"<{tag}>{text}</{tag}>"
 
     def _header(self) -> str:
-        tag = self._rng.choice(["h1", "div", "p", "span"])
+        tag = self._rng.choice(["h1", "h1", "div", "p", "span"])
         name = self._link(3) if self._chance(0.5) else self._words(1, 8)
         return self._part("header", f"<{tag}>{name}</{tag}>" + self._some(self._menu, self._form))
 
@@ -156,7 +143,7 @@ class _Page:
         """Mark a part by its tag or its name; a `plain` share is marked by neither."""
         tag, name = "div", self._name(kind)
         if self._chance(self._semantic if semantic is None else semantic):
-            tag, name = self._rng.choice(_PARTS[kind][0].split()), name * self._chance(0.2)
+            tag, name = self._rng.choice(PARTS[kind][0].split()), name * self._chance(0.2)
         elif self._chance(plain):
             name = ""
         extra = self._rng.choice(_UNTELLING_NAMES) * self._chance(0.2)
@@ -168,7 +155,7 @@ class _Page:
         return inner
 
     def _name(self, kind: str) -> str:
-        return self._rng.choice(_PARTS[kind][1].split())
+        return self._rng.choice(PARTS[kind][1].split())
 
     def _heading(self) -> str:
         tag = self._rng.choice(["h2", "h3", "h4"])
@@ -195,8 +182,8 @@ class _Page:
     def _repeated(self, make: Callable[[], str]) -> str:
         return "".join(make() for _ in range(self._rng.randint(1, 5)))
 
-    def _some(self, *makers: Callable[[], str], chance: float = 0.4) -> str:
-        return "".join(make() for make in makers if self._chance(chance))
+    def _some(self, *makers: Callable[[], str], chance: float | None = None) -> str:
+        return "".join(make() for make in makers if self._chance(chance or self._clutter))
 
     def _chance(self, share: float) -> bool:
         return self._rng.random() < share

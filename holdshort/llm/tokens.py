@@ -13,7 +13,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from holdshort.llm import runs
 from holdshort.llm.words import Words
 
 # Ids travel between operators as binary columns of these integers.

@@ -5,6 +5,7 @@ their two states, whose logarithm is the sum of the tables of the node's feature
 the child of a fixed parent in state 0. Many trees are handled at once, one depth at a time.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,24 +51,24 @@ def pair_marginals(forest: Forest, weights: np.ndarray) -> np.ndarray:
 
 
 def fit_weights(
-    forest: Forest,
-    labels: np.ndarray,
+    batches: Sequence[tuple[Forest, np.ndarray]],
     shape: tuple[int, int, int],
-    steps: int = 60,
-    rate: float = 0.15,
-    penalty: float = 0.3,
+    epochs: int = 40,
+    rate: float = 0.3,
+    penalty: float = 0.03,
 ) -> np.ndarray:
     """The tables, of shape (features, states, states), under which the labels are likeliest.
 
-    `penalty` is the precision of a normal prior on each weight.
+    Each batch is a forest and its nodes' states. `penalty` is the precision of a normal prior on
+    each weight.
     """
-    weights, owner = np.zeros(shape), runs.owners(forest.features_per_node)
-    observed = np.zeros((len(labels), *shape[1:]))
-    observed[np.arange(len(labels)), np.append(labels, 0)[forest.parents], labels] = 1
+    weights, steps = np.zeros(shape), epochs * len(batches)
     optimizer = Adam({"tables": weights})
-    for step in range(steps):
-        excess = (pair_marginals(forest, weights) - observed).reshape(len(labels), -1)
-        by_cell = [np.bincount(forest.features, cell[owner], shape[0]) for cell in excess.T.copy()]
-        gradient = np.stack(by_cell, axis=1).reshape(shape) + penalty * weights
-        optimizer.step({"tables": gradient}, rate * min(1, 2 - 2 * step / steps))
+    for step, (forest, labels) in enumerate([*batches] * epochs):
+        excess = pair_marginals(forest, weights)
+        excess[np.arange(len(labels)), np.append(labels, 0)[forest.parents], labels] -= 1
+        by_feature = np.repeat(excess.reshape(len(labels), -1).T, forest.features_per_node, axis=1)
+        by_cell = [np.bincount(forest.features, cell, shape[0]) for cell in by_feature]
+        gradient = np.stack(by_cell, axis=1).reshape(shape) + penalty / len(batches) * weights
+        optimizer.step({"tables": gradient}, rate * (1 - step / steps))
     return weights
