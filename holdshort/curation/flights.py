@@ -2,21 +2,21 @@
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdshort.curation.airport_codes import CodeRecovery
 from holdshort.curation.columns import CAUSE_COLUMNS, renamed, with_calendar, with_outcome
 from holdshort.curation.ledger import RowLedger
-from holdshort.errors import require
 from holdshort.functions import clock
 from holdshort.functions.bands import percent
 from holdshort.functions.expressions import named
-from holdshort.operators.duplicates import SUSPECT, Duplicates
+from holdshort.operators.duplicates import first_per_key, rows_with_key_hash
 from holdshort.operators.reshape import flag_listed
 from holdshort.schema import SOURCE_KEY
 from holdshort.session import in_parallel
 from holdshort.sources.scratch import materialize
+from holdshort.sources.tables import read_tables, write_table
 
 # What a flight is told of each of its airports, and the lookup column that it comes from.
 _PLACE = {
@@ -46,66 +46,81 @@ SCREENING = {
     "airlines_matched": "unknown_airline",
     "airports_matched": "unknown_airport",
 }
-
-# The rows that curation might lose. They are usually few, and only they are shuffled.
-_DOUBTFUL = f"{SUSPECT} OR reason IS NOT NULL"
+_FIRST_FAILURE = " ".join(f"WHEN {ok} IS NOT TRUE THEN '{why}'" for ok, why in SCREENING.items())
+_REASON = f"CASE {_FIRST_FAILURE} END AS reason"
 
 
 def deduplicate(raw: DataFrame) -> DataFrame:
     """One row per flight key, the same one on every run."""
-    return Duplicates.of(raw, SOURCE_KEY).keep_first()
+    return first_per_key(raw, SOURCE_KEY)
 
 
-def deduplicate_checked(raw: DataFrame) -> DataFrame:
-    """`deduplicate`, failing unless the rows removed are the rows minus the distinct keys."""
-    duplicates = Duplicates.of(raw, SOURCE_KEY)
-    unique = duplicates.keep_first(reread=True)
-    counts = [raw.count, unique.count, duplicates.surplus]
-    rows, kept, surplus = in_parallel(raw.sparkSession, counts)
-    require(rows - kept == surplus, f"deduplication removed {rows - kept} rows, not {surplus}")
-    return unique
+def write_deduplicated(raw: DataFrame, folder: str) -> DataFrame:
+    """Store `deduplicate` as a folder's flights, if it has just one row for each distinct key."""
+    keys = raw.select(*SOURCE_KEY).distinct().count()
+    return write_table(deduplicate(raw), folder, "flights", expected_rows=keys)
 
 
 class Curation:
-    """Raw flights on their way through code recovery, deduplication and the lookups."""
-
-    def __init__(self, raw: DataFrame, airlines: DataFrame, airports: DataFrame):
-        self.recovery = CodeRecovery(raw)
+    """Raw flights on their way through code recovery, deduplication and the lookups.
+
+    The kept rows, the rows set aside and the census of the keys come from three separate plans, so
+    that the ledger notices a fault in any one of them.
+    """
+
+    def __init__(
+        self,
+        raw: DataFrame,
+        airlines: DataFrame,
+        airports: DataFrame,
+        other_months: DataFrame | None = None,
+    ):
+        self.recovery = CodeRecovery(raw, other_months)
         self.airlines = airlines
         self.airports = airports
 
+    @cached_property
     def flights(self) -> DataFrame:
         """The curated table. The inner joins drop just the rows that `quarantine` holds."""
-        survivors = self._reviewed.where(SUSPECT).drop("reason")
-        unique = self._duplicates.flagged.where(f"NOT {SUSPECT}").union(survivors)
         names = self.airlines.selectExpr("iata_code AS airline_code", "airline AS airline_name")
-        timed = renamed(unique.where(_has_valid_times()))
-        flights = with_outcome(timed).join(names, "airline_code")
+        timed = renamed(deduplicate(self._recovered).where(_has_valid_times()))
+        flights = with_outcome(timed.join(names, "airline_code"))
         for role, prefix in (("origin", "origin"), ("destination", "dest")):
             place = [f"{source} AS {prefix}_{part}" for part, source in _PLACE.items()]
             flights = flights.join(self.airports.selectExpr(f"iata_code AS {role}", *place), role)
-        # Deriving every column on one side of the joins generates a method too long to compile.
-        return with_calendar(flights).selectExpr(*CURATED_COLUMNS)
+        # The dates are known to be real. Testing them again generates a method too long to compile.
+        date = F.make_date("year", "month", "day")
+        return with_calendar(flights).withColumn("flight_date", date).selectExpr(*CURATED_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """The rows set aside, in their source columns, with the first reason that applies."""
-        return self._reviewed.where("reason IS NOT NULL").drop(SUSPECT)
+        doubtful = rows_with_key_hash(self._recovered, SOURCE_KEY, self._census.select("key_hash"))
+        rows = deduplicate(doubtful).withColumn("times_valid", _has_valid_times())
+        rows = flag_listed(rows, "airline", self.airlines, "iata_code", "airlines_matched")
+        rows = flag_listed(rows, "origin_airport", self.airports, "iata_code", "from_listed")
+        rows = flag_listed(rows, "destination_airport", self.airports, "iata_code", "to_listed")
+        rows = rows.withColumn("airports_matched", F.expr("from_listed AND to_listed"))
+        return rows.selectExpr(*doubtful.columns, _REASON).where("reason IS NOT NULL")
+
+    def ledger(self, kept: int, set_aside: DataFrame) -> RowLedger:
+        """Rows left after each stage, given the number of `flights` and the `quarantine`.
 
-    def ledger(self) -> RowLedger:
-        """Rows left after each stage; fails if a change is not what the flight keys predict."""
+        It fails if a stage's change is not what the census of the flight keys predicts.
+        """
+        sums = [f"ifnull(sum({name}), 0) AS {name}" for name in self._census.columns[1:]]
         counts = [
-            self.recovery.raw.count,
-            self._expectations().first,
-            lambda: dict(self._reviewed.groupBy("reason").count().collect()),
+            self.recovery.raw_rows,
+            self._census.selectExpr(*sums).first,
+            lambda: dict(set_aside.groupBy("reason").count().collect()),
         ]
-        raw_rows, expected, reviewed = in_parallel(self.airlines.sparkSession, counts)
+        raw_rows, expected, reasons = in_parallel(self.airlines.sparkSession, counts)
         ledger = RowLedger(raw_rows)
         ledger.record("codes_recovered", expected.rows, lost=0)
-        ledger.record("deduplicated", expected.safe + sum(reviewed.values()), lost=expected.surplus)
+        ledger.record("deduplicated", kept + sum(reasons.values()), lost=expected.surplus)
         for stage, reason in SCREENING.items():
             ledger.record(
                 stage,
-                ledger.rows - reviewed.get(reason, 0),
+                ledger.rows - reasons.get(reason, 0),
                 lost=expected[f"surely_{reason}"],
                 at_most=expected[f"maybe_{reason}"],
             )
@@ -123,8 +138,7 @@ class Curation:
             )
         )
         after = (
-            self.flights()
-            .groupBy("month")
+            self.flights.groupBy("month")
             .agg(
                 F.expr("count(*) AS flights"),
                 F.expr("count(DISTINCT origin) AS airports"),
@@ -134,49 +148,44 @@ class Curation:
         return before.join(after, "month", "left").fillna(0, ["flights", "airports"])
 
     @cached_property
-    def _duplicates(self) -> Duplicates:
-        return Duplicates.of(self.recovery.recovered_flights(), SOURCE_KEY)
+    def _recovered(self) -> DataFrame:
+        return self.recovery.recovered_flights()
 
     @cached_property
-    def _screened(self) -> DataFrame:
-        """Every row with the `reason` of the first screening stage that it fails, if any."""
-        rows = self._duplicates.flagged.withColumn("times_valid", _has_valid_times())
-        rows = flag_listed(rows, "airline", self.airlines, "iata_code", "airlines_matched")
-        rows = flag_listed(rows, "origin_airport", self.airports, "iata_code", "from_listed")
-        rows = flag_listed(rows, "destination_airport", self.airports, "iata_code", "to_listed")
-        rows = rows.withColumn("airports_matched", F.expr("from_listed AND to_listed"))
-        reason = " ".join(f"WHEN NOT {stage} THEN '{why}'" for stage, why in SCREENING.items())
-        return rows.selectExpr(*self._duplicates.flagged.columns, f"CASE {reason} END AS reason")
-
-    @cached_property
-    def _reviewed(self) -> DataFrame:
-        """The doubtful rows that survive deduplication."""
-        doubtful = self._screened.where(_DOUBTFUL)
-        return materialize(self._duplicates.choose_among(doubtful), "reviewed")
-
-    def _expectations(self) -> DataFrame:
+    def _census(self) -> DataFrame:
         """What each stage should lose, counted on the flight keys without choosing survivors.
 
+        A flight with a faulty copy has its own row, under its `key_hash`; all others share one.
         Where the copies of a flight name different destinations, only a range can be given.
         """
+        airlines, airports = (table.select("iata_code") for table in (self.airlines, self.airports))
+        origin, destination = F.col("origin_airport"), F.col("destination_airport")
+        screens = {
+            "times_valid": _has_valid_times(),
+            "airlines_matched": F.col("airline").isin(airlines),
+            "airports_matched": origin.isin(airports) & destination.isin(airports),
+        }
         verdicts = {
             f"{certainty}_{reason}": f"{copies}(reason <=> '{reason}')"
             for reason in SCREENING.values()
             for certainty, copies in (("surely", "every"), ("maybe", "some"))
         }
-        # Rows that no stage can lose need no group of their own, so they share the null key.
-        flight = F.expr(f"if({_DOUBTFUL}, struct({', '.join(SOURCE_KEY)}), NULL) AS flight")
-        return (
-            self._screened.groupBy(flight)
-            .agg(*named(copies="count(*)", **verdicts))
-            .selectExpr(
-                "ifnull(sum(copies), 0) AS rows",
-                "ifnull(sum(copies) FILTER (WHERE flight IS NULL), 0) AS safe",
-                "ifnull(sum(copies - 1) FILTER (WHERE flight IS NOT NULL), 0) AS surplus",
-                *[f"count_if({verdict}) AS {verdict}" for verdict in verdicts],
-            )
+        totals = {verdict: f"count_if({verdict})" for verdict in verdicts}
+        return materialize(
+            self._recovered.withColumns(screens)
+            .selectExpr(*SOURCE_KEY, _REASON)
+            .groupBy(*SOURCE_KEY)
+            .agg(*named(copies="count(*)", faulty="some(reason IS NOT NULL)", **verdicts))
+            .groupBy(F.when(F.col("faulty"), F.xxhash64(*SOURCE_KEY)).alias("key_hash"))
+            .agg(*named(rows="sum(copies)", surplus="sum(copies - 1)", **totals)),
+            "census",
         )
 
 
+def read_curation(spark: SparkSession, raw_dir: str) -> Curation:
+    """The curation of a folder's flights, with that folder's lookups."""
+    return Curation(*read_tables(spark, raw_dir, "flights", "airlines", "airports"))
+
+
 def _has_valid_times() -> Column:
     return clock.is_real_date("year", "month", "day") & clock.is_clock_time("scheduled_departure")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdshort.curation.airport_codes import CodeRecovery
 from holdshort.curation.columns import CAUSE_COLUMNS, CLOCK_MINUTES, read_flights
-from holdshort.curation.flights import Curation, deduplicate_checked
+from holdshort.curation.flights import read_curation, write_deduplicated
 from holdshort.schema import KEY_AS_IN_SOURCE
-from holdshort.sources.tables import read_table, read_tables
+from holdshort.sources.scratch import scratch_folder
+from holdshort.sources.tables import read_table
 
 
 def airport_code_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +26,9 @@ def code_recovery_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flights_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One source row per flight."""
-    return deduplicate_checked(read_table(spark, data_dir, "flights"))
+    """One source row per flight, checked against a count of the distinct keys."""
+    raw = read_table(spark, data_dir, "flights")
+    return write_deduplicated(raw, scratch_folder(spark, "deduplicated"))
 
 
 def flight_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,18 +51,15 @@ def flight_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curate_row_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that curation loses, stage by stage."""
-    return _curation(spark, data_dir).ledger().table(spark)
+    curation = read_curation(spark, data_dir)
+    return curation.ledger(curation.flights.count(), curation.quarantine()).table(spark)
 
 
 def curate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights that curation sets aside and why, for sending back to whoever reported them."""
-    return _curation(spark, data_dir).quarantine()
+    return read_curation(spark, data_dir).quarantine()
 
 
 def curated_month_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month before and after curation."""
-    return _curation(spark, data_dir).month_health()
-
-
-def _curation(spark: SparkSession, data_dir: str) -> Curation:
-    return Curation(*read_tables(spark, data_dir, "flights", "airlines", "airports"))
+    return read_curation(spark, data_dir).month_health()

@@ -1,21 +1,12 @@
 """Finding and removing rows that share a key."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdshort.sources.scratch import materialize
 
-SUSPECT = "_maybe_repeated"
-
-# Up to this many repeated key hashes, 8 bytes each, are sent to every executor.
-BROADCAST_HASHES = 2_000_000
-
-# Copies compress so well that this many of one key may all lie in the part that one task reads.
-FLOOD_COPIES = 100_000
-
 
 def first_per_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One whole row per key: the first by the other columns, left to right, nulls last.
@@ -29,61 +20,22 @@ def first_per_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return df.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
 
 
-@dataclass(frozen=True)
-class Duplicates:
-    """A table whose rows are flagged in `SUSPECT` if another row may have the same key.
+def repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys held by several rows, with their `copies` and their distinct `versions`.
 
-    Repeats are usually rare, so only a hash of each key is shuffled to find them, and only the
-    suspects are then compared whole. Where there are too many to broadcast, every row is one.
+    Only a hash of each key is shuffled to find them; just those rows are then compared whole.
     """
-
-    flagged: DataFrame
-    key: Sequence[str]
-    flooded: bool = False
-
-    @classmethod
-    def of(cls, df: DataFrame, key: Sequence[str], limit: int = BROADCAST_HASHES) -> "Duplicates":
-        """Scan the key columns of a table for repeats."""
-        counts = df.groupBy(F.xxhash64(*key).alias("_hash")).count()
-        repeated = materialize(counts.where("count > 1"), "repeated-keys")
-        keys, most_copies = repeated.selectExpr("count(*)", "ifnull(max(count), 1)").first()
-        if keys > limit:
-            return cls(df.withColumn(SUSPECT, F.lit(True)), key)
-        hashes = F.broadcast(repeated.select("_hash"))
-        flagged = df.join(hashes, F.xxhash64(*key) == F.col("_hash"), "left").selectExpr(
-            *df.columns, f"_hash IS NOT NULL AS {SUSPECT}"
-        )
-        return cls(flagged, key, flooded=most_copies >= FLOOD_COPIES)
-
-    def choose_among(self, suspects: DataFrame) -> DataFrame:
-        """`first_per_key`; a flood of copies is first merged and spread over the tasks."""
-        return first_per_key(suspects.distinct() if self.flooded else suspects, self.key)
-
-    def keep_first(self, reread: bool = False) -> DataFrame:
-        """The table as `first_per_key` would leave it, with only the suspects shuffled.
-
-        Pass `reread` to have that shuffle done only once for a result that is read several times.
-        """
-        survivors = self.choose_among(self._rows(SUSPECT))
-        if reread:
-            survivors = materialize(survivors, "survivors")
-        return self._rows(f"NOT {SUSPECT}").union(survivors)
-
-    def report(self) -> DataFrame:
-        """The keys held by several rows, with their `copies` and their distinct `versions`."""
-        suspects = self._rows(SUSPECT)
-        return (
-            suspects.groupBy(*suspects.columns)
-            .agg(F.expr("count(*) AS _rows"))
-            .groupBy(*self.key)
-            .agg(F.expr("sum(_rows) AS copies"), F.expr("count(*) AS versions"))
-            .where("copies > 1")
-        )
-
-    def surplus(self) -> int:
-        """The number of rows minus the number of distinct keys."""
-        keys = self._rows(SUSPECT).groupBy(*self.key).count()
-        return keys.selectExpr("ifnull(sum(count - 1), 0)").first()[0]
-
-    def _rows(self, condition: str) -> DataFrame:
-        return self.flagged.where(condition).drop(SUSPECT)
+    repeated = df.groupBy(F.xxhash64(*key).alias("key_hash")).count().where("count > 1")
+    return (
+        rows_with_key_hash(df, key, materialize(repeated.select("key_hash"), "repeated-keys"))
+        .groupBy(*df.columns)
+        .agg(F.expr("count(*) AS _rows"))
+        .groupBy(*key)
+        .agg(F.expr("sum(_rows) AS copies"), F.expr("count(*) AS versions"))
+        .where("copies > 1")
+    )
+
+
+def rows_with_key_hash(df: DataFrame, key: Sequence[str], hashes: DataFrame) -> DataFrame:
+    """The rows whose key has a listed `key_hash`, by `xxhash64`."""
+    return df.join(hashes, F.xxhash64(*key) == F.col("key_hash"), "left_semi")

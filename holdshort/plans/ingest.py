@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegralType, LongType, StringType
 
 from holdshort.functions.expressions import named, sql_text
+from holdshort.schema import PERIOD
 from holdshort.session import in_parallel
 from holdshort.sources import csv_files, files
 from holdshort.sources.tables import write_table
@@ -38,7 +39,7 @@ def _load(spark: SparkSession, source_dir: str, raw_dir: str, name: str) -> Data
     if not files.exists(spark, frozen):
         csv_files.freeze_schema(spark, source.infer_schema(_DECLARED), frozen)
     rows = source.read(csv_files.frozen_schema(spark, frozen))
-    return write_table(rows, raw_dir, name, partition_by=["month"] if name == "flights" else [])
+    return write_table(rows, raw_dir, name, partition_by=PERIOD if name == "flights" else ())
 
 
 def control_totals(name: str, table: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.functions.bands import percent
-from holdshort.operators.duplicates import Duplicates
+from holdshort.operators.duplicates import repeated_keys
 from holdshort.operators.ordering import top_rows
 from holdshort.operators.reshape import aggregate_rows, flag_listed
 from holdshort.schema import DELAY_CAUSES, LATE_MINUTES, SOURCE_KEY
@@ -50,7 +50,7 @@ def findings(raw: DataFrame, airports: DataFrame) -> DataFrame:
 
 def key_collisions(raw: DataFrame) -> DataFrame:
     """The flights reported more than once; `conflicting` where the reports disagree."""
-    return Duplicates.of(raw, SOURCE_KEY).report().selectExpr("*", "versions > 1 AS conflicting")
+    return repeated_keys(raw, SOURCE_KEY).selectExpr("*", "versions > 1 AS conflicting")
 
 
 def structural_nulls(raw: DataFrame) -> DataFrame:

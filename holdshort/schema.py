@@ -27,6 +27,9 @@ FLIGHT_KEY = tuple(RENAMED.get(column, column) for column in SOURCE_KEY)
 # Select expressions that give a curated frame's key its source names again.
 KEY_AS_IN_SOURCE = tuple(f"{RENAMED.get(column, column)} AS {column}" for column in SOURCE_KEY)
 
+# Stored flights are partitioned by these columns, so that one month can be replaced alone.
+PERIOD = ("month", "year")
+
 # A flight is late from this many minutes on.
 LATE_MINUTES = 15
 
@@ -50,3 +53,8 @@ DELAY_CAUSES = {
     "security": "security_delay",
     "late_aircraft": "late_aircraft_delay",
 }
+
+
+def source_name(column: str) -> str:
+    """What the source calls a curated column."""
+    return next((old for old, new in RENAMED.items() if new == column), column)

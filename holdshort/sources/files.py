@@ -29,7 +29,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 def full_uri(spark: SparkSession, path: str) -> str:
     """A path as Spark understands it, spelled out with its scheme and from the root."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    _, normalised = _locate(spark, system.makeQualified(location).toString())
+    return normalised.toUri().toASCIIString()
 
 
 def require_apart(spark: SparkSession, input_dir: str, output_dir: str) -> None:
