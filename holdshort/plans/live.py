@@ -41,13 +41,16 @@ def monitor_feed(
     store_dir: str,
     views: Sequence[str] = VIEWS,
     drain: bool = False,
+    archive_dir: str | None = None,
 ) -> LiveMonitor:
     """Keep the monitor's store current with the CSV files that arrive in a watched folder.
 
     It runs until it is stopped or, with `drain`, until the files that are there now are done.
     Started again on the same checkpoint and store, it neither loses nor recounts an event.
+    Finished files are moved to `archive_dir` if one is named.
     """
     files.make_folder(spark, watched_dir)
     monitor = LiveMonitor(spark, store_dir, views)
-    monitor.start(feed.read_feed(spark, watched_dir), checkpoint_dir, drain).awaitTermination()
+    events = feed.read_feed(spark, watched_dir, archive_dir=archive_dir)
+    monitor.start(events, checkpoint_dir, drain).awaitTermination()
     return monitor

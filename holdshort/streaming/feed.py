@@ -17,6 +17,7 @@ FEED_SCHEMA = (
     " sched_dep_hour int, dep_delay int, arr_delay int, is_delayed int, distance int,"
     " event_time timestamp"
 )
+MALFORMED = "malformed_text"
 
 # How long after its time an event may still arrive.
 ALLOWED_LATENESS = "2 hours"
@@ -34,12 +35,30 @@ def events_of(flights: DataFrame) -> DataFrame:
     return events.select(*StructType.fromDDL(FEED_SCHEMA).names)
 
 
-def read_feed(spark: SparkSession, watched: str, files_per_batch: int | None = None) -> DataFrame:
-    """The events in the header CSV files that appear below a folder; times are UTC."""
-    reader = spark.readStream.schema(FEED_SCHEMA).options(**READ_OPTIONS, recursiveFileLookup=True)
+def read_feed(
+    spark: SparkSession,
+    watched: str,
+    files_per_batch: int | None = None,
+    archive_dir: str | None = None,
+) -> DataFrame:
+    """The events in the header CSV files that appear below a folder; times are UTC.
+
+    A file counts however old it is. A value that cannot be read is null, and its event then has its
+    text in `MALFORMED`. With an `archive_dir`, Spark moves finished files there, which keeps the
+    listing of the watched folder short.
+    """
+    options = READ_OPTIONS | {
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": MALFORMED,
+        "recursiveFileLookup": True,
+        "maxFileAge": "36500d",
+    }
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.csv(str(watched))
+        options["maxFilesPerTrigger"] = files_per_batch
+    if archive_dir:
+        options |= {"cleanSource": "archive", "sourceArchiveDir": str(archive_dir)}
+    reader = spark.readStream.schema(f"{FEED_SCHEMA}, {MALFORMED} string")
+    return reader.options(**options).csv(str(watched))
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:

@@ -19,7 +19,7 @@ ALERT_PERCENT = 30
 ALERT_MIN_FLIGHTS = 20
 RECENT_EVENTS = 15
 
-VIEWS = ("counters", "alerts", "totals", "recent", "lateness")
+VIEWS = ("counters", "alerts", "totals", "recent", "lateness", "quarantine")
 
 _RATED = "flights bigint, delayed bigint, delay_rate_pct double"
 _SCHEMAS = {
@@ -37,13 +37,14 @@ _SCHEMAS = {
         "batch_no int, events bigint, untimed_events bigint, watermark timestamp,"
         " late_events bigint, max_late_minutes bigint, newest_event timestamp"
     ),
+    "quarantine": f"batch_no int, {feed.MALFORMED} string",
 }
-# The views that keep a snapshot of every batch; the others keep only the latest.
-_HISTORIES = ("alerts", "totals", "lateness")
+# The views that keep a snapshot of every delivery; the others keep only the latest.
+_HISTORIES = ("alerts", "totals", "lateness", "quarantine")
 _DELAYED = "if(is_delayed = 1, 1L, 0L)"
 
 
-def add_to_counters(counters: DataFrame, events: DataFrame) -> DataFrame:
+def add_to_counters(counters: DataFrame, events: DataFrame, _batch_no: int) -> DataFrame:
     """The airport counters after these events; every event counts, late or repeated."""
     return (
         events.selectExpr("origin", "1L AS flights", f"{_DELAYED} AS delayed")
@@ -54,21 +55,22 @@ def add_to_counters(counters: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def alerts_from(counters: DataFrame, events: DataFrame) -> DataFrame:
-    """The airports on alert, given counters that already include these events."""
+def alerts_from(counters: DataFrame, batch_no: int) -> DataFrame:
+    """The airports on alert, given counters that already include this delivery."""
     return counters.where(
         f"origin IS NOT NULL AND flights >= {ALERT_MIN_FLIGHTS}"
         f" AND 100 * delayed >= {ALERT_PERCENT} * flights"
-    ).select(events.agg(F.max("batch_no")).scalar().alias("batch_no"), "*")
+    ).selectExpr(f"{batch_no} AS batch_no", "*")
 
 
-def add_to_totals(totals: DataFrame, events: DataFrame) -> DataFrame:
+def add_to_totals(totals: DataFrame, events: DataFrame, batch_no: int) -> DataFrame:
     """The totals record after these events."""
+    begun = f"if(batch_no = {batch_no}, batch_events, 0)"
     return (
-        events.selectExpr("batch_no", "1L AS new", "1L AS events", f"{_DELAYED} AS delayed")
-        .union(totals.selectExpr("int(NULL)", "0L", "events", "delayed"))
+        events.selectExpr("1L AS new", "1L AS events", f"{_DELAYED} AS delayed")
+        .union(totals.selectExpr(begun, "events", "delayed"))
         .selectExpr(
-            "max(batch_no) AS batch_no", "sum(new) AS batch_events",
+            f"{batch_no} AS batch_no", "sum(new) AS batch_events",
             "sum(events) AS events", "sum(delayed) AS delayed",
         )
         .withColumn("delay_rate_pct", percent("delayed", "events"))
@@ -76,31 +78,39 @@ def add_to_totals(totals: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def most_recent(_replaced: DataFrame, events: DataFrame) -> DataFrame:
-    """The latest of these events, which take the place of the list before."""
+def most_recent(listed: DataFrame, events: DataFrame, batch_no: int) -> DataFrame:
+    """The latest events of this delivery, which take the place of those of the one before."""
     shown = (
         "airline_code", "origin", "destination", "sched_dep_hour",
         "dep_delay", "arr_delay", "is_delayed",
     )
     order = [F.desc_nulls_last("event_time"), *map(F.asc_nulls_last, shown)]
-    return top_rows(events.select("batch_no", "event_time", *shown), order, RECENT_EVENTS)
+    begun = listed.where(f"batch_no = {batch_no}").drop("position")
+    return top_rows(begun.union(events.select(*begun.columns)), order, RECENT_EVENTS)
 
 
-def measure_lateness(previous: DataFrame, events: DataFrame) -> DataFrame:
-    """How many of these events lie behind the watermark that the earlier ones set, and how far."""
-    newest = previous.agg(F.max("newest_event")).scalar()
-    watermark = newest - F.expr(f"INTERVAL {feed.ALLOWED_LATENESS}")
-    behind = "unix_micros(watermark) - unix_micros(event_time)"
-    return (
-        events.withColumns({"newest_event": newest, "watermark": watermark})
-        .withColumn("micros_late", F.expr(f"if(event_time <= watermark, {behind}, NULL)"))
-        .selectExpr(
-            "max(batch_no) AS batch_no", "count(*) AS events",
-            "count_if(event_time IS NULL) AS untimed_events", "max(watermark) AS watermark",
-            "count(micros_late) AS late_events", "max(micros_late) DIV 6e7BD AS max_late_minutes",
-            "max(greatest(event_time, newest_event)) AS newest_event",
-        )
+def measure_lateness(previous: DataFrame, events: DataFrame, batch_no: int) -> DataFrame:
+    """How many events lie behind the watermark that the earlier deliveries set, and how far."""
+    moved_on = f"newest_event - INTERVAL {feed.ALLOWED_LATENESS}"
+    marks = previous.selectExpr(
+        f"struct(if(batch_no = {batch_no}, watermark, {moved_on}) AS watermark, newest_event)"
+    )
+    behind = "(unix_micros(marks.watermark) - unix_micros(event_time)) DIV 6e7BD"
+    each = events.withColumn("marks", marks.scalar()).selectExpr(
+        "batch_no", "1L", "bigint(event_time IS NULL)", "marks.watermark",
+        "if(event_time <= marks.watermark, 1L, 0L)",
+        f"if(event_time <= marks.watermark, {behind}, NULL)",
+        "greatest(event_time, marks.newest_event)",
     )
+    added = ("events", "untimed_events", "late_events")
+    totals = [f"{'sum' if name in added else 'max'}({name}) AS {name}" for name in previous.columns]
+    return previous.where(f"batch_no = {batch_no}").union(each).selectExpr(*totals)
+
+
+def set_aside(quarantined: DataFrame, events: DataFrame, batch_no: int) -> DataFrame:
+    """The text of this delivery's events that have an unreadable value; they count all the same."""
+    malformed = events.select(*quarantined.columns).dropna(subset=feed.MALFORMED)
+    return quarantined.where(f"batch_no = {batch_no}").union(malformed)
 
 
 _STEPS = {
@@ -108,6 +118,7 @@ _STEPS = {
     "totals": add_to_totals,
     "recent": most_recent,
     "lateness": measure_lateness,
+    "quarantine": set_aside,
 }
 
 
@@ -131,24 +142,29 @@ class LiveMonitor:
         return feed.start(self.spark, writer, checkpoint)
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
-        """Bring every view up to date with one batch; a second call for it changes nothing."""
-        if events.isEmpty():
-            return
-        # Caching a batch costs about as much as parsing its files a second time.
-        if len(self.tables) > 2:
-            events.persist()
+        """Bring every view up to date with one batch; a second call for it changes nothing.
+
+        Deliveries that have waited arrive in one batch, and are applied one by one in their order.
+        An event without a readable delivery number counts with the latest delivery.
+        """
+        events.persist()
         try:
-            self._update_views(events, batch_id)
+            present = {row.batch_no for row in events.select("batch_no").distinct().collect()}
+            stored = next(iter(self.tables.values())).delivery()
+            latest = max(present - {None}, default=stored or 0)
+            numbered = events.fillna({"batch_no": latest})
+            for batch_no in sorted({latest if number is None else number for number in present}):
+                self._update_views(numbered.where(f"batch_no = {batch_no}"), batch_id, batch_no)
         finally:
             events.unpersist()
 
-    def _update_views(self, events: DataFrame, batch_id: int) -> None:
-        updates = [
-            partial(self.tables[view].update, batch_id, partial(step, events=events))
-            for view, step in _STEPS.items()
-            if view in self.tables
-        ]
-        in_parallel(self.spark, updates)
+    def _update_views(self, events: DataFrame, batch_id: int, batch_no: int) -> None:
+        def update(view: str) -> None:
+            self.tables[view].update(
+                batch_id, lambda before: _STEPS[view](before, events, batch_no), batch_no
+            )
+
+        in_parallel(self.spark, [partial(update, view) for view in _STEPS if view in self.tables])
         if "alerts" in self.tables:
-            counters = self.tables["counters"].latest()
-            self.tables["alerts"].update(batch_id, lambda _: alerts_from(counters, events))
+            alerts = alerts_from(self.tables["counters"].latest(), batch_no)
+            self.tables["alerts"].update(batch_id, lambda _: alerts, batch_no)

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdshort.errors import require
 from holdshort.sources import files
@@ -27,21 +28,40 @@ class SnapshotTable:
         self.keep_history = keep_history
         self._pointer = files.child(self.folder, "_current.json")
 
-    def update(self, batch_id: int, step: Callable[[DataFrame], DataFrame]) -> bool:
-        """Store `step(current snapshot)` for this batch; false if it was stored already."""
+    def update(
+        self, batch_id: int, step: Callable[[DataFrame], DataFrame], delivery: int | None = None
+    ) -> bool:
+        """Store `step(current snapshot)` for this batch; false if it was stored already.
+
+        A batch may be stored in several steps, one for each `delivery` in ascending order. If a
+        delivery goes on in the next batch, the history keeps only its later snapshot.
+        """
         current = self._current()
-        if current and batch_id <= current["batch_id"]:
+        if current and (batch_id, delivery or 0) <= (current["batch_id"], current["delivery"] or 0):
             require(
                 batch_id == current["batch_id"],
                 f"{self.folder} is ahead of the stream; they belong to different checkpoints",
             )
             return False
-        version = current["version"] + 1 if current else 0
-        step(self._read(current)).write.parquet(self._path(version), mode="overwrite")
-        pointer = {"batch_id": batch_id, "version": version, "at": datetime.now(UTC).isoformat()}
+        version, outdated = (current["version"] + 1, current["outdated"]) if current else (0, [])
+        if self.keep_history and delivery is not None and delivery == self.delivery():
+            outdated.append(version - 1)
+        step(self._basis(current)).write.parquet(self._path(version), mode="overwrite")
+        pointer = {
+            "batch_id": batch_id,
+            "delivery": delivery,
+            "version": version,
+            "outdated": outdated,
+            "at": datetime.now(UTC).isoformat(),
+        }
         files.write_json(self.spark, self._pointer, pointer)
         return True
 
+    def delivery(self) -> int | None:
+        """The delivery that was stored last, if the updates name any."""
+        current = self._current()
+        return current and current["delivery"]
+
     def updated_at(self) -> datetime | None:
         """When the last batch was stored, which tells a display whether the feed is alive."""
         current = self._current()
@@ -58,12 +78,16 @@ class SnapshotTable:
         if not current:
             return self._read(None)
         snapshots = self.spark.read.schema(f"{self.schema}, version bigint").parquet(self.folder)
-        return snapshots.where(f"version <= {current['version']}").drop("version")
+        finished = snapshots.where(F.col("version") <= current["version"])
+        return finished.where(~F.col("version").isin(current["outdated"])).drop("version")
+
+    def _basis(self, pointer: dict | None) -> DataFrame:
+        return self._read(pointer)
 
     def _current(self) -> dict | None:
         if not files.exists(self.spark, self._pointer):
             return None
-        return files.read_json(self.spark, self._pointer)
+        return {"delivery": None, "outdated": []} | files.read_json(self.spark, self._pointer)
 
     def _read(self, pointer: dict | None) -> DataFrame:
         if not pointer:
@@ -73,3 +97,29 @@ class SnapshotTable:
     def _path(self, version: int) -> str:
         name = f"version={version}" if self.keep_history else f"slot={version % _SLOTS}"
         return files.child(self.folder, name)
+
+
+class PartialSums(SnapshotTable):
+    """Counts that only ever add up, kept as a few partial sums instead of a snapshot per batch.
+
+    The sums are merged like the digits of a binary counter: one covers the last batch, one the two
+    before it, one four, and so on. After n batches `latest` reads at most log n of them, and no
+    count has been rewritten more than log n times. A step is given the sums that it is to absorb.
+    """
+
+    def _basis(self, pointer: dict | None) -> DataFrame:
+        batches = pointer["version"] + 1 if pointer else 0
+        return self._sums(batches, digits=batches & ~(batches + 1))
+
+    def _read(self, pointer: dict | None) -> DataFrame:
+        batches = pointer["version"] + 1 if pointer else 0
+        return self._sums(batches, digits=batches)
+
+    def _sums(self, batches: int, digits: int) -> DataFrame:
+        levels = [level for level in range(digits.bit_length()) if digits >> level & 1]
+        paths = [self._path((batches >> level << level) - 1) for level in levels]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else super()._read(None)
+
+    def _path(self, version: int) -> str:
+        span = (version + 1) & ~version
+        return files.child(self.folder, f"span-{span}-slot-{version // (2 * span) % _SLOTS}")

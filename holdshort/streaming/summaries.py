@@ -11,7 +11,7 @@ from holdshort.functions.bands import percent
 from holdshort.sources import files
 from holdshort.sources.tables import small_table
 from holdshort.streaming import feed
-from holdshort.streaming.snapshots import SnapshotTable
+from holdshort.streaming.snapshots import PartialSums, SnapshotTable
 
 WINDOW = "3 hours"
 WINDOW_MIN_FLIGHTS = 20
@@ -72,16 +72,14 @@ class RunningAirlines:
 class OriginWindows:
     """Window counts that take every event, however late.
 
-    No window ever closes, so keeping them as stream state would grow without end. Each batch
-    stores its own counts instead, and reading adds them up.
+    No window ever closes, so keeping them as stream state would grow without end. They are
+    stored as a few partial sums instead, and reading adds those up.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.checkpoint = files.child(folder, "checkpoint")
-        self.table = SnapshotTable(
-            spark, files.child(folder, "windows"), _WINDOW_COUNTS, keep_history=True
-        )
+        self.table = PartialSums(spark, files.child(folder, "windows"), _WINDOW_COUNTS)
 
     def start(self, events: DataFrame) -> StreamingQuery:
         """Consume a stream, resuming where an earlier run on this folder stopped."""
@@ -90,15 +88,18 @@ class OriginWindows:
     def read(self) -> DataFrame:
         """Every window so far, with its delay rate and whether it has enough flights for one."""
         return (
-            self.table.history()
-            .groupBy("window_start", "window_end", "origin")
-            .agg(F.expr("sum(flights) AS flights"), F.expr("sum(delayed) AS delayed"))
+            _added_up(self.table.latest())
             .withColumn("delay_rate_pct", percent("delayed", "flights"))
             .withColumn("meets_min_sample", F.expr(f"flights >= {WINDOW_MIN_FLIGHTS}"))
         )
 
     def _store(self, events: DataFrame, batch_id: int) -> None:
-        self.table.update(batch_id, lambda _: by_origin_window(events))
+        self.table.update(batch_id, lambda sums: _added_up(sums.union(by_origin_window(events))))
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    sums = [F.expr(f"sum({name}) AS {name}") for name in ("flights", "delayed")]
+    return counts.groupBy("window_start", "window_end", "origin").agg(*sums)
 
 
 class ClosedWindows:

@@ -1,10 +1,13 @@
 """Streams that are stopped, crash or receive late events."""
 
+import os
+import time
 from datetime import datetime
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from holdshort.curation.columns import standardise
 from holdshort.errors import ValidationError
@@ -12,7 +15,7 @@ from holdshort.plans.live import monitor_feed, replay_feed
 from holdshort.sources.tables import read_table, write_table
 from holdshort.streaming import feed, queries, summaries
 from holdshort.streaming.monitor import LiveMonitor
-from holdshort.streaming.snapshots import SnapshotTable
+from holdshort.streaming.snapshots import PartialSums, SnapshotTable
 from tests.building import numbered, table, write_tables
 from tests.comparing import assert_rows
 
@@ -48,8 +51,50 @@ def test_a_crash_between_storing_and_committing_counts_nothing_twice(spark, tmp_
         replay.play(partial(Crashing(spark, store).start, checkpoint=checkpoint))
     monitor = LiveMonitor(spark, store)
     replay.play(partial(monitor.start, checkpoint=checkpoint))
+    assert_delivery_by_delivery(monitor.tables)
 
-    views = monitor.tables
+
+def test_waiting_deliveries_are_applied_one_by_one(spark, tmp_path, replay):
+    for batch_no in replay.pending():
+        replay.deliver(batch_no)
+    folders = (str(tmp_path / name) for name in ("checkpoint", "store"))
+    assert_delivery_by_delivery(monitor_feed(spark, replay.watched, *folders, drain=True).tables)
+
+
+def test_old_files_bad_values_and_deliveries_in_parts_all_count(spark, tmp_path):
+    watched, *folders = (tmp_path / name for name in ("watched", "checkpoint", "store"))
+    header = ",".join(StructType.fromDDL(feed.FEED_SCHEMA).names)
+    watched.mkdir()
+
+    def deliver(name, days_old, *events):
+        lines = [f"{no},AA,A,AAA,BBB,{hour},0,0,1,9,{due.isoformat()}" for no, hour, due in events]
+        (watched / name).write_text("\n".join([header, *lines]))
+        os.utime(watched / name, (time.time() - days_old * 86400,) * 2)
+        return monitor_feed(spark, str(watched), *map(str, folders), drain=True).tables
+
+    # Made-up events, two of them damaged on purpose.
+    deliver("new.csv", 0, (1, 8, at(9)), (2, 8, at(1)), (2, 8, at(20)))
+    views = deliver("old.csv", 8, (2, "n/a", at(7)), ("?", 8, at(8)))
+
+    assert_rows(views["counters"].latest(), [("AAA", 5, 5, 100)])
+    totals = views["totals"].history().select("batch_no", "batch_events", "events")
+    assert_rows(totals, [(1, 1, 1), (2, 4, 5)])
+    lateness = views["lateness"].latest().select("events", "watermark", "late_events")
+    assert_rows(lateness, [(4, at(7), 2)])
+    assert views["recent"].latest().count() == 4
+    set_aside = views["quarantine"].history().selectExpr(f"left({feed.MALFORMED}, 18)")
+    assert_rows(set_aside, [("2,AA,A,AAA,BBB,n/a",), ("?,AA,A,AAA,BBB,8,0",)])
+
+
+def test_partial_sums_stay_few_and_lose_nothing(spark, tmp_path):
+    sums = PartialSums(spark, tmp_path, "id bigint")
+    for batch_id in range(7):
+        batch = spark.range(batch_id, batch_id + 1)
+        sums.update(batch_id, lambda old, new=batch: old.union(new).selectExpr("sum(id) AS id"))
+    assert_rows(sums.latest(), [(0 + 1 + 2 + 3,), (4 + 5,), (6,)])
+
+
+def assert_delivery_by_delivery(views):
     counters = views["counters"].latest().drop("delay_rate_pct")
     assert_rows(counters, [("AAA", 22, 7), ("BBB", 1, 0), (None, 1, 0)])
     totals = views["totals"].history().select("batch_no", "events", "delayed")
@@ -99,5 +144,4 @@ def test_curated_flights_can_be_replayed_into_the_monitor(spark, tmp_path):
     monitor_feed(spark, *folders, drain=True)
     views = monitor_feed(spark, *folders, drain=True).tables
     assert_rows(views["counters"].latest(), [("AAA", 2, 1, 50)])
-    times = [(1, datetime(2015, 3, 10, 8)), (2, datetime(2015, 3, 9, 8))]
-    assert_rows(views["recent"].latest().select("position", "event_time"), times)
+    assert_rows(views["recent"].latest().select("event_time"), [(datetime(2015, 3, 10, 8),)])
