@@ -1,24 +1,25 @@
 """How each airline performs."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.analytics.measures import (
+    ARRIVAL_MINUTES,
     COMPLETED,
     LABELLED,
+    MEDIAN_DELAY,
     PAIR_SAMPLE,
     MinSample,
     performance,
     roll_up,
-    tally,
+    tally_twice,
 )
+from holdshort.analytics.selection import FlightFilter
 from holdshort.functions.bands import percent
 from holdshort.functions.statistics import correlation
-from holdshort.operators.ordering import median_by, rank_among_few
+from holdshort.operators.ordering import rank_among_few
 from holdshort.schema import LATE_MINUTES
 from holdshort.sources.marts import keyed
 from holdshort.sources.scratch import materialize
@@ -37,18 +38,13 @@ def names_of(airlines: DataFrame) -> DataFrame:
     return airlines.selectExpr("iata_code AS airline_code", "airline AS airline_name")
 
 
-def airline_metrics(
-    flights: DataFrame, airlines: DataFrame, tallies: DataFrame | None = None
-) -> DataFrame:
-    """The airline mart: volume, punctuality, median delay, routes and rank.
-
-    Given `tallies` by airline and route or finer, the flights are read for the median only.
-    """
-    routes = tally(flights if tallies is None else tallies, "airline_code", "origin", "destination")
-    medians = median_by(flights.where(COMPLETED), ["airline_code"], "arr_delay", "median_delay")
+def airline_metrics(flights: DataFrame, airlines: DataFrame) -> DataFrame:
+    """The airline mart: volume, punctuality, median delay, routes and rank."""
+    timed = flights.selectExpr("*", ARRIVAL_MINUTES)
+    tallies = tally_twice(timed, ["airline_code"], ["origin", "destination"], "minutes")
+    routes = "count_if(NOT second_grain)"
     mart = (
-        roll_up(routes, "airline_code", routes_served="count(*)")
-        .join(medians, "airline_code", "left")
+        roll_up(tallies, "airline_code", routes_served=routes, median_delay=MEDIAN_DELAY)
         .join(names_of(airlines), "airline_code", "left")
         .withColumn("rank_by_delay_rate", rank_among_few("delay_rate"))
         .select(
@@ -91,17 +87,16 @@ def rankings(flights: DataFrame) -> DataFrame:
 
 def side_by_side(flights: DataFrame, key: str, first: str, second: str) -> DataFrame:
     """Two airlines or airports, named by their codes in column `key`, on five measures."""
-    code, value = F.col(key), F.col("value")
-    measures = (
-        performance(flights.where(code.isin(first, second)), key)
-        .unpivot(key, list(COMPARED), "metric", "value")
-        .groupBy("metric")
-        .agg(
-            F.max(F.when(code == first, value)).alias("value_a"),
-            F.max(F.when(code == second, value)).alias("value_b"),
-        )
-    )
-    return _with_delta(measures)
+    code = F.col(key)
+
+    def value(metric: str, chosen: str) -> Column:
+        found = F.max(F.when(code == chosen, F.col(metric).cast("double")))
+        return F.coalesce(found, F.lit(0.0)) if metric == "total_flights" else found
+
+    rows = (F.struct(F.lit(name), value(name, first), value(name, second)) for name in COMPARED)
+    both = performance(flights.where(code.isin(first, second)), key)
+    measures = both.agg(F.array(*rows).alias("rows"))
+    return _with_delta(measures.selectExpr("inline(rows) AS (metric, value_a, value_b)"))
 
 
 def comparisons(flights: DataFrame, per_block: int = _AIRLINES_PER_BLOCK) -> DataFrame:
@@ -175,36 +170,13 @@ def late_beyond(flights: DataFrame, thresholds: Sequence[int] = LATE_THRESHOLDS)
     )
 
 
-@dataclass(frozen=True)
-class FlightFilter:
-    """A choice of flights. Ranges include both ends; a field left out does not restrict."""
-
-    dates: tuple[date, date] | None = None
-    season: str | None = None
-    hours: tuple[int, int] | None = None
-
-    def apply(self, flights: DataFrame) -> DataFrame:
-        """The chosen flights; one with an impossible date or time meets no filter on it."""
-        if self.dates:
-            first, last = self.dates
-            # Stored columns let the scan skip partitions and row groups; the date decides.
-            flights = flights.where(F.col("year").between(first.year, last.year))
-            if first.year == last.year:
-                flights = flights.where(F.col("month").between(first.month, last.month))
-            flights = flights.where(F.col("flight_date").between(first, last))
-        if self.season:
-            flights = flights.where(F.col("season") == self.season)
-        if self.hours:
-            flights = flights.where(F.col("sched_dep_hour").between(*self.hours))
-        return flights
-
-
 def filtered_kpis(
     flights: DataFrame, chosen: FlightFilter, late_minutes: int = LATE_MINUTES
 ) -> DataFrame:
     """Airline figures over the chosen flights, with one's own idea of what counts as late."""
     late = F.expr(f"if({COMPLETED}, int(arr_delay >= {int(late_minutes)}), NULL)")
-    return performance(chosen.apply(flights).withColumn("is_delayed", late), "airline_code").select(
+    judged = flights.where(chosen.condition()).withColumn("is_delayed", late)
+    return performance(judged, "airline_code").select(
         "airline_code", "total_flights", "avg_arr_delay", "delay_rate", "cancellation_rate"
     )
 

@@ -1,8 +1,11 @@
 """How each airport performs. Unless said otherwise, an airport's flights are its departures."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdshort.analytics.airlines import side_by_side
 from holdshort.analytics.measures import (
     AIRPORT_SAMPLE,
     CELL_SAMPLE,
@@ -11,11 +14,17 @@ from holdshort.analytics.measures import (
     performance,
     roll_up,
     tally,
+    tally_twice,
+    with_rates,
 )
 from holdshort.functions.bands import band, percent, tone
+from holdshort.functions.expressions import named
 from holdshort.operators.ordering import top_per_group, top_rows
+from holdshort.schema import DELAY_CAUSES
 from holdshort.sources.marts import keyed
 
+log = logging.getLogger(__name__)
+
 # An airport's size class, by its percent of all departures.
 SIZE_EDGES = (0.05, 0.25, 1)
 SIZE_CLASSES = ("non-hub", "small hub", "medium hub", "large hub")
@@ -38,23 +47,12 @@ def _hourly(flights: DataFrame) -> DataFrame:
     return performance(timed, "airport_code", "sched_dep_hour")
 
 
-def operating_measures(flights: DataFrame, sample: MinSample = AIRPORT_SAMPLE) -> DataFrame:
+def operating_measures(flights: DataFrame) -> DataFrame:
     """All that the airport mart knows from the flights alone."""
-    routes = tally(_departures(flights), "airport_code", "airline_code", "destination")
-    return (
-        roll_up(
-            routes,
-            "airport_code",
-            airlines_served="count(DISTINCT airline_code)",
-            destinations_served="count(DISTINCT destination)",
-        )
-        .join(peak_hours(flights), "airport_code", "left")
-        .withColumn("meets_min_sample", sample.reached("total_flights", flights))
-        .selectExpr(
-            "airport_code", "total_flights", "avg_dep_delay", "avg_arr_delay AS avg_delay",
-            "delay_rate", "cancellation_rate", "airlines_served", "destinations_served",
-            "peak_delay_hour", "peak_hour_congestion_ratio", "meets_min_sample",
-        )
+    return _with_peaks(flights).selectExpr(
+        "airport_code", "total_flights", "avg_dep_delay", "avg_arr_delay AS avg_delay",
+        "delay_rate", "cancellation_rate", "airlines_served", "destinations_served",
+        "peak_delay_hour", "peak_hour_congestion_ratio", "meets_min_sample",
     )
 
 
@@ -69,21 +67,34 @@ def airport_metrics(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 def peak_hours(flights: DataFrame, sample: MinSample = CELL_SAMPLE) -> DataFrame:
     """Each airport's worst hour and its busiest hour's share, among hours with enough flights."""
-    return (
-        _hourly(flights)
-        .where("completed_flights > 0")
-        .where(sample.reached("completed_flights", flights))
-        .groupBy("airport_code")
-        .agg(
-            F.expr("max(struct(delay_rate, -sched_dep_hour AS earliness)) AS worst"),
-            F.expr("max(completed_flights) / sum(completed_flights) AS congestion"),
-        )
-        .selectExpr(
-            "airport_code",
-            "-worst.earliness AS peak_delay_hour",
-            "worst.delay_rate AS peak_delay_rate",
-            "congestion AS peak_hour_congestion_ratio",
-        )
+    peaks = _with_peaks(flights, sample).where("peak_delay_hour IS NOT NULL")
+    return peaks.select(
+        "airport_code", "peak_delay_hour", "peak_delay_rate", "peak_hour_congestion_ratio"
+    )
+
+
+def _with_peaks(flights: DataFrame, hour_sample: MinSample = CELL_SAMPLE) -> DataFrame:
+    """Each airport's measures and those of its hours, from one scan."""
+    tallies = tally_twice(
+        _departures(flights), ["airport_code"], ["airline_code", "destination"], "sched_dep_hour"
+    )
+    hour = "struct(delay_rate, -sched_dep_hour AS earliness, completed_flights AS flights)"
+    airports = roll_up(
+        with_rates(tallies),
+        "airport_code",
+        airlines_served="bigint(size(collect_set(airline_code)))",
+        destinations_served="bigint(size(collect_set(destination)))",
+        hours=f"collect_list({hour}) FILTER (WHERE sched_dep_hour IS NOT NULL)",
+    )
+    needed = {"per_airport": AIRPORT_SAMPLE.of_mart(), "per_hour": hour_sample.of_mart()}
+    return airports.withColumns(needed).selectExpr(
+        "*",
+        "total_flights >= per_airport AS meets_min_sample",
+        "filter(hours, cell -> cell.flights >= per_hour) AS busy",
+        "-array_max(busy).earliness AS peak_delay_hour",
+        "array_max(busy).delay_rate AS peak_delay_rate",
+        "try_divide(array_max(busy.flights), aggregate(busy.flights, 0L, (sum, n) -> sum + n))"
+        " AS peak_hour_congestion_ratio",
     )
 
 
@@ -169,6 +180,53 @@ def map_points(flights: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
+def cluster_map(mart: DataFrame) -> DataFrame:
+    """The located airports of a clustered airport mart, each with the size of its whole cluster."""
+    clustered, located = mart.where("cluster_id IS NOT NULL"), "lat IS NOT NULL AND lon IS NOT NULL"
+    log.info("%d clustered airports lack coordinates", clustered.where(f"NOT ({located})").count())
+    return clustered.selectExpr(
+        "airport_code", "airport_name", "lat", "lon", "total_flights", "delay_rate", "cluster_id",
+        "cluster_label", "count(*) OVER (PARTITION BY cluster_id) AS cluster_airports",
+    ).where(located)
+
+
+def compare(flights: DataFrame, codes: tuple[str, str] | None = None) -> DataFrame:
+    """Two airports side by side; unless `codes` says which, the two busiest if there are two."""
+    chosen = codes or [row.airport_code for row in sorted(busiest(flights, 2).collect())]
+    first, second, *_ = *chosen, "", ""
+    names = F.lit(first).alias("airport_a"), F.lit(second).alias("airport_b")
+    compared = side_by_side(flights, "origin", first, second).select(*names, "*")
+    return compared if len(chosen) == 2 else compared.limit(0)
+
+
+def disruption_days(flights: DataFrame, min_flights: int = 20, min_z: float = 3) -> DataFrame:
+    """The days on which far more of an airport's flights were disrupted than on its other days.
+
+    Disrupted means late, cancelled or diverted. `z_score` is the excess in binomial standard
+    deviations, and `main_cause` has the most minutes on the day's late flights.
+    """
+    causes = ", ".join(f"(-sum(delay_{cause}), '{cause}')" for cause in DELAY_CAUSES)
+    days = _departures(flights).groupBy("airport_code", "flight_date").agg(
+        *named(
+            flights="count(*)",
+            disrupted="count_if(status != 'completed' OR is_delayed = 1)",
+            cancelled="count_if(status = 'cancelled')",
+            main_cause=f"array_min(filter(array({causes}), cause -> cause.col1 < 0)).col2",
+        )
+    )
+    others = (f"sum({n}) OVER (PARTITION BY airport_code) - {n}" for n in ("disrupted", "flights"))
+    return (
+        days.selectExpr("*", f"try_divide({', '.join(others)}) AS usual")
+        .selectExpr(
+            "airport_code", "flight_date", "flights", "disrupted", "cancelled",
+            "100d * disrupted / flights AS disrupted_pct", "100 * usual AS usual_pct",
+            "try_divide(disrupted - flights * usual, sqrt(flights * usual * (1 - usual))) z_score",
+            "main_cause",
+        )
+        .where(f"flights >= {int(min_flights)} AND round(z_score, 9) >= {float(min_z)}")
+    )
+
+
 def origin_vs_destination(flights: DataFrame) -> DataFrame:
     """Each airport's departures beside its arrivals."""
     ends = tally(flights, "origin", "destination").selectExpr(

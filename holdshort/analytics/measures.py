@@ -4,16 +4,22 @@ Flights are first reduced to tallies, which can be added up again at any coarser
 means are derived from the tallies last. Spark computes only the tallies that a result uses.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.functions.expressions import named
+from holdshort.operators.ordering import median_of
 
 COMPLETED = "status = 'completed'"
 LABELLED = "is_delayed IS NOT NULL"
 
+# Tallies by these minutes are a histogram, from which `roll_up` can take the median.
+ARRIVAL_MINUTES = f"if({COMPLETED}, arr_delay, NULL) AS minutes"
+MEDIAN_DELAY = median_of("minutes", "total_flights")
+
 _TALLIES = {
     "total_flights": "count(*)",
     "completed_flights": f"count_if({COMPLETED})",
@@ -26,6 +32,7 @@ _TALLIES = {
     "miles": "sum(distance)",
 }
 _SUMS = {name: f"ifnull(sum({name}), 0)" for name in _TALLIES}
+_FIRST_GRAIN_SUMS = {name: f"ifnull(sum(if(second_grain, 0, {name})), 0)" for name in _TALLIES}
 
 # Delays describe completed flights only; cancellations and diversions are shares of all flights.
 _RATES = {
@@ -56,6 +63,10 @@ class MinSample:
         total = table.agg(F.sum("total_flights") if _is_tallied(table) else F.count("*"))
         return F.col(count) >= F.least(F.lit(self.flights), total.scalar() / self.one_in)
 
+    def of_mart(self) -> Column:
+        """The flights needed, on rows that count every flight once; this saves a second scan."""
+        return F.expr(f"least({self.flights}, sum(total_flights) OVER () / {self.one_in})")
+
 
 AIRPORT_SAMPLE = MinSample(10_000, one_in=100)
 STATE_AIRPORT_SAMPLE = MinSample(5_000, one_in=200)
@@ -64,14 +75,26 @@ PAIR_SAMPLE = MinSample(500, one_in=2_000)
 CELL_SAMPLE = MinSample(100, one_in=10_000)
 
 
-def tally(flights: DataFrame, *keys: str | Column) -> DataFrame:
+def tally(flights: DataFrame, *keys: str | Column, **extra: str) -> DataFrame:
     """The additive counts and sums for each group, from flights or from finer tallies of them."""
-    return flights.groupBy(*keys).agg(*named(**(_SUMS if _is_tallied(flights) else _TALLIES)))
+    tallies = _SUMS if _is_tallied(flights) else _TALLIES
+    return flights.groupBy(*keys).agg(*named(**tallies, **extra))
+
+
+def tally_twice(
+    flights: DataFrame, keys: Sequence[str], details: Sequence[str], second_detail: str
+) -> DataFrame:
+    """`tally` at two grains below the keys, in one scan; `second_grain` marks the second's rows."""
+    grains = [[*keys, *details], [*keys, second_detail]]
+    tallies = named(**(_SUMS if _is_tallied(flights) else _TALLIES))
+    grouped = flights.groupingSets(grains, *keys, *details, second_detail)
+    return grouped.agg(*tallies, (F.grouping(second_detail) == 0).alias("second_grain"))
 
 
 def roll_up(tallies: DataFrame, *keys: str | Column, **extra: str) -> DataFrame:
     """Add tallies up to a coarser grain and derive its rates; `extra` names further aggregates."""
-    return with_rates(tallies.groupBy(*keys).agg(*named(**_SUMS, **extra)))
+    sums = _FIRST_GRAIN_SUMS if "second_grain" in tallies.columns else _SUMS
+    return with_rates(tallies.groupBy(*keys).agg(*named(**sums, **extra)))
 
 
 def with_rates(tallies: DataFrame) -> DataFrame:

@@ -1,17 +1,19 @@
-"""The marts and reports, run on every row of a folder's source flights."""
+"""The marts and reports, run on every row of a folder's source flights unless they say curated."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdshort.analytics import airlines, airports, dashboard, network, routes, views
+from holdshort.analytics import airlines, airports, dashboard, network, routes, selection, views
 from holdshort.analytics.measures import AIRPORT_SAMPLE, performance
+from holdshort.analytics.selection import FlightFilter
 from holdshort.curation.columns import read_flights, standardise
+from holdshort.curation.flights import read_curation
+from holdshort.ml.history import SMOOTHING
 from holdshort.sources.tables import read_table, read_tables
 
-SUMMER_AFTERNOONS = airlines.FlightFilter(
-    dates=(date(2015, 4, 15), date(2015, 8, 15)), season="summer", hours=(12, 17)
-)
+MID_YEAR = FlightFilter(dates=(date(2015, 4, 15), date(2015, 8, 15)))
+SUMMER_AFTERNOONS = FlightFilter(MID_YEAR.dates, season="summer", hours=(12, 17))
 
 
 def overall_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +21,13 @@ def overall_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.overall_kpis(read_flights(spark, data_dir))
 
 
+def selection_kpis(
+    spark: SparkSession, data_dir: str, chosen: FlightFilter = MID_YEAR
+) -> DataFrame:
+    """Headline figures with the median delay, for chosen dates, airline, airport or route."""
+    return selection.selection_kpis(read_flights(spark, data_dir), chosen)
+
+
 def punctuality_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most and the five least punctual airlines and sizeable airports."""
     flights = read_flights(spark, data_dir)
@@ -32,6 +41,11 @@ def time_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.time_trends(read_flights(spark, data_dir))
 
 
+def daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delays and cancellations day by day, beside the delay rate of the last seven days."""
+    return network.daily_trends(read_flights(spark, data_dir))
+
+
 def delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed flights over the arrival-delay buckets."""
     return network.delay_distribution(read_flights(spark, data_dir))
@@ -100,7 +114,7 @@ def late_beyond_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 def filtered_airline_kpis(
     spark: SparkSession,
     data_dir: str,
-    chosen: airlines.FlightFilter = SUMMER_AFTERNOONS,
+    chosen: FlightFilter = SUMMER_AFTERNOONS,
     late_minutes: int = 30,
 ) -> DataFrame:
     """Airline figures for chosen dates, season, hours and delay threshold."""
@@ -151,6 +165,18 @@ def airport_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return airports.map_points(*_flights_and(spark, data_dir, "airports"))
 
 
+def airport_comparison(
+    spark: SparkSession, data_dir: str, codes: tuple[str, str] | None = None
+) -> DataFrame:
+    """Two airports side by side on five measures; by default the two busiest."""
+    return airports.compare(read_flights(spark, data_dir), codes)
+
+
+def airport_disruption_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which an airport's curated flights ran far worse than usual, and why."""
+    return airports.disruption_days(read_curation(spark, data_dir).flights)
+
+
 def origin_vs_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport as an origin and as a destination."""
     return airports.origin_vs_destination(read_flights(spark, data_dir))
@@ -187,6 +213,17 @@ def route_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.look_up(requests, flights)
 
 
+def route_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's curated flights month by month, unbroken by the month of numeric codes."""
+    return routes.monthly_history(read_curation(spark, data_dir).flights)
+
+
+def reliable_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each request, the direct or connecting itinerary that is likeliest to run on time."""
+    flights, requests = _flights_and(spark, data_dir, "risk_requests")
+    return routes.reliable_itineraries(requests, flights, SMOOTHING)
+
+
 def route_season_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's delays by season."""
     return routes.by_season(read_flights(spark, data_dir))

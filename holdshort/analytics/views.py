@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 
 from holdshort.analytics.airlines import names_of
 from holdshort.analytics.measures import COMPLETED
-from holdshort.errors import require
 from holdshort.functions.bands import percent
-from holdshort.operators.reshape import differing_rows
+from holdshort.operators.reshape import count_on_both_sides
 from holdshort.schema import LATE_MINUTES
-from holdshort.sources.scratch import materialize
 from holdshort.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -76,7 +74,11 @@ def airline_summary(flights: DataFrame, airlines: DataFrame, airports: DataFrame
 
 
 def answer_checked(spark: SparkSession, statement: str, expected: DataFrame) -> DataFrame:
-    """Run SQL on the registered views, failing unless it gives exactly the expected rows."""
-    answer = materialize(spark.sql(statement), "sql-answer")
-    require(differing_rows(answer, expected).isEmpty(), "the SQL and the DataFrame form disagree")
-    return answer
+    """The answer to SQL on the registered views; reading it fails unless it is as expected.
+
+    Both forms are computed side by side in the one job that reads the answer.
+    """
+    answer = spark.sql(statement)
+    agreed = "if(firsts = seconds, firsts, raise_error('the SQL and the DataFrame form disagree'))"
+    copies = F.expr(f"explode(array_repeat(0, int({agreed})))")
+    return count_on_both_sides(answer, expected).select("*", copies).select(*answer.columns)

@@ -65,23 +65,13 @@ def range_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
-def median_by(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """The exact lower median of a whole-number measure, such as minutes, for each group.
+def median_of(value: str, rows: str) -> str:
+    """An SQL aggregate: the exact lower median of a histogram of whole numbers, such as minutes.
 
-    Rows are first counted per value, so a group shrinks to its histogram before it is sorted.
+    Each input row says how many `rows` have a `value`, so a group is small before it is sorted.
     """
-    group = f"PARTITION BY {', '.join(keys)}"
-    return (
-        df.where(f"{value} IS NOT NULL")
-        .groupBy(*keys, value)
-        .agg(F.expr("count(*) AS _rows"))
-        .selectExpr(
-            *keys,
-            f"{value} AS {name}",
-            "_rows",
-            f"sum(_rows) OVER ({group} ORDER BY {value}) AS _reached",
-            f"sum(_rows) OVER ({group}) AS _total",
-        )
-        .where("2 * _reached >= _total AND 2 * (_reached - _rows) < _total")
-        .select(*keys, name)
-    )
+    known = f"FILTER (WHERE {value} IS NOT NULL)"
+    histogram = f"sort_array(collect_list(struct({value} AS value, {rows} AS rows)) {known})"
+    start = f"struct(sum({rows}) {known} AS ahead, int(NULL) AS value)"
+    step = "struct(m.ahead - 2 * bin.rows AS ahead, if(m.ahead > 0, bin.value, m.value) AS value)"
+    return f"aggregate({histogram}, {start}, (m, bin) -> {step}).value"

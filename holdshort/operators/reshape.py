@@ -42,12 +42,17 @@ def flag_listed(df: DataFrame, column: str, lookup: DataFrame, code: str, flag:
     )
 
 
-def differing_rows(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The rows that two tables hold a different number of times; `surplus` is the first's lead."""
+def count_on_both_sides(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Each distinct row of two tables, with its copies among the `firsts` and the `seconds`."""
     return (
-        first.withColumn("surplus", F.lit(1))
-        .unionByName(second.withColumn("surplus", F.lit(-1)))
+        first.withColumn("_first", F.lit(True))
+        .unionByName(second.withColumn("_first", F.lit(False)))
         .groupBy(*first.columns)
-        .agg(F.expr("sum(surplus) AS surplus"))
-        .where("surplus != 0")
+        .agg(F.expr("count_if(_first) AS firsts"), F.expr("count_if(NOT _first) AS seconds"))
     )
+
+
+def differing_rows(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The rows that two tables hold a different number of times; `surplus` is the first's lead."""
+    counted = count_on_both_sides(first, second).where("firsts != seconds")
+    return counted.select(*first.columns, F.expr("firsts - seconds AS surplus"))

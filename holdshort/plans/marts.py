@@ -35,20 +35,19 @@ RATE_TOLERANCE = 0.01
 def dashboard_marts(
     flights: DataFrame, airline_list: DataFrame, airport_list: DataFrame
 ) -> dict[str, DataFrame]:
-    """The eight dashboard marts of standardised flights; five share one pre-aggregation."""
+    """The eight dashboard marts of standardised flights; three share one pre-aggregation."""
     grain = ("airline_code", "origin", "destination", "sched_dep_hour")
     tallies = materialize(tally(flights, *grain), "tallies")
-    builders = {
-        "overall_kpis": partial(network.overall_kpis, tallies),
-        "airline_metrics": partial(airlines.airline_metrics, flights, airline_list, tallies),
-        "airport_metrics": partial(airports.airport_metrics, tallies, airport_list),
-        "route_metrics": partial(routes.route_metrics, flights, airport_list, tallies),
-        "time_trends": partial(network.time_trends, flights),
-        "delay_distribution": partial(network.delay_distribution, flights),
-        "delay_causes": partial(network.delay_causes, flights),
-        "airline_airport_metrics": partial(airlines.airline_airport_metrics, tallies, airline_list),
+    return {
+        "overall_kpis": network.overall_kpis(tallies),
+        "airline_metrics": airlines.airline_metrics(flights, airline_list),
+        "airport_metrics": airports.airport_metrics(tallies, airport_list),
+        "route_metrics": routes.route_metrics(flights, airport_list),
+        "time_trends": network.time_trends(flights),
+        "delay_distribution": network.delay_distribution(flights),
+        "delay_causes": network.delay_causes(flights),
+        "airline_airport_metrics": airlines.airline_airport_metrics(tallies, airline_list),
     }
-    return dict(zip(builders, in_parallel(flights.sparkSession, builders.values()), strict=True))
 
 
 def build_marts(spark: SparkSession, curated_dir: str, mart_dir: str) -> dict[str, DataFrame]:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdshort.functions import clock
+from holdshort.schema import FLIGHT_KEY
 from holdshort.sources.tables import small_table
 from holdshort.weather.reports import WEATHER_COLUMNS
 
@@ -20,9 +21,13 @@ def with_weather(
     `with_local_weather` corrects that offset.
     """
     weather = hourly.selectExpr(
-        "airport_code AS origin", f"obs_date AS {date}", f"obs_hour AS {hour}", *WEATHER_COLUMNS
+        "airport_code AS origin", f"obs_date AS {date}", "obs_hour AS _slot", *WEATHER_COLUMNS
     )
-    joined = flights.join(weather, ["origin", date, hour], "left")
+    # Flights without a time match nothing. Negative hours spread them, or a hub's would all meet.
+    identity = [name for name in FLIGHT_KEY if name in flights.columns]
+    nowhere = -1 - F.pmod(F.hash(*identity), 1 << 20)
+    slot = F.when(F.isnotnull(date) & F.isnotnull(hour), F.col(hour)).otherwise(nowhere)
+    joined = flights.withColumn("_slot", slot).join(weather, ["origin", date, "_slot"], "left")
     return joined.selectExpr(*flights.columns, *WEATHER_COLUMNS)
 
 

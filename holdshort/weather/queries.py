@@ -81,6 +81,13 @@ def weather_local_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.selectExpr(*KEY_AS_IN_SOURCE, "utc_hour", *reports.WEATHER_COLUMNS)
 
 
+def congestion_delay_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay by how full an airport's hour is, in fair and in adverse weather."""
+    hourly = reports.read_hourly_weather(spark, data_dir)
+    zones = read_table(spark, data_dir, "airport_zones")
+    return impact.congestion_rates(read_flights(spark, data_dir), hourly, zones)
+
+
 def _exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     hourly = reports.read_hourly_weather(spark, data_dir)
     return impact.exposure(read_flights(spark, data_dir), hourly)

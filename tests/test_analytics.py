@@ -3,11 +3,12 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
 
 from holdshort.analytics import airlines, routes, views
 from holdshort.analytics.measures import MinSample
+from holdshort.analytics.selection import FlightFilter
 from holdshort.curation.columns import read_flights, standardise
-from holdshort.errors import ValidationError
 from holdshort.expected import expected_sql
 from holdshort.plans.marts import dashboard_marts
 from holdshort.sources.tables import read_tables
@@ -34,7 +35,7 @@ def test_comparing_in_blocks_forms_every_pair_once(spark, small_dir):
 def test_a_date_range_may_cross_the_new_year(spark):
     days = [(2014, 12, 30), (2014, 12, 31), (2015, 1, 2), (2015, 1, 3), (2015, 1, 0)]
     changes = [{"year": y, "month": m, "day": d, "arrival_delay": d} for y, m, d in days]
-    chosen = airlines.FlightFilter(dates=(date(2014, 12, 31), date(2015, 1, 2)))
+    chosen = FlightFilter(dates=(date(2014, 12, 31), date(2015, 1, 2)))
     figures = airlines.filtered_kpis(standardise(table(spark, "flights", changes)), chosen, 31)
     assert_rows(figures, [("AA", 2, 16.5, 50, 0)])
 
@@ -55,5 +56,6 @@ def test_a_route_is_ranked_only_with_enough_flights_and_a_rate(spark):
 def test_a_sql_answer_that_differs_from_the_code_is_refused(spark):
     listing = views.register_views(spark, {"numbers": spark.range(3)})
     assert_rows(listing, [("numbers", 1, "id", "bigint")])
-    with pytest.raises(ValidationError, match="disagree"):
-        views.answer_checked(spark, "SELECT * FROM numbers", spark.range(2))
+    for other in (spark.range(2), spark.range(4)):
+        with pytest.raises(PySparkException, match="disagree"):
+            views.answer_checked(spark, "SELECT * FROM numbers", other).count()

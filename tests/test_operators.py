@@ -1,15 +1,16 @@
-"""The distributed operators against plain brute-force versions, on both of their plans."""
+"""The distributed operators against plain brute-force versions."""
 
 import math
 import random
 import statistics
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from holdshort.operators import ordering, profiling
-from holdshort.operators.duplicates import FLOOD_COPIES, Duplicates
+from holdshort.operators import matching, ordering, profiling
+from holdshort.operators.duplicates import first_per_key, repeated_keys
 from holdshort.operators.matching import Fingerprints
 from holdshort.operators.nearest import nearest_site
 from holdshort.operators.reshape import differing_rows
@@ -29,23 +30,20 @@ def many_slices(spark):
         yield
 
 
-@pytest.mark.parametrize("limit", [0, 1000], ids=["shuffled", "broadcast"])
-def test_the_first_whole_row_of_each_key_survives(spark, limit):
+def test_the_first_whole_row_of_each_key_survives(spark):
     rows = [("a", None, 1), ("a", 2, 9), ("a", 2, None), ("a", 3, 0), ("A", 5, 5)]
     rows += [(None, 1, 1), (None, 0, 2), *[("hot", 7, 7)] * 300]
     table = small_table(spark, rows, "key string, x int, y int").repartition(5)
-    duplicates = Duplicates.of(table, ["key"], limit)
 
-    assert_rows(duplicates.keep_first(), [("a", 2, 9), ("A", 5, 5), (None, 0, 2), ("hot", 7, 7)])
-    assert_rows(duplicates.report(), [("a", 4, 4), (None, 2, 2), ("hot", 300, 1)])
-    assert duplicates.surplus() == len(rows) - 4
+    survivors = [("a", 2, 9), ("A", 5, 5), (None, 0, 2), ("hot", 7, 7)]
+    assert_rows(first_per_key(table, ["key"]), survivors)
+    assert_rows(repeated_keys(table, ["key"]), [("a", 4, 4), (None, 2, 2), ("hot", 300, 1)])
 
 
 def test_a_flood_of_one_key_leaves_its_first_row(spark):
-    flood = spark.range(FLOOD_COPIES).selectExpr("0L AS key", "nullif(id % 7, 0) AS version")
-    duplicates = Duplicates.of(flood.union(spark.range(1, 3).select("id", "id")), ["key"])
-    assert duplicates.flooded
-    assert_rows(duplicates.keep_first(), [(0, 1), (1, 1), (2, 2)])
+    flood = spark.range(100_000).selectExpr("0L AS key", "nullif(id % 7, 0) AS version")
+    table = flood.union(spark.range(1, 3).select("id", "id"))
+    assert_rows(first_per_key(table, ["key"]), [(0, 1), (1, 1), (2, 2)])
 
 
 def sightings(prefix, count, chance):
@@ -75,21 +73,35 @@ def every_pair_best_first(left, right, periods):
 
 
 @pytest.mark.parametrize(
-    ("sizes", "single_step_pairs"), [((14, 9), 1000), ((7, 9), 0), ((12, 12), 60)]
+    ("sizes", "offers"), [((40, 30), (32, 1000)), ((7, 9), (1, 1000)), ((12, 12), (3, 20))]
 )
-def test_matching_equals_taking_the_best_free_pair(spark, sizes, single_step_pairs):
+def test_matching_equals_taking_the_best_free_pair(spark, sizes, offers):
     chance = random.Random(sum(sizes))
     left, right = sightings("l", sizes[0], chance), sightings("r", sizes[1], chance)
+    left += [(f"k{code}", *seen) for code, *seen in left if code in ("l0", "l1", "l2")]
     expected = []
     for pair in every_pair_best_first(left, right, periods=2):
         if all(pair[0] != taken[0] and pair[1] != taken[1] for taken in expected):
             expected.append(pair)
 
     sides = [small_table(spark, rows, SIGHTINGS) for rows in (left, right)]
-    matches = Fingerprints.of(*sides, right_periods=2).match(single_step_pairs)
+    matches = Fingerprints.of(*sides, right_periods=2).match(*offers)
     assert_rows(matches.select("left_code", "right_code", "score"), expected)
 
 
+@pytest.mark.parametrize("common", [True, False], ids=["one distance", "nothing shared"])
+def test_thousands_of_tied_codes_are_settled_in_one_round(spark, monkeypatch, common):
+    def side(prefix, first_trait):
+        rows = [(f"{prefix}{n:04d}", 0 if common else first_trait + n, 5) for n in range(2000)]
+        return small_table(spark, rows, SIGHTINGS)
+
+    monkeypatch.setattr(matching, "_accept", rounds := Mock(wraps=matching._accept))
+    matches = Fingerprints.of(side("l", 0), side("r", 5000)).match()
+    expected = [(f"l{n:04d}", f"r{n:04d}") for n in range(2000)]
+    assert_rows(matches.select("left_code", "right_code"), expected)
+    assert rounds.call_count == 1
+
+
 def test_best_partners_include_those_sharing_no_trait(spark):
     chance = random.Random(3)
     left, right = [*sightings("l", 15, chance), ("alone", 99, 2)], sightings("r", 20, chance)
@@ -150,7 +162,8 @@ def test_ranks_count_the_rows_ahead_across_slices(spark, many_slices):
 def test_median_is_the_lower_middle_value(spark):
     groups = {"even": [10, 1, 3, 2], "odd": [-4, 9, 0], "tied": [5, 5, 5, 8], "one": [7]}
     rows = [(group, value) for group, values in groups.items() for value in [*values, None]]
-    medians = ordering.median_by(small_table(spark, rows, "key string, x int"), ["key"], "x", "mid")
+    histograms = small_table(spark, rows, "key string, x int").groupBy("key", "x").count()
+    medians = histograms.groupBy("key").agg(F.expr(ordering.median_of("x", "count")))
     assert_rows(medians, [(group, statistics.median_low(xs)) for group, xs in groups.items()])
 
 

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from holdshort.analytics import queries as analytics
+from holdshort.curation.columns import standardise
 from holdshort.curation.flights import Curation
 from holdshort.operators.duplicates import first_per_key
 from holdshort.operators.nearest import nearest_site
@@ -12,6 +14,8 @@ from holdshort.schema import SOURCE_KEY
 from holdshort.session import session_setting
 from holdshort.sources.tables import read_table, read_tables, write_table
 from holdshort.weather import queries as weather
+from holdshort.weather.joins import with_weather
+from tests.building import numbered, table
 
 
 @pytest.fixture
@@ -29,6 +33,25 @@ def test_a_report_reads_only_the_columns_it_needs(spark, small_dir, plan_of):
     assert "ReadSchema: struct<arrival_delay:int,diverted:int,cancelled:int>" in plan
 
 
+@pytest.mark.parametrize(
+    "mart", [analytics.airline_metrics, analytics.airport_metrics, analytics.route_metrics]
+)
+def test_a_mart_scans_the_flights_once(spark, small_dir, plan_of, mart):
+    plan = plan_of(mart(spark, small_dir))
+    assert len(re.findall(r"Location: .*flights\.parquet", plan)) == 1 and "Subquery" not in plan
+
+
+def test_flights_without_a_time_are_spread_over_the_weather_join(spark, small_dir):
+    untimed = standardise(table(spark, "flights", numbered([{"day": 32}] * 400)))
+    with (
+        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        joined = with_weather(untimed, weather.airport_hourly_weather(spark, small_dir))
+        per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 400 and max(per_task) < 100
+
+
 def test_a_date_range_skips_whole_months(spark, small_dir, tmp_path, plan_of):
     write_table(read_table(spark, small_dir, "flights"), tmp_path, "flights", ["month"])
     plan = plan_of(analytics.filtered_airline_kpis(spark, str(tmp_path)))
@@ -57,5 +80,5 @@ def test_the_nearest_site_is_found_by_equi_joins(spark, small_dir, plan_of):
 def test_the_curated_table_is_computed_by_code_that_the_jvm_compiles(spark, small_dir, plan_of):
     curation = Curation(*read_tables(spark, small_dir, "flights", "airlines", "airports"))
     with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
-        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(curation.flights(), "codegen"))
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(curation.flights, "codegen"))
     assert 0 < max(map(int, sizes)) < 8000
