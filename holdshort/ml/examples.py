@@ -1,6 +1,7 @@
 """The labelled flights that models learn from, and their split into training and test rows."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from holdshort.analytics.measures import LABELLED
 from holdshort.curation.columns import standardise
 from holdshort.curation.flights import deduplicate
 from holdshort.errors import require
+from holdshort.functions.expressions import named
 from holdshort.ml.features import CATEGORIES, LABEL, ROTATION_FILLS, TIMETABLE
 from holdshort.operators.sampling import draw
 from holdshort.rotation.legs import Rotations
@@ -79,12 +81,13 @@ def temporal_split(examples: DataFrame, last_month: int = LAST_TRAINING_MONTH) -
     return examples.withColumn("split", F.expr(f"if(month <= {last_month}, 'train', 'test')"))
 
 
-def check_split(examples: DataFrame) -> dict[str, dict[str, float]]:
-    """Each side's rows and late share; fails unless the two sides hold every row between them."""
-    sides = examples.groupBy("split").agg(F.count("*"), F.avg(LABEL)).collect()
-    report = {side: {"rows": rows, "late_share": share} for side, rows, share in sides}
-    placed = sum(report[side]["rows"] for side in ("train", "test") if side in report)
-    require(placed == examples.count(), "training and test rows do not add up to all labelled rows")
-    for side, figures in report.items():
-        log.info("%s: %d rows, %.2f%% late", side, figures["rows"], 100 * figures["late_share"])
+def check_split(examples: DataFrame, averaged: Sequence[str] = ()) -> dict[str, dict[str, float]]:
+    """Each side's rows, late share and means; fails unless the two hold every row between them."""
+    figures = named(rows="count(*)", late_share=f"avg({LABEL})")
+    figures += named(**{name: f"avg(double({name}))" for name in averaged})
+    report = {row.split: row.asDict() for row in examples.groupBy("split").agg(*figures).collect()}
+    placed = report.keys() <= {"train", "test"}
+    require(placed, "training and test rows do not add up to all labelled rows")
+    for side, found in report.items():
+        log.info("%s: %d rows, %.2f%% late", side, found["rows"], 100 * found["late_share"])
     return report

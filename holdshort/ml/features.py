@@ -35,6 +35,15 @@ GROUPS = {
     "rotation": tuple(ROTATION_FILLS),
 }
 
+# The factors by which a flight's risk is explained. All other features are a matter of timing.
+FACTORS = {
+    "airline": ("airline_code", "airline_delay_rate", "airline_origin_delay_rate"),
+    "origin": ("origin_delay_rate", "origin_hour_delay_rate"),
+    "route": ("dest_delay_rate", "route_delay_rate", "distance", "sched_duration"),
+    "weather": WEATHER_COLUMNS,
+    "timing": (),
+}
+
 # Source and curated columns that are known only once the flight has left or been cancelled.
 KNOWN_AFTER_DEPARTURE = frozenset(
     {
@@ -50,6 +59,11 @@ KNOWN_AFTER_DEPARTURE = frozenset(
 )
 
 
+def factor_of(feature: str) -> str:
+    """The one of `FACTORS` that a feature belongs to."""
+    return next((factor for factor, names in FACTORS.items() if feature in names), "timing")
+
+
 def group_shares(importances: Mapping[str, float]) -> dict[str, float]:
     """The importance that each group of features holds."""
     return {

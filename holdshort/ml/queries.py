@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdshort.analytics.airports import operating_measures
 from holdshort.curation.columns import read_flights
-from holdshort.ml import clustering, evaluation, features, models, tuning
+from holdshort.ml import clustering, drift, evaluation, features, models, tuning
 from holdshort.ml.examples import TRAIN, check_split, random_split, read_examples, temporal_split
 from holdshort.ml.models import Experiment
 from holdshort.ml.preparation import fit_encoding, value_of, with_hot_positions
-from holdshort.schema import KEY_AS_IN_SOURCE, RENAMED
+from holdshort.schema import KEY_AS_IN_SOURCE, source_name
 from holdshort.sources.scratch import scratch_folder
 from holdshort.sources.tables import read_table, small_table
 from holdshort.weather.reports import WEATHER_COLUMNS
@@ -37,6 +37,14 @@ def temporal_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.rows.selectExpr(*SPLIT_FLIGHT, *rates, *weather, "weight")
 
 
+def model_input_drift(
+    spark: SparkSession, data_dir: str, limit: float = drift.DRIFT_LIMIT
+) -> DataFrame:
+    """How far each later month's outcomes, rates and weather lie from the training months'."""
+    watched = [features.LABEL, *features.GROUPS["history"], *WEATHER_COLUMNS]
+    return drift.monthly_drift(temporal_training_table(spark, data_dir), watched, limit)
+
+
 def category_encoding(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
@@ -65,7 +73,7 @@ def delay_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def temporal_holdout_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delay model as a forecaster: trained up to September, tested on the rest of the year."""
     examples = temporal_split(read_examples(spark, data_dir, weather=True))
-    experiment = Experiment.on(examples).stored()
+    experiment = Experiment.on(examples)
     model = experiment.train(models.deep_boosted(), features.PLANNING)
     if experiment.size("test"):
         log.info("ROC-AUC on the later months: %s", experiment.assess(model).roc_auc)
@@ -81,12 +89,11 @@ def boosted_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """What drives the day-of model, feature by feature and group by group."""
     examples = random_split(read_examples(spark, data_dir, weather=True, rotation=True))
-    experiment = Experiment.on(examples).stored()
+    experiment = Experiment.on(examples)
     shares = experiment.train(models.deep_boosted(), features.DAY_OF).importances(experiment.rows)
     group_shares = features.group_shares(shares)
-    source_name = {new: old for old, new in RENAMED.items()}
     rows = [
-        (source_name.get(name, name), group, shares[name], group_shares[group])
+        (source_name(name), group, shares[name], group_shares[group])
         for group, names in features.GROUPS.items()
         for name in names
     ]
@@ -118,6 +125,6 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scored_without_weather(
     spark: SparkSession, data_dir: str, classifier: Classifier
 ) -> DataFrame:
-    experiment = Experiment.on(random_split(read_examples(spark, data_dir))).stored()
+    experiment = Experiment.on(random_split(read_examples(spark, data_dir)))
     model = experiment.train(classifier, features.BASE)
     return model.predict(experiment.rows).selectExpr(*SPLIT_FLIGHT, "probability")

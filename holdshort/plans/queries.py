@@ -8,9 +8,11 @@ from holdshort.analytics import airports
 from holdshort.curation.columns import read_flights
 from holdshort.ml import features
 from holdshort.ml.queries import SPLIT_FLIGHT
-from holdshort.ml.whatif import Background
+from holdshort.ml.whatif import RISK_COLUMNS, Background
 from holdshort.plans import enrich, marts, modelling, profiles
 from holdshort.plans.curate import curate
+from holdshort.plans.export import export_model
+from holdshort.plans.predictions import describe_release, refresh_predictions
 from holdshort.plans.publish import publish
 from holdshort.session import in_parallel
 from holdshort.sources.documents import DocumentStore
@@ -39,15 +41,7 @@ def station_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every curated flight with the weather at its origin."""
-    output_dir = scratch_folder(spark, "enriched")
-    curated_dir, _ = in_parallel(
-        spark,
-        [
-            lambda: _curated_dir(spark, data_dir),
-            lambda: enrich.map_stations(spark, data_dir, data_dir, output_dir),
-        ],
-    )
-    return enrich.enrich(spark, curated_dir, data_dir, output_dir).select(
+    return read_table(spark, _enriched_dir(spark, data_dir), "flights").select(
         "flight_date", "airline_code", "flight_number", "origin", "scheduled_departure",
         "sched_dep_hour", "status", "is_delayed", *WEATHER_COLUMNS,
     )
@@ -88,16 +82,28 @@ def delay_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hypothetical flight's chance of arriving late, and its risk band."""
-    model_dir, mart_dir = scratch_folder(spark, "models"), scratch_folder(spark, "marts")
-    in_parallel(
-        spark,
-        [
-            lambda: modelling.train_delay_model(spark, data_dir, model_dir),
-            lambda: _store_lookups(spark, data_dir, mart_dir),
-        ],
-    )
-    output_dir = scratch_folder(spark, "risks")
-    return modelling.score_requests(spark, data_dir, model_dir, mart_dir, output_dir)
+    folders = *_model_and_lookups(spark, data_dir), scratch_folder(spark, "risks")
+    return modelling.score_requests(spark, data_dir, *folders).select(*RISK_COLUMNS)
+
+
+def risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How airline, origin, route, timing and weather move each hypothetical flight's risk."""
+    folders = *_model_and_lookups(spark, data_dir), scratch_folder(spark, "risks")
+    return modelling.explain_requests(spark, data_dir, *folders)
+
+
+def serving_model_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes of the boosted model's trees, as exported for scoring without Spark."""
+    model_dir = scratch_folder(spark, "models")
+    modelling.train_delay_model(spark, data_dir, model_dir)
+    return export_model(spark, data_dir, model_dir, scratch_folder(spark, "bundle"))
+
+
+def prediction_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and a control mean of each layer that a refresh of the predictions stores."""
+    output_dir = scratch_folder(spark, "predictions")
+    release = refresh_predictions(spark, _enriched_dir(spark, data_dir), data_dir, output_dir)
+    return describe_release(spark, release)
 
 
 def delay_model_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +127,12 @@ def airport_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def airport_cluster_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clustered airports that can be placed on a map, each with its operating profile."""
+    mart_dir, model_dir = _airport_mart_dir(spark, data_dir), scratch_folder(spark, "models")
+    return airports.cluster_map(profiles.cluster_airports(spark, mart_dir, model_dir))
+
+
 def cluster_count_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airports clustered for each k from 2 to 10, with spread and silhouette."""
     return profiles.search_cluster_count(spark, _airport_mart_dir(spark, data_dir))
@@ -133,6 +145,27 @@ def _curated_dir(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def _enriched_dir(spark: SparkSession, data_dir: str) -> str:
+    folder = scratch_folder(spark, "enriched")
+    steps = [
+        lambda: _curated_dir(spark, data_dir),
+        lambda: enrich.map_stations(spark, data_dir, data_dir, folder),
+    ]
+    curated_dir, _ = in_parallel(spark, steps)
+    enrich.enrich(spark, curated_dir, data_dir, folder)
+    return folder
+
+
+def _model_and_lookups(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    model_dir, mart_dir = scratch_folder(spark, "models"), scratch_folder(spark, "marts")
+    steps = [
+        lambda: modelling.train_delay_model(spark, data_dir, model_dir),
+        lambda: _store_lookups(spark, data_dir, mart_dir),
+    ]
+    in_parallel(spark, steps)
+    return model_dir, mart_dir
+
+
 def _airport_mart_dir(spark: SparkSession, data_dir: str) -> str:
     flights, places = read_flights(spark, data_dir), read_table(spark, data_dir, "airports")
     store = MartStore(spark, scratch_folder(spark, "marts"))

@@ -4,6 +4,7 @@ import json
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,13 +13,15 @@ from holdshort.errors import ValidationError
 from holdshort.ml import evaluation, features, models, queries, tuning
 from holdshort.ml.examples import TEST, TRAIN, check_split, random_split, read_examples
 from holdshort.ml.models import DelayModel, Experiment
-from holdshort.ml.preparation import fit_encoding, with_hot_positions
+from holdshort.ml.preparation import fit_encoding, value_of, with_hot_positions
+from holdshort.ml.trees import Trees
 from holdshort.plans import marts, modelling
-from holdshort.schema import FLIGHT_KEY
+from holdshort.plans.export import export_model
+from holdshort.schema import FLIGHT_KEY, source_name
 from holdshort.session import session_setting
 from holdshort.sources.marts import MartStore
 from holdshort.sources.tables import read_table, small_table, write_table
-from tests.building import write_tables
+from tests.building import numbered, write_tables
 from tests.comparing import assert_rows, held_out_auc, hour_baseline_auc, rows_of
 
 
@@ -29,7 +32,21 @@ def examples(spark, medium_dir):
 
 @pytest.fixture(scope="module")
 def planning_model(examples):
-    return Experiment.on(examples).train(models.boosted(4, 10), features.PLANNING)
+    return trained(examples)
+
+
+@pytest.fixture(scope="module")
+def saved(spark, medium_dir, planning_model, tmp_path_factory):
+    """The folders of the saved planning model and of the lookups."""
+    model_dir, mart_dir = (str(tmp_path_factory.mktemp(name)) for name in ("models", "marts"))
+    planning_model.save(spark, f"{model_dir}/{modelling.DELAY_MODEL}")
+    marts.store_lookups(MartStore(spark, mart_dir), read_flights(spark, medium_dir))
+    return model_dir, mart_dir
+
+
+def trained(examples):
+    trees = models.boosted(4, 10, min_leaf_rows=50)
+    return Experiment.on(examples).train_with_threshold(trees, features.PLANNING)
 
 
 def probabilities(model, flights):
@@ -65,18 +82,30 @@ def test_hot_positions_are_those_of_the_encoded_vector(spark):
     for row in with_hot_positions(fit_encoding(known).transform(unseen)).collect():
         assert row.hot_positions == list(row.features.toArray().nonzero()[0])
         assert row.vector_size == row.features.size == 8
-    assert fit_encoding(known, index_up_to=2).transform(unseen).first().features.size == 3 + 1 + 3
 
 
-def test_neither_test_labels_nor_row_order_change_a_model(examples, planning_model):
+def test_seventy_airlines_are_encoded_like_two(spark, tmp_path):
+    flights = [{"airline": f"A{n % 70}", "arrival_delay": 60 * (n % 70 == 69)} for n in range(700)]
+    many = random_split(read_examples(spark, write_tables(tmp_path, flights=numbered(flights))))
+    model = Experiment.on(many).train(models.boosted(2, 3), ["airline_code"])
+    assert model.pipeline.stages[-1].numFeatures == 70 + 1
+    assert model.score(many).where("(probability > 0.5) != (airline_code = 'A69')").isEmpty()
+
+
+def test_neither_test_labels_nor_row_order_nor_cores_change_a_model(
+    spark, monkeypatch, examples, planning_model
+):
     flipped = examples.withColumn("is_delayed", F.expr(f"if({TRAIN}, is_delayed, 1 - is_delayed)"))
-    other = Experiment.on(flipped.repartition(5)).train(models.boosted(4, 10), features.PLANNING)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    with session_setting(spark, "spark.sql.shuffle.partitions", "3"):
+        other = trained(flipped.repartition(5))
+    assert (other.threshold, other.partitions) == (planning_model.threshold, models.PARTITIONS)
     test = examples.where(TEST)
     assert_rows(probabilities(other, test), probabilities(planning_model, test))
 
 
 def test_a_model_cut_short_equals_one_trained_shorter(examples, planning_model):
-    shorter = Experiment.on(examples).train(models.boosted(4, 3), features.PLANNING)
+    shorter = Experiment.on(examples).train(models.boosted(4, 3, 50), features.PLANNING)
     test = examples.where(TEST)
     assert_rows(probabilities(planning_model.first_trees(3), test), probabilities(shorter, test))
 
@@ -112,10 +141,9 @@ def test_roc_auc_equals_counting_every_pair(spark):
 
 
 def test_a_saved_model_scores_flights_and_requests(
-    spark, tmp_path, medium_dir, examples, planning_model
+    spark, tmp_path, examples, planning_model, saved
 ):
-    model_dir, mart_dir, output_dir = (str(tmp_path / name) for name in ("models", "marts", "out"))
-    planning_model.save(spark, f"{model_dir}/{modelling.DELAY_MODEL}")
+    model_dir, mart_dir, output_dir = *saved, str(tmp_path / "out")
     reloaded = modelling.saved_delay_model(spark, model_dir)
     assert_rows(probabilities(reloaded, examples), probabilities(planning_model, examples))
 
@@ -123,7 +151,6 @@ def test_a_saved_model_scores_flights_and_requests(
     requests = [{}, {}, stormy_evening, {"destination": "AAA"}]
     requests = [{"request_id": number, **request} for number, request in enumerate(requests)]
     requests_dir = write_tables(tmp_path / "requests", risk_requests=requests)
-    marts.store_lookups(MartStore(spark, mart_dir), read_flights(spark, medium_dir))
     scored = modelling.score_requests(spark, requests_dir, model_dir, mart_dir, output_dir)
 
     calm, same, stormy = sorted(scored.collect())
@@ -134,6 +161,59 @@ def test_a_saved_model_scores_flights_and_requests(
     assert_rows(read_table(spark, output_dir, "rejected_requests").select("request_id"), [(3,)])
 
 
+def test_the_factors_add_up_to_each_request_s_risk(spark, tmp_path, medium_dir, saved):
+    factors = modelling.explain_requests(spark, medium_dir, *saved, str(tmp_path)).toPandas()
+    by_request = factors.sort_values("position").groupby("request_id")
+    log_odds = by_request.contribution.sum() + factors.base_log_odds.unique().item()
+    assert list(1 / (1 + np.exp(-log_odds))) == pytest.approx(list(by_request.probability.max()))
+    for _, five in by_request:
+        assert list(five.position) == [1, 2, 3, 4, 5]
+        assert five.contribution.abs().is_monotonic_decreasing
+
+    inputs = modelling.score_requests(spark, medium_dir, *saved, str(tmp_path)).toPandas()
+    shares = factors.pivot(index="request_id", columns="factor", values="contribution")
+    for factor, rate in (("airline", "airline_origin"), ("origin", "origin_hour")):
+        assert shares[factor].corr(inputs.set_index("request_id")[f"{rate}_delay_rate"]) > 0.3
+
+
+def test_the_bundle_is_scored_without_spark(
+    spark, tmp_path, medium_dir, examples, planning_model, saved
+):
+    stored = export_model(spark, medium_dir, saved[0], str(tmp_path))
+    listed = json.loads((tmp_path / "trees.json").read_text())
+    nodes = {(node["tree_no"], node["node_id"]): node for node in listed}
+
+    def leaf_value(flight, node):
+        while node["feature"]:
+            value, levels = flight[node["feature"]], node["left_levels"]
+            left = value in levels if levels else value <= node["split_value"]
+            node = nodes[node["tree_no"], node["left_id" if left else "right_id"]]
+        return node["leaf_value"]
+
+    scored = planning_model.predict(planning_model.preparation.apply(examples)).limit(300)
+    for row in scored.collect():
+        columns = {n: n if n in features.CATEGORIES else value_of(n) for n in features.PLANNING}
+        flight = {source_name(name): row[column] for name, column in columns.items()}
+        total = sum(leaf_value(flight, nodes[tree, 0]) for tree in range(1, 11))
+        assert 1 / (1 + math.exp(-total)) == pytest.approx(row.probability, abs=1e-9)
+    settings = json.loads((tmp_path / "model.json").read_text())
+    assert settings["train_rows"] + settings["test"]["test_rows"] == examples.count()
+    assert stored.count() == len(nodes) and settings["features"] == list(flight)
+
+
+def test_plain_trees_send_null_and_unseen_categories_where_the_model_does(spark, tmp_path):
+    times = {800: 0, 1300: 0, 1900: 0, 100: 60, 9999: 60}
+    flights = [{"scheduled_departure": at, "arrival_delay": late} for at, late in times.items()]
+    few = random_split(read_examples(spark, write_tables(tmp_path, flights=numbered(flights * 30))))
+    experiment = Experiment.on(few)
+    experiment.train(models.boosted(3, 2), ["time_of_day"]).save(spark, str(tmp_path / "model"))
+    model = DelayModel.load(spark, str(tmp_path / "model"))
+
+    rows = experiment.rows.union(experiment.rows.withColumn("time_of_day", F.lit("teatime")))
+    both = Trees.of(spark, model).with_log_odds(model.predict(rows)).toPandas()
+    assert list(1 / (1 + np.exp(-both.log_odds))) == pytest.approx(list(both.probability))
+
+
 def test_the_grid_search_never_reads_a_test_row(examples):
     settings = {"depths": (1, 3), "rounds": (3,)}
     trials = tuning.grid_search(examples, **settings)
@@ -149,7 +229,8 @@ def test_the_study_records_every_step(spark, tmp_path, small_dir, small_ensemble
     assert [step.step for step in steps] == list(range(8))
     assert [step.step for step in steps if step.auc_gain is None] == [0, 7]
     assert steps[0].threshold == steps[1].threshold == 0.5
-    assert steps[2].auc_gain == 0 and steps[2].f1 >= steps[1].f1
+    assert steps[2].auc_gain == 0
+    assert {round(100 * step.threshold) for step in steps} <= set(evaluation.THRESHOLDS)
     assert len({step.test_rows for step in steps[:7]}) == 1
     assert all(step.tp + step.fp + step.fn + step.tn == step.test_rows for step in steps)
 
