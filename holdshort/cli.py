@@ -12,10 +12,13 @@ from holdshort.errors import ValidationError
 from holdshort.plans import (
     curate,
     enrich,
+    export,
     ingest,
     live,
     marts,
     modelling,
+    month,
+    predictions,
     profiles,
     publish,
     refresh,
@@ -41,6 +44,7 @@ COMMANDS = {
     "refresh": refresh.refresh,
     "ingest": ingest.ingest,
     "curate": curate.curate,
+    "load-month": month.load_month,
     "map-stations": enrich.map_stations,
     "enrich": enrich.enrich,
     "marts": marts.build_marts,
@@ -50,6 +54,9 @@ COMMANDS = {
     "study": modelling.run_study,
     "day-of": modelling.compare_day_of,
     "score": modelling.score_requests,
+    "explain": modelling.explain_requests,
+    "export": export.export_model,
+    "predict": predictions.refresh_predictions,
     "cluster": profiles.cluster_airports,
     "cluster-search": profiles.search_cluster_count,
     "replay": live.replay_feed,
@@ -97,7 +104,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     if parameter.name == "name":
         command.add_argument("name", metavar="name", choices=named_queries())
     elif default is parameter.empty:
-        command.add_argument(parameter.name)
+        command.add_argument(parameter.name, type=parameter.annotation)
     elif isinstance(default, bool):
         command.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
     elif isinstance(default, tuple):

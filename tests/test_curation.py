@@ -5,11 +5,15 @@ from pathlib import Path
 
 import pytest
 
+from holdshort.cli import main
+from holdshort.curation import queries
 from holdshort.curation.columns import standardise
 from holdshort.curation.ledger import RowLedger
 from holdshort.errors import ValidationError
 from holdshort.plans.curate import curate
-from holdshort.sources.tables import read_table
+from holdshort.plans.month import stored_months
+from holdshort.schema import PERIOD
+from holdshort.sources.tables import read_table, write_table
 from tests.building import codes, leg, numbered, table, write_tables
 from tests.comparing import assert_rows
 
@@ -55,6 +59,51 @@ def test_the_raw_tables_are_never_overwritten(spark, tmp_path):
         curate(spark, raw_dir, f"file:{raw_dir}/")
 
 
+@pytest.mark.parametrize("job", [queries.flights_deduplicate, queries.curate_row_ledger])
+def test_a_missed_duplicate_fails_the_job(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr("holdshort.curation.flights.first_per_key", lambda rows, _key: rows)
+    with pytest.raises(ValidationError, match="2 rows instead of 1|stage deduplicated"):
+        job(spark, raw_folder(tmp_path, [{}, {}]))
+
+
+def test_a_broken_lookup_screen_fails_the_job_and_keeps_the_old_table(spark, tmp_path, monkeypatch):
+    def pass_everything(rows, _column, _lookup, _code, flag):
+        return rows.selectExpr("*", f"true AS {flag}")
+
+    write_table(spark.range(1), tmp_path / "curated", "flights")
+    monkeypatch.setattr("holdshort.curation.flights.flag_listed", pass_everything)
+    with pytest.raises(ValidationError, match="stage deduplicated"):
+        curate(spark, raw_folder(tmp_path, [{}, {"airline": "??"}]), str(tmp_path / "curated"))
+    assert_rows(read_table(spark, tmp_path / "curated", "flights"), [(0,)])
+
+
+def test_months_are_added_and_corrected_without_touching_the_others(spark, tmp_path):
+    store, lookups = tmp_path / "store", raw_folder(tmp_path, [])
+    for name in ("flights", "airlines", "airports"):
+        partitions = PERIOD if name == "flights" else ()
+        write_table(read_table(spark, lookups, name), store / "raw", name, partitions)
+    curate(spark, str(store / "raw"), str(store / "curated"))
+
+    def deliver(month, flights):
+        folder = write_tables(tmp_path / "delivery", flights=numbered(flights))
+        return main(["load-month", folder, "2015", str(month), str(store)])
+
+    def files_of_march():
+        return sorted(store.glob("*/*.parquet/month=3/*/*"))
+
+    assert deliver(3, NETWORK) == 0
+    march = files_of_march()
+    assert deliver(10, [OCTOBER[0], OCTOBER[1] | {"day": 32}]) == 0
+    assert_rows(stored_months(spark, store).where("month = 10"), [(2015, 10, 2, 1, 1, 1, 0, 0)])
+
+    assert deliver(10, [OCTOBER[0] | {"arrival_delay": 15}, OCTOBER[1]]) == 0
+    assert deliver(10, [*OCTOBER, {"month": 10, "year": 2016}]) == 1
+    assert deliver(10, [leg("10001", "10002", month=10, distance=999)]) == 1
+    months = [(2015, 3, 22, 22, 0, 2, 0, 100 / 24), (2015, 10, 2, 2, 0, 2, 50, 100 / 24)]
+    assert_rows(stored_months(spark, store), months)
+    assert files_of_march() == march != []
+
+
 @pytest.mark.parametrize("rows", [8, 11])
 def test_the_ledger_refuses_an_unexplained_loss_or_gain(rows):
     with pytest.raises(ValidationError, match="stage joined"):

@@ -6,13 +6,16 @@ import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 
+from holdshort.analytics.airports import cluster_map
 from holdshort.analytics.dashboard import Dashboard
 from holdshort.cli import main
 from holdshort.errors import ValidationError
 from holdshort.expected import expected_sql
+from holdshort.ml import features
 from holdshort.ml.examples import read_examples
 from holdshort.plans import marts
 from holdshort.plans.ingest import SOURCES
+from holdshort.plans.predictions import Release, describe_release
 from holdshort.plans.refresh import refresh
 from holdshort.sources.documents import DocumentStore
 from holdshort.sources.marts import MartStore
@@ -99,6 +102,27 @@ def test_later_jobs_read_the_enriched_layer(spark, lake, tmp_path):
     assert examples.count() == defaults.flights
 
 
+def test_predictions_are_released_together_or_not_at_all(
+    spark, lake, medium_dir, tmp_path, small_ensembles, monkeypatch
+):
+    command = ["predict", str(lake / "enriched"), medium_dir, str(tmp_path)]
+    assert main(command) == 0
+    release = Release.current(spark, str(tmp_path))
+    layers = {row.layer: row for row in describe_release(spark, release).collect()}
+    flights = read_table(spark, lake / "enriched", "flights")
+    labelled = flights.selectExpr("count(is_delayed)", "avg(is_delayed)").first()
+    assert layers["examples"][1:3] == pytest.approx(labelled) and layers["examples"].test_auc > 0.6
+    assert len(layers) == 5 and all(layer.row_count for layer in layers.values())
+
+    shown = Dashboard(DocumentStore(spark, release.documents), MartStore(spark, release.marts))
+    assert {"rate_route", "cluster_profiles", "delay_model_results"} < set(shown.documents.names())
+    on_map = cluster_map(shown.table("airport_metrics"))
+    assert on_map.count() == shown.mapped_airports(clustered_only=True).count() > 0
+
+    monkeypatch.setattr(features, "PLANNING", (*features.PLANNING, "dep_delay"))
+    assert main(command) == 1 and Release.current(spark, str(tmp_path)) == release
+
+
 def test_the_dashboard_orders_what_it_shows(dashboard):
     hours = [int(row.period) for row in dashboard.trend("hourly").collect()]
     assert hours == sorted(hours) and len(hours) > 10
