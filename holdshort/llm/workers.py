@@ -11,7 +11,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # Working arrays are some tens of times the size of their text, so a task takes this much at once.
 SLICE_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
@@ -40,11 +40,13 @@ def map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """The column of what `function` makes of each text; it sees a null text as an empty one."""
-    _ship_library(SparkSession.active().sparkContext)
+    _prepare(SparkSession.active())
 
     def in_slices(texts: pa.Array) -> pa.Array:
         parts = text_slices(texts, slice_bytes)
-        return pa.concat_arrays([function(texts[part].fill_null("")) for part in parts])
+        results = pa.concat_arrays([function(texts[part].fill_null("")) for part in parts])
+        _release_memory()
+        return results
 
     column = F.col(text) if isinstance(text, str) else text
     # Spark copies a deterministic call into every filter on its result, which repeats the work.
@@ -53,8 +55,13 @@ def map_texts(
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Turn the batches of each partition into other batches."""
-    _ship_library(df.sparkSession.sparkContext)
-    return df.mapInArrow(function, schema)
+    _prepare(df.sparkSession)
+
+    def whole_partition(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
+    return df.mapInArrow(whole_partition, schema)
 
 
 def map_groups(
@@ -64,21 +71,29 @@ def map_groups(
 
     The partitions are not merged, since a group of few bytes may still be much work.
     """
-    _ship_library(df.sparkSession.sparkContext)
+    _prepare(df.sparkSession)
     spread = df.repartition(shuffle_partitions(df), *keys)
     return spread.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back; a worker outlives its task, and would keep what it once needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 @functools.cache
-def _ship_library(context: SparkContext) -> None:
-    """Make this library importable on executors that do not have it installed."""
-    spark, package, content = SparkSession.active(), resources.files("holdshort"), io.BytesIO()
+def _prepare(spark: SparkSession) -> None:
+    """Send this library to the executors, and keep batches small unless the user has sized them."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * SLICE_BYTES)
+    package, content = resources.files("holdshort"), io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _sources(package, package.name):
             archive.writestr(name, source)
     path = f"{scratch_folder(spark, 'library')}.zip"
     files.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
+    spark.sparkContext.addPyFile(path)
 
 
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
