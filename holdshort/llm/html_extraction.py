@@ -8,7 +8,8 @@ passed up and down the tree let each node take the rest of the page into account
 import functools
 import re
 import zlib
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
 from itertools import chain
@@ -55,7 +56,7 @@ class ExtractionModel:
     def block_marginals(self, pages: Sequence[str]) -> list[list[tuple[str, float]]]:
         """For each of one or more pages, its text blocks and their chances of being content."""
         trees = [dom.parse(html) for html in pages]
-        joint = pair_marginals(_forest(trees), self.weights)
+        joint = pair_marginals(_forest(trees, _features), self.weights)
         chances = iter(joint[:, :, CONTENT].sum(axis=1).tolist())
         return [
             [(node.text, chance) for node, chance in zip(nodes, chances, strict=False) if node.text]
@@ -95,7 +96,9 @@ def fit_extraction(examples: Sequence[tuple[str, str]]) -> ExtractionModel:
         some = examples[start : start + _PAGES_PER_STEP]
         pages = [(dom.parse(html), text) for html, text in some]
         states = np.concatenate([_states(nodes, text) for nodes, text in pages])
-        batches.append((_forest([nodes for nodes, _ in pages]), states))
+        trees = [nodes for nodes, _ in pages]
+        # Each page is shown twice, so that tags and names learn to decide without any measure.
+        batches += [(_forest(trees, view), states) for view in (_markup_features, _features)]
     return ExtractionModel(fit_weights(batches, (_BUCKETS, len(STATES), len(STATES))))
 
 
@@ -117,30 +120,37 @@ def _states(nodes: list[dom.Node], text: str) -> list[int]:
     ]
 
 
-def _forest(trees: list[list[dom.Node]]) -> Forest:
+def _forest(trees: list[list[dom.Node]], features_of: Callable[[list[dom.Node]], list]) -> Forest:
     parents, depths, features = [], [], []
     for nodes in trees:
         first = len(parents)
         parents += [-1, *(first + node.parent for node in nodes[1:])]
         depths += [node.depth for node in nodes]
-        features += _features(nodes)
+        features += features_of(nodes)
     flat = np.fromiter(chain.from_iterable(features), np.int64)
     return Forest(np.array(parents), np.array(depths), flat, np.array([*map(len, features)]))
 
 
+def _markup_features(nodes: list[dom.Node]) -> list[tuple[int, ...]]:
+    """Each node's tag and names alone."""
+    return [_tag_features(node.tag, size="unknown") + _name_features(node.names) for node in nodes]
+
+
 def _features(nodes: list[dom.Node]) -> list[tuple[int, ...]]:
     """Each node's tag and names, and how much text, prose and links lie below it."""
     length = _subtree_sums(nodes, [len(node.text) for node in nodes])
     prose = _subtree_sums(nodes, [len(node.text) - node.linked for node in nodes])
     headlines = _subtree_sums(nodes, [node.tag == "h1" for node in nodes])
+    children = Counter(node.parent for node in nodes)
     features, side = [], "later" if headlines[0] else "nowhere"
     for node, all_text, unlinked, headline in zip(nodes, length, prose, headlines, strict=True):
-        measures = _measure_features(
+        measures = _tag_features(
             node.tag,
             size=all_text and min(max(all_text.bit_length() // 2, 2), 6),
             link_share=4 * (all_text - unlinked) // max(all_text, 1),
             page_share=5 * unlinked // (prose[0] + 1),
             headline="inside" if headline else side,
+            siblings=min(children[node.parent].bit_length() // 2, 3),
         )
         features.append(measures + _name_features(node.names))
         side = "earlier" if node.tag == "h1" else side
@@ -148,7 +158,7 @@ def _features(nodes: list[dom.Node]) -> list[tuple[int, ...]]:
 
 
 @functools.cache
-def _measure_features(tag: str, **measures: int | str) -> tuple[int, ...]:
+def _tag_features(tag: str, **measures: int | str) -> tuple[int, ...]:
     kind = "text" if tag == dom.TEXT else "element"
     measured = (f"{kind} {name}={value}" for name, value in measures.items())
     return _hashed([kind, f"<{tag}>", *measured])
@@ -164,8 +174,8 @@ def _name_features(names: str) -> tuple[int, ...]:
 
 @functools.lru_cache(maxsize=1 << 14)
 def _stems(names: str) -> set[str]:
-    """Words cut so that `comments` and `commentlist` meet `comment`."""
-    return {word.lower().removesuffix("s")[:6] for word in _NAME_WORD.findall(names)}
+    """The words in lower case and without a plural ending."""
+    return {word.lower().removesuffix("s") for word in _NAME_WORD.findall(names)}
 
 
 def _hashed(features: Iterable[str]) -> tuple[int, ...]:

@@ -21,10 +21,10 @@ _PASSAGES = {
     "section": 1,
     "interruption": 4,
 }
-_UNTELLING_NAMES = "box block a1 x cf clearfix left right large module item panel grid".split()
+_UNTELLING_NAMES = "box block a1 x clearfix left right module item panel grid list site".split()
 
 
-def starter_pages(count: int = 1000, seed: int = 7) -> list[tuple[str, str]]:
+def starter_pages(count: int = 2000, seed: int = 7) -> list[tuple[str, str]]:
     """Pairs of a page and its main text."""
     rng = random.Random(seed)
     return [_Page(rng).build() for _ in range(count)]
@@ -38,7 +38,8 @@ class _Page:
         self._clutter = rng.choice([0.15, 0.3, 0.5])
 
     def build(self) -> tuple[str, str]:
-        above = self._some(self._notice, self._header, self._menu, self._menu, self._advert)
+        above = self._some(self._header, chance=0.6) + self._some(self._menu, chance=0.6)
+        above += self._some(self._notice, self._advert)
         before = self._some(self._sidebar, self._advert, self._menu, chance=0.2)
         article = self._article() if self._chance(0.94) else ""
         after = self._some(self._comments, self._related, self._sidebar, self._advert, self._form)
@@ -51,13 +52,15 @@ class _Page:
         heading = "h1" if self._chance(0.7) else "h2"
         title = self._content(heading, min(self._longest, 12)) if self._chance(0.75) else ""
         body = "".join(self._passage() for _ in range(self._rng.choice([1, 1, 1, 2, 3, 5, 9, 14])))
+        if self._chance(0.05):
+            body += "".join(self._content("p", self._longest) for _ in range(120))
         if self._chance(0.15):
             return title + body
-        if title and self._chance(0.15):
-            title = f"<header>{title}</header>"
         if self._chance(0.25):
             body = self._part("section", body, plain=0.3)
         inside = self._some(self._related, self._footer, self._comments, self._form, chance=0.12)
+        if title and self._chance(0.12):
+            return f"<article><header>{title}</header>{body}{inside}</article>"
         return self._part("article", title + body + inside, plain=0.3)
 
     def _passage(self) -> str:

@@ -5,13 +5,13 @@ PARTS = {
     "wrapper": ("main div div", "page wrapper container layout row main content site inner col"),
     "article": ("article article main", "post entry story article content main-content text body"),
     "section": ("section div", "entry-content post-body article-body text section prose chapter"),
-    "header": ("header", "header masthead site-header top topbar banner branding logo"),
+    "header": ("header", "header masthead siteheader top topbar banner branding logo"),
     "menu": ("nav nav menu", "nav menu navbar navigation breadcrumb pagination pager tabs toc"),
     "sidebar": ("aside", "sidebar side-bar widget rail secondary complementary aside author-bio"),
-    "related": ("aside nav", "related recommended popular more-stories share social tags teaser"),
+    "related": ("aside nav", "related recommended popular trending share social tags teaser"),
     "advert": ("aside", "ad ads advert advertisement ad-slot sponsor sponsored promo banner"),
     "notice": ("dialog", "cookie consent notice alert popup modal gdpr paywall disclaimer overlay"),
     "form": ("form form search", "newsletter subscribe signup login search form respond"),
-    "comments": ("section", "comments comment-list discussion replies responses disqus reviews"),
+    "comments": ("section", "comments commentlist discussion replies responses disqus reviews"),
     "footer": ("footer", "footer site-footer foot bottom copyright legal colophon contentinfo"),
 }

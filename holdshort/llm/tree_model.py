@@ -53,7 +53,7 @@ def pair_marginals(forest: Forest, weights: np.ndarray) -> np.ndarray:
 def fit_weights(
     batches: Sequence[tuple[Forest, np.ndarray]],
     shape: tuple[int, int, int],
-    epochs: int = 40,
+    epochs: int = 20,
     rate: float = 0.3,
     penalty: float = 0.03,
 ) -> np.ndarray:

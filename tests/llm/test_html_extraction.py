@@ -30,7 +30,8 @@ LAYOUTS = {
         <div class="container"><div class="post">{STORY}</div><div class="sidebar">{REMARK}</div>
         </div><div class="cookie-notice">We use cookies.</div><div id="footer">All rights</div>""",
     "site name as headline": f"""<header><h1>The Daily</h1></header>
-        <div id="content">{STORY.replace("h1>", "h2>")}</div>""",
+        <div id="content">{STORY.replace("h1>", "h2>")}</div>
+        <div class="comments">{REMARK * 3}</div>""",
     "no hints": f"<div>{LINKS}</div><div>{STORY}</div><div>{LINKS}</div>",
     "long comments": f"""<article>{STORY}</article><section id="comments"><h2>Comments</h2>
         {f'<article class="comment">{REMARK}</article>' * 6}</section>""",
