@@ -5,12 +5,18 @@ WITH RECURSIVE split AS (
                '[^\x20\x09-\x0D]+'
            ) AS words
     FROM documents
-), sets AS (
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) place
+    FROM split
+), shingled AS (
     SELECT doc_id,
-           list_distinct(list_transform(
-               range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' ')
-           )) AS shingles
-    FROM split WHERE len(words) > 0
+           concat_ws(' ', word, lead(word, 1) OVER text, lead(word, 2) OVER text,
+                     lead(word, 3) OVER text, lead(word, 4) OVER text) AS shingle
+    FROM placed
+    WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n_words - 4, 1)
+), sets AS (
+    SELECT doc_id, list(DISTINCT shingle) AS shingles FROM shingled GROUP BY doc_id
 ), held AS (
     SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
 ), links AS (
