@@ -21,7 +21,7 @@ from holdshort.llm import runs
 from holdshort.llm.descent import sigmoid
 from holdshort.llm.labelled import training_sample
 from holdshort.llm.words import Words, ngram_hashes, scrambled
-from holdshort.llm.workers import map_texts, text_slices
+from holdshort.llm.workers import map_texts, release_memory, text_slices
 
 THRESHOLD = 0.3
 _WORD_ORDERS, _SHAPE_ORDERS = (1, 2), (1, 2, 3, 4)
@@ -115,7 +115,9 @@ def train_quality(
     classes, every text gets one score: the smoothed share of good labels, 0.5 without any.
     """
     bounds = settings.max_documents, settings.max_bytes, settings.seed
-    return fit_quality(*training_sample(docs, labels, label, *bounds), settings)
+    model = fit_quality(*training_sample(docs, labels, label, *bounds), settings)
+    release_memory()
+    return model
 
 
 def drop_poor(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -126,6 +128,7 @@ def drop_poor(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
 def fit_quality(texts: pa.Array, good: np.ndarray, settings: QualitySettings) -> QualityModel:
     """Train on texts held in memory."""
     indicators, good = Indicators.of(texts, settings.bucket_bits), good.astype(bool)
+    release_memory()
     plane = _fit_plane(indicators, good, settings)
     if good.all() or not good.any():
         return QualityModel(plane, 0.0, float(np.log((good.sum() + 1) / ((~good).sum() + 1))))

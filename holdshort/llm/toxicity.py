@@ -19,7 +19,7 @@ from holdshort.llm.descent import Adam, sigmoid
 from holdshort.llm.labelled import training_sample
 from holdshort.llm.recurrent import AttentionGru
 from holdshort.llm.words import Words, ngram_hashes, scrambled, string_hashes
-from holdshort.llm.workers import map_texts, text_slices
+from holdshort.llm.workers import map_texts, release_memory, text_slices
 
 THRESHOLD = 0.5
 _CHARACTER_GRAM = 5
@@ -112,7 +112,8 @@ class _Embeddings:
         From random vectors, a few dozen toxic examples are learned by heart through their rare
         words. So a vector starts near 0 unless toxic texts use it far more than chance explains.
         """
-        hashes, place = np.unique(hashes, return_inverse=True)
+        distinct = pa.array(hashes).dictionary_encode()
+        hashes, place = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
         uses = np.stack([np.bincount(place, by_label) for by_label in uses]) + 1e-6
         total, usual = uses.sum(axis=0), uses.sum(axis=1, keepdims=True) / uses.sum()
         surprise = (uses * np.log(uses / total / usual)).sum(axis=0)
@@ -183,7 +184,9 @@ def train_toxicity(
     toxic and a clean text with words, the model scores every text as nearly 0.
     """
     bounds = settings.max_documents, settings.max_bytes, settings.seed
-    return fit_toxicity(*training_sample(docs, labels, label, *bounds), settings)
+    model = fit_toxicity(*training_sample(docs, labels, label, *bounds), settings)
+    release_memory()
+    return model
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -196,14 +199,8 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, settings: ToxicitySettings)
     rng = np.random.default_rng(settings.seed)
     network = AttentionGru.random(2 * settings.embedding, settings.hidden, rng)
     parts = [_plain_words(texts[part]) for part in text_slices(texts)]
-    spellings, uses = _uses(parts, toxic)
-    gram_uses = np.repeat(uses, spellings.grams_per_word, axis=1)
-    model = ToxicityModel(
-        settings,
-        _Embeddings.starting(spellings.words, uses, settings),
-        _Embeddings.starting(spellings.grams, gram_uses, settings),
-        network,
-    )
+    model = ToxicityModel(settings, *_first_embeddings(*_uses(parts, toxic), settings), network)
+    release_memory()
     targets = toxic[np.concatenate([words.counts for words in parts]) > 0]
     if len(set(targets)) < 2:
         network.weights["intercept"][:] = -20
@@ -228,7 +225,7 @@ def _plain_words(texts: pa.Array) -> Words:
     return words.respelled(pc.ascii_trim(pc.utf8_lower(words.vocabulary), string.punctuation))
 
 
-def _uses(parts: list[Words], toxic: np.ndarray) -> tuple[_Spellings, np.ndarray]:
+def _uses(parts: list[Words], toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The distinct words, and how often clean and toxic texts use each.
 
     A word counts once for each word that precedes it, so repeated lines and copies add nothing.
@@ -238,12 +235,23 @@ def _uses(parts: list[Words], toxic: np.ndarray) -> tuple[_Spellings, np.ndarray
     codes = np.concatenate([words.codes + first for words, first in zip(parts, known, strict=True)])
     counts = np.concatenate([words.counts for words in parts])
     words = Words(vocabulary, codes, counts).respelled(vocabulary)
-    size = len(words.vocabulary)
-    pairs, uses = np.roll(words.codes, 1).astype(np.int64) * size + words.codes, []
+    size, uses = len(words.vocabulary), []
     for label in (0, 1):
-        ordered = np.sort(pairs[np.repeat(toxic == label, counts)])
-        uses.append(np.bincount(ordered[runs.changes(ordered)] % size, minlength=size))
-    return _Spellings.of(words.vocabulary), np.array(uses, np.int32)
+        codes = words.codes[np.repeat(toxic == label, counts)]
+        pairs = np.roll(codes, 1) * np.int64(size) + codes
+        pairs.sort()
+        uses.append(np.bincount(pairs[runs.changes(pairs)] % size, minlength=size))
+    return words.vocabulary, np.array(uses, np.int32)
+
+
+def _first_embeddings(
+    vocabulary: pa.Array, uses: np.ndarray, settings: ToxicitySettings
+) -> tuple[_Embeddings, _Embeddings]:
+    release_memory()
+    spellings = _Spellings.of(vocabulary)
+    gram_uses = np.repeat(uses, spellings.grams_per_word, axis=1)
+    words = _Embeddings.starting(spellings.words, uses, settings)
+    return words, _Embeddings.starting(spellings.grams, gram_uses, settings)
 
 
 def _worst_windows(model: ToxicityModel, cut: list[_Windows], trained: bool) -> _Windows:

@@ -1,7 +1,9 @@
 """Running numpy and Arrow code inside Spark tasks, on a bounded amount of text at a time."""
 
+import ctypes
 import functools
 import io
+import platform
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from importlib import resources
@@ -45,7 +47,7 @@ def map_texts(
     def in_slices(texts: pa.Array) -> pa.Array:
         parts = text_slices(texts, slice_bytes)
         results = pa.concat_arrays([function(texts[part].fill_null("")) for part in parts])
-        _release_memory()
+        release_memory()
         return results
 
     column = F.col(text) if isinstance(text, str) else text
@@ -59,7 +61,7 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: s
 
     def whole_partition(batches: Batches) -> Batches:
         yield from function(batches)
-        _release_memory()
+        release_memory()
 
     return df.mapInArrow(whole_partition, schema)
 
@@ -76,10 +78,11 @@ def map_groups(
     return spread.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
-def _release_memory() -> None:
-    """Hand freed memory back; a worker outlives its task, and would keep what it once needed."""
+def release_memory() -> None:
+    """Hand freed memory back; a process outlives its work, and would keep what it once needed."""
     pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 @functools.cache
