@@ -1,7 +1,6 @@
 """Running numpy and Arrow code inside Spark tasks, on a bounded amount of text at a time."""
 
 import ctypes
-import functools
 import io
 import platform
 import zipfile
@@ -9,10 +8,12 @@ from collections.abc import Callable, Iterator, Sequence
 from importlib import resources
 from importlib.resources.abc import Traversable
 from itertools import pairwise
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ Batches = Iterator[pa.RecordBatch]
 SLICE_BYTES = 2 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_supplied: WeakSet[SparkContext] = WeakSet()
+
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
     """Cut a column into runs of whole texts, each of at most `limit` bytes plus one text."""
@@ -85,11 +88,16 @@ def release_memory() -> None:
         ctypes.CDLL(None).malloc_trim(0)
 
 
-@functools.cache
 def _prepare(spark: SparkSession) -> None:
     """Send this library to the executors, and keep batches small unless the user has sized them."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, 2 * SLICE_BYTES)
+    if spark.sparkContext not in _supplied:
+        _send_library(spark)
+        _supplied.add(spark.sparkContext)
+
+
+def _send_library(spark: SparkSession) -> None:
     package, content = resources.files("holdshort"), io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _sources(package, package.name):
