@@ -115,7 +115,7 @@ class _Embeddings:
         distinct = pa.array(hashes).dictionary_encode()
         hashes, place = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
         uses = np.stack([np.bincount(place, by_label) for by_label in uses]) + 1e-6
-        total, usual = uses.sum(axis=0), uses.sum(axis=1, keepdims=True) / uses.sum()
+        total, usual = uses.sum(axis=0), uses.sum(axis=1, keepdims=True) / max(uses.sum(), 1)
         surprise = (uses * np.log(uses / total / usual)).sum(axis=0)
         excess = np.maximum(uses[1] / total - usual[1], 0) / usual[0]
         evidence = sigmoid(surprise - _SURPRISING) * excess**4
