@@ -1,6 +1,6 @@
 """The curated flights, the rows set aside on the way, and the ledger that accounts for both."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +15,9 @@ from holdshort.operators.duplicates import first_per_key, rows_with_key_hash
 from holdshort.operators.reshape import flag_listed
 from holdshort.schema import SOURCE_KEY
 from holdshort.session import in_parallel
+from holdshort.sources import files
 from holdshort.sources.scratch import materialize
-from holdshort.sources.tables import read_tables, write_table
+from holdshort.sources.tables import read_back, read_tables, write_new_table
 
 # What a flight is told of each of its airports, and the lookup column that it comes from.
 _PLACE = {
@@ -57,8 +58,13 @@ def deduplicate(raw: DataFrame) -> DataFrame:
 
 def write_deduplicated(raw: DataFrame, folder: str) -> DataFrame:
     """Store `deduplicate` as a folder's flights, if it has just one row for each distinct key."""
-    keys = raw.select(*SOURCE_KEY).distinct().count()
-    return write_table(deduplicate(raw), folder, "flights", expected_rows=keys)
+    spark, unique = raw.sparkSession, deduplicate(raw)
+    with files.staging_folder(spark, folder) as staging:
+        write = partial(write_new_table, unique, staging, "flights")
+        kept, keys = in_parallel(spark, [write, raw.select(*SOURCE_KEY).distinct().count])
+        require(kept == keys, f"deduplication left {kept} rows instead of {keys}")
+        files.swap_in(spark, staging, folder, files.names_in(spark, staging))
+    return read_back(unique, folder, "flights")
 
 
 class Curation:
