@@ -18,11 +18,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, and interprets it several times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Collecting a small list per group otherwise falls back to a sort from 128 groups on.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # Both slow down every query: one asks a remote class loader whenever code is generated, the
-    # other inspects the Python stack for every column expression.
-    "spark.sql.artifact.isolation.enabled": "false",
+    # It inspects the Python stack for every column expression, which slows down every query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
