@@ -24,6 +24,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
+# Where one JVM does all the work, it is tuned for throughput. A cluster brings its own tuning.
+LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    # With it, tasks ask a remote class loader whenever they compile generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 
 def build_session(
@@ -33,6 +39,8 @@ def build_session(
     builder = SparkSession.builder.appName("holdshort")
     if master:
         builder = builder.master(master)
+        if master.partition("[")[0] == "local":
+            builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
