@@ -25,6 +25,11 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return [tuple(map(_without_zone, row)) for row in zip(*columns, strict=True)]
 
 
+def types_of(df: DataFrame) -> str:
+    """The types of a frame's columns, in order and separated by spaces."""
+    return " ".join(kind for _, kind in df.dtypes)
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows equally often, in any order, with numbers equal to nine digits."""
     got = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)

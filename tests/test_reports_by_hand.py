@@ -19,7 +19,7 @@ from holdshort.weather import impact
 from holdshort.weather import queries as weather
 from holdshort.weather.reports import WEATHER_COLUMNS
 from tests.building import codes, leg, numbered, table, write_tables
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, types_of
 
 LATE, ALMOST_LATE = {"arrival_delay": 15}, {"arrival_delay": 14}
 CANCELLED = {"cancelled": 1, "arrival_delay": None}
@@ -31,10 +31,6 @@ def flown(spark):
     return lambda *changes: standardise(table(spark, "flights", numbered(changes)))
 
 
-def types_of(df):
-    return " ".join(kind for _, kind in df.dtypes)
-
-
 def test_the_airline_mart_shares_ranks_and_has_none_without_a_rate(spark, flown):
     flights = flown(
         LATE, ALMOST_LATE, CANCELLED, leg("BBB", "AAA", diverted=1, arrival_delay=99),
