@@ -6,12 +6,14 @@ piece then takes the slot that has its length and its rank among the pieces of t
 """
 
 import bisect
+import zlib
 from collections import defaultdict
 from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,33 +42,41 @@ class SlotRun(NamedTuple):
     first_offset: int
 
 
-def cut_pieces(docs: DataFrame, encoder: tokens.Encoder, capacity: int) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, encoder: tokens.Encoder, capacity: int, id_type: DTypeLike = tokens.ID_TYPE
+) -> DataFrame:
     """Encode each `text` and cut those longer than `capacity` ids into pieces of that length.
 
-    Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`
-    (see `tokens.ID_TYPE`). A null or empty text is one piece holding the end id. Every row counts
-    as a document, also with a null or repeated `doc_id`. Other columns are left out.
+    Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length`, the
+    `ids` as the bytes of `id_type`, and `ids_crc32`, their checksum as `tokens.ID_TYPE`. An id too
+    large for `id_type` fails. A null or empty text is one piece holding the end id. Every row
+    counts as a document, also with a null or repeated `doc_id`. Other columns are left out.
     """
 
     def cut(batches: Batches) -> Batches:
         for batch in batches:
             for part in text_slices(batch["text"], tokens.SLICE_BYTES):
                 ids, sizes = encoder.encode(batch["text"][part])
+                require(ids.max(initial=0) <= np.iinfo(id_type).max, f"an id exceeds {id_type}")
                 counts = -(-sizes // capacity)
                 owner, piece = runs.owners(counts), runs.ranges(np.zeros_like(counts), counts)
                 length = np.minimum(sizes[owner] - piece * capacity, capacity)
+                ends = np.cumsum(length)
+                checksums = [zlib.crc32(ids[a:b]) for a, b in zip(ends - length, ends, strict=True)]
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"][part].take(owner),
                         "piece": piece.astype(np.int32),
                         "start": piece * capacity,
                         "length": length,
-                        "ids": runs.as_binary(ids, length),
+                        "ids": runs.as_binary(ids.astype(id_type, copy=False), length),
+                        "ids_crc32": pa.array(checksums, pa.int64()),
                     }
                 )
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
-    return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
+    schema = "doc_id long, piece int, start long, length long, ids binary, ids_crc32 long"
+    return map_batches(texts, cut, schema)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -26,6 +26,8 @@ URL_RULES = (
 )
 SOURCE_WEIGHTS, MIX_BUDGET, MAX_EPOCHS = (5, 2, 1), 1.5, 2
 VOCABULARY = "word_bpe_49k.json"
+# All its ids fit in 16 bits, which halves what packed sequences take to shuffle and to store.
+PACKED_ID_TYPE = "<u2"
 SEQUENCE_LENGTH = 4096
 # The id after each document, in packed sequences and in token files.
 PACKED_END_ID, STORED_END_ID = 1, 2

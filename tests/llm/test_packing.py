@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from holdshort.errors import ValidationError
@@ -28,12 +29,12 @@ def best_fit_loads(lengths, capacity):
     return sorted(loads)
 
 
-def pieces_of(rows, plain_ids, capacity):
+def pieces_of(rows, plain_ids, capacity, id_type="<u4"):
     for doc_id, text in rows:
         ids = np.array([*plain_ids(text), 1], "<u4")
         for piece, start in enumerate(range(0, len(ids), capacity)):
             part = ids[start : start + capacity]
-            yield doc_id, piece, start, len(part), part.tobytes()
+            yield doc_id, piece, start, len(part), part.astype(id_type).tobytes(), zlib.crc32(part)
 
 
 def loads_of_gapless(packed):
@@ -48,7 +49,7 @@ def loads_of_gapless(packed):
 def test_ids_equal_those_of_whole_texts_whatever_is_remembered(name, monkeypatch):
     library = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], name)))
     encoder, chance = tokens.Encoder.from_file(name, end_id=2), random.Random(0)
-    for memory in (1 << 30, 1 << 30, 0):
+    for memory in (1 << 30, 1 << 30, 8_000, 8_000, 0):
         monkeypatch.setattr(tokens, "_MEMORY_BYTES", memory)
         texts = [*ODD_TEXTS, prose(chance, 500)]
         whole = library.encode_batch([text or "" for text in texts], add_special_tokens=False)
@@ -75,25 +76,35 @@ def test_the_plan_stays_small_for_a_trillion_pieces():
     assert len(plan) < 20_000 and sum(run.slots for run in plan) == sum(histogram.values())
 
 
-def test_odd_and_repeated_documents_end_up_whole_in_the_sequences(spark, spread_out, plain_ids):
+@pytest.mark.parametrize("width", [4, 2])
+def test_odd_and_repeated_documents_end_up_whole_in_the_sequences(
+    spark, spread_out, plain_ids, width
+):
     chance = random.Random(1)
     texts = [*ODD_TEXTS, "a " * 31, "a " * 32, *(prose(chance, n % 30) for n in range(200))]
     rows = [*enumerate(texts), *[(7, "the same row")] * 600, (None, "no id")]
     docs = with_clashing_columns(documents_by_id(spark, rows))
-    pieces = packing.cut_pieces(docs, tokens.Encoder.from_file(queries.VOCABULARY, 1), 32)
+    encoder, id_type = tokens.Encoder.from_file(queries.VOCABULARY, 1), f"<u{width}"
+    pieces = packing.cut_pieces(docs, encoder, 32, id_type)
     packed = packing.pack(with_clashing_columns(pieces), 32)
 
-    assert_rows(packed.select(pieces.columns), pieces_of(rows, plain_ids, 32))
+    assert_rows(packed.select(pieces.columns), pieces_of(rows, plain_ids, 32, id_type))
     placed = packed.toPandas()
     assert loads_of_gapless(placed) == best_fit_loads(placed.length, 32)
     joined = dict(packing.sequences(packed).select("sequence_id", "ids").collect())
     for piece in placed.itertuples():
-        assert joined[piece.sequence_id][4 * piece.offset :].startswith(piece.ids)
+        assert joined[piece.sequence_id][width * piece.offset :].startswith(piece.ids)
+
+
+def test_ids_too_large_for_their_type_are_refused(spark):
+    encoder = tokens.Encoder.from_file(queries.VOCABULARY, end_id=1 << 16)
+    with pytest.raises(PythonException, match="an id exceeds <u2"):
+        packing.cut_pieces(documents(spark, ["one"]), encoder, 8, "<u2").collect()
 
 
 def test_the_query_packs_every_piece_with_little_waste(spark, small_dir, plain_ids):
     rows = read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
-    expected = [(*piece, zlib.crc32(ids)) for *piece, ids in pieces_of(rows, plain_ids, 4096)]
+    expected = [(*piece, checksum) for *piece, _, checksum in pieces_of(rows, plain_ids, 4096)]
     packed = queries.packed_pieces(spark, small_dir)
     assert_rows(packed.drop("sequence_id", "offset"), expected)
     loads = loads_of_gapless(packed.toPandas())
