@@ -4,12 +4,17 @@ Every stage takes the session, what the stage before it kept, and the folder of
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdshort.llm import mixing, packing
 from holdshort.llm.jaccard_join import drop_near_duplicates
 from holdshort.llm.quality_classifier import drop_poor, train_quality
-from holdshort.llm.queries import PACKED_END_ID, SEQUENCE_LENGTH, VOCABULARY, mix_plan
+from holdshort.llm.queries import (
+    PACKED_END_ID,
+    PACKED_ID_TYPE,
+    SEQUENCE_LENGTH,
+    VOCABULARY,
+    mix_plan,
+)
 from holdshort.llm.tokens import Encoder
 from holdshort.llm.toxicity import drop_toxic, train_toxicity
 from holdshort.sources.scratch import materialize
@@ -37,9 +42,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece's token ids and its place in a sequence; `packing.sequences` joins them up."""
-    pieces = packing.cut_pieces(docs, Encoder.from_file(VOCABULARY, PACKED_END_ID), SEQUENCE_LENGTH)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_LENGTH)
+    """Each piece's 16-bit ids and its place in a sequence; `packing.sequences` joins them up."""
+    encoder = Encoder.from_file(VOCABULARY, PACKED_END_ID)
+    pieces = packing.cut_pieces(docs, encoder, SEQUENCE_LENGTH, PACKED_ID_TYPE)
+    return packing.pack(pieces, SEQUENCE_LENGTH)
 
 
 STAGES = [
