@@ -19,8 +19,8 @@ from holdshort.llm.words import Words
 ID_TYPE = np.dtype("<u4")
 # How much text is encoded at once.
 SLICE_BYTES = 4 << 20
-# A worker remembers the ids of this many bytes of words, and starts afresh beyond that.
-_MEMORY_BYTES = 48 << 20
+# A worker remembers the ids of this many bytes of words, and beyond that forgets the rarest.
+_MEMORY_BYTES = 16 << 20
 
 # A plain word is Latin letters followed by closing signs.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
@@ -69,7 +69,8 @@ class _RememberingTokenizer:
             self._spelling = [self._spelled(chr(code)) for code in range(0x100)]
             if self._ids(words).flatten().to_pylist() != expected:
                 self._spelling = None
-        self._forget()
+        self._known = pa.array([], pa.string())
+        self._known_ids, self._uses = self._ids(self._known), np.zeros(0, np.float32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self._by_word:
@@ -82,7 +83,7 @@ class _RememberingTokenizer:
     def _recall(self, vocabulary: pa.Array) -> pa.Array:
         """The ids of each of these distinct words, encoding those that were not met before."""
         if self._known.nbytes + self._known_ids.nbytes > _MEMORY_BYTES:
-            self._forget()
+            self._forget_rarest()
         found = pc.index_in(self._known, value_set=vocabulary)
         place = np.full(len(vocabulary), -1)
         place[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
@@ -91,11 +92,19 @@ class _RememberingTokenizer:
         unknown = vocabulary.take(new)
         self._known_ids = pa.concat_arrays([self._known_ids, self._ids(unknown)])
         self._known = pa.concat_arrays([self._known, unknown])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[place] += 1
         return self._known_ids.take(place)
 
-    def _forget(self) -> None:
-        self._known = pa.array([], pa.string())
-        self._known_ids = self._ids(self._known)
+    def _forget_rarest(self) -> None:
+        """Keep the most used words in most of the memory; their earlier uses then count less."""
+        order = np.argsort(-self._uses, kind="stable")
+        lengths = pc.binary_length(self._known).to_numpy(), self._known_ids.value_lengths()
+        # A word takes its letters, its ids and an offset in each of the two arrays.
+        sizes = lengths[0] + ID_TYPE.itemsize * (lengths[1].to_numpy() + 2)
+        kept = np.sort(order[np.cumsum(sizes[order]) <= 0.7 * _MEMORY_BYTES])
+        self._known, self._known_ids = self._known.take(kept), self._known_ids.take(kept)
+        self._uses = 0.9 * self._uses[kept]
 
     def _ids(self, texts: pa.Array) -> pa.Array:
         ids, ends, merge, spelling = array("I"), array("i", [0]), self._merge, self._spelling
