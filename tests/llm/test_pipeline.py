@@ -1,5 +1,8 @@
 """The corpus pipeline, stage by stage."""
 
+import zlib
+
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -53,6 +56,14 @@ def test_every_repeat_of_the_mix_is_packed(tables, plain_ids):
     assert_rows(tables["result"].groupBy("doc_id").sum("length"), expected.items())
 
 
+def test_the_packed_ids_are_those_of_the_texts(tables, plain_ids):
+    whole = {doc.doc_id: [*plain_ids(doc.text), 1] for doc in tables["source_mixing"].collect()}
+    for piece in tables["result"].collect():
+        expected = np.array(whole[piece.doc_id][piece.start : piece.start + piece.length], "<u4")
+        assert np.array_equal(np.frombuffer(piece.ids, "<u2"), expected)
+        assert piece.ids_crc32 == zlib.crc32(expected)
+
+
 @pytest.mark.parametrize("rows", [[], [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id")]])
 def test_odd_and_empty_tables_pass_through_all_stages(spark, tmp_path, rows):
     docs = write_table(with_clashing_columns(documents_by_id(spark, rows)), tmp_path, "documents")
