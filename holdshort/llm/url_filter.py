@@ -4,6 +4,7 @@ The model is a logistic regression on hashed character n-grams of host and path.
 scores and the rules are all Spark SQL expressions, and judging a table needs no shuffle.
 """
 
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
@@ -19,6 +20,7 @@ ALLOW, BLOCK = "allow", "block"
 # Weights are rounded on their way into a plan, which keeps it small.
 _DECIMALS = 3
 _PARTS = "://([^/?#]*)([^?#]*)"
+_RANKED_RULES = "array<struct<rank int, verdict string, host string, path string>>"
 
 
 class UrlRule(NamedTuple):
@@ -126,15 +128,21 @@ def judge_urls(
 
 
 def _best_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
+    """Rules are hashed by host, so a URL meets few besides those of the domains that it is in."""
     ranked = sorted(rules, key=lambda r: (-len(r.host + r.path), -len(r.host), r.verdict != BLOCK))
-    fields = "struct<verdict string, host string, path string>"
-    table = constant_array((rule._asdict() for rule in ranked), fields)
-
-    def fits(rule: Column) -> Column:
-        within = (host == rule.host) | host.endswith(F.concat(F.lit("."), rule.host))
-        return within & path.startswith(rule.path)
-
-    return F.get(F.filter(table, fits), 0)
+    buckets: list[list[dict]] = [[] for _ in range(len(ranked) + 1)]
+    for rank, rule in enumerate(ranked):
+        place = zlib.crc32(rule.host.encode()) % len(buckets)
+        buckets[place].append({"rank": rank, **rule._asdict()})
+    table = constant_array(buckets, _RANKED_RULES)
+
+    def fitting(domain: Column) -> Column:
+        bucket = table[(F.crc32(domain.cast("binary")) % len(buckets)).cast("int")]
+        return F.filter(bucket, lambda rule: (rule.host == domain) & path.startswith(rule.path))
+
+    depths = sorted({rule.host.count(".") + 1 for rule in rules}) or [1]
+    domains = F.array(*(F.substring_index(host, ".", -depth) for depth in depths))
+    return F.array_min(F.flatten(F.transform(domains, fitting)))
 
 
 def _features(host: Column, path: Column, settings: UrlSettings) -> Column:

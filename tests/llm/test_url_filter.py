@@ -1,10 +1,13 @@
 """URL rules worked out by hand, and the model on URLs that it has not seen. All are made up."""
 
+import random
+
 import pytest
 
 from holdshort.llm.queries import URL_RULES
 from holdshort.llm.url_examples import starter_urls
 from holdshort.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, train_url_model
+from holdshort.sources.scratch import materialize
 from holdshort.sources.tables import read_table, small_table
 from tests.comparing import assert_rows
 from tests.llm.corpus import with_clashing_columns
@@ -66,6 +69,27 @@ def test_of_equally_long_rules_the_longer_host_then_the_block_wins(spark, untrai
     assert_rows(judged.select("rule", "verdict"), [("a.org/", BLOCK)])
 
 
+def test_a_long_list_of_rules_gives_what_trying_each_one_does(spark, untrained):
+    chance = random.Random(0)
+
+    def place(labels):
+        host = ".".join(chance.choices(["", "é", *"abcdefgh", "ab"], k=chance.randint(2, labels)))
+        return host, "/" + "".join(chance.choices("xyz", k=chance.randint(1, 4)))
+
+    def strength(rule):
+        return len(rule.host + rule.path), len(rule.host), rule.verdict == BLOCK
+
+    def best(host, path):
+        fits = (r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path))
+        rule = max(fits, key=strength, default=None)
+        return (rule.host + rule.path, rule.verdict) if rule else (None, ALLOW)
+
+    rules = [UrlRule(chance.choice([ALLOW, BLOCK]), *place(5)) for _ in range(10_000)]
+    expected = [(f"http://{h}{p}", *best(h, p)) for h, p in (place(7) for _ in range(500))]
+    stored = materialize(pages(spark, [url for url, *_ in expected]), "pages")
+    assert_rows(judge_urls(stored, rules, untrained).select("url", "rule", "verdict"), expected)
+
+
 def test_the_model_judges_unseen_urls(spark, model):
     unseen = starter_urls(spark, 9000).join(starter_urls(spark), "url", "anti")
     judged = judge_urls(unseen, [], model)
