@@ -10,6 +10,7 @@ from holdshort.curation.columns import standardise
 from holdshort.curation.flights import Curation
 from holdshort.operators.duplicates import first_per_key
 from holdshort.operators.nearest import nearest_site
+from holdshort.plans.curate import write_curated
 from holdshort.schema import SOURCE_KEY
 from holdshort.session import session_setting
 from holdshort.sources.tables import read_table, read_tables, write_table
@@ -41,6 +42,21 @@ def test_a_mart_scans_the_flights_once(spark, small_dir, plan_of, mart):
     assert len(re.findall(r"Location: .*flights\.parquet", plan)) == 1 and "Subquery" not in plan
 
 
+def test_curation_reads_the_raw_flights_at_most_four_times(spark, small_dir, tmp_path):
+    raw, *lookups = read_tables(spark, small_dir, "flights", "airlines", "airports")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    curation = Curation(raw.mapInArrow(counted, raw.schema), *lookups)
+    curation.recovery.is_accepted()
+    write_curated(curation, str(tmp_path))
+    assert 1 <= rows_read.value / raw.count() <= 4
+
+
 def test_flights_without_a_time_are_spread_over_the_weather_join(spark, small_dir):
     untimed = standardise(table(spark, "flights", numbered([{"day": 32}] * 400)))
     with (
