@@ -1,0 +1,205 @@
+"""Gradient boosting for many millions of rows, giving the kind of model that MLlib's gives.
+
+MLlib keeps hundreds of bytes for a row and visits every position of its vector at every level of
+every tree. Here Spark keeps about 30 bytes for it. One job per level sums histograms over all
+partitions, and only for the smaller child of each split, as the other is its parent's remainder.
+"""
+
+import json
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+from pyspark import RDD, StorageLevel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.sql import DataFrame, SparkSession
+
+from holdshort.ml.binned import PIECE_SCHEMA, RESIDUAL_UNIT, Feature, Layout, Node
+from holdshort.operators.sampling import draw
+from holdshort.sources import files
+from holdshort.sources.scratch import scratch_folder, shared_folder
+from holdshort.sources.tables import small_table
+
+# The edges of the bins come from about this many rows; the trees learn from all rows.
+EDGE_ROWS = 20_000
+
+_LEAST_TASK_ROWS, _MOST_TASK_ROWS = 400_000, 2_000_000
+_SUMS_PER_TASK = 32
+_ROUNDS_PER_CHECKPOINT = 20
+_LEAST_GAIN = 1e-14
+_SAVED_SCHEMAS = {
+    "treesMetadata": "treeID int, metadata string, weights double",
+    "data": (
+        "treeID int, nodeData struct<id int, prediction double, impurity double,"
+        " impurityStats array<double>, rawCount bigint, gain double, leftChild int, rightChild int,"
+        " split struct<featureIndex int, leftCategoriesOrThreshold array<double>,"
+        " numCategories int>>"
+    ),
+}
+
+
+@dataclass(frozen=True)
+class Booster:
+    """A classifier's rounds, depth, bins, step, sampling, split minima and seed, put to work."""
+
+    classifier: GBTClassifier
+    late_weight: float
+
+    def fit(
+        self,
+        train: DataFrame,
+        rows: int,
+        key: Sequence[str],
+        categories: Mapping[str, int],
+        numbers: Sequence[str],
+    ) -> GBTClassificationModel:
+        """A model for vectors of the one-hot `categories`, of these sizes, and then the `numbers`.
+
+        All draws follow from a row's `key` and all sums are exact, so neither the order of the
+        `rows` nor their partitions change the model.
+        """
+        spark, seed = train.sparkSession, self.classifier.getSeed()
+        features = [Feature(name, size) for name, size in categories.items()]
+        sample = train.where(draw(key, seed, "edges") < EDGE_ROWS / rows).select(*numbers).toArrow()
+        for name in numbers:
+            edges = _edges(sample[name].to_numpy(), self.classifier.getMaxBins())
+            features.append(Feature(name, len(edges) + 1, edges))
+        layout = Layout.of(features)
+
+        late = train[self.classifier.getLabelCol()].alias("late")
+        lot = (draw(key, seed, "rounds") * 2**32).cast("bigint").alias("lot")
+        pieces = train.select(*categories, *numbers, late, lot)
+        pieces = pieces.mapInArrow(layout.pieces, PIECE_SCHEMA).repartition(_tasks(spark, rows))
+        shared_folder(spark)
+        trees = self._trees(pieces.rdd.mapPartitions(layout.blocks), layout)
+        return self._as_model(spark, features, trees)
+
+    def _step(self, number: int) -> float:
+        return self.classifier.getStepSize() if number else 1.0
+
+    def _trees(self, blocks: RDD, layout: Layout) -> list[list[Node]]:
+        chance = np.random.default_rng(self.classifier.getSeed() % 2**64)
+        mixers = chance.integers(2**32, size=self.classifier.getMaxIter(), dtype=np.uint32) | 1
+        trees, kept = [], []
+        try:
+            for number, mixer in enumerate(mixers):
+                kept.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+                if number and number % _ROUNDS_PER_CHECKPOINT == 0:
+                    blocks.checkpoint()
+                # The first tree fits the labels as -1 and 1, which is half of their residuals.
+                unit = RESIDUAL_UNIT if number else RESIDUAL_UNIT / 2
+                trees.append(tree := self._tree(blocks, layout, mixer, unit))
+                if number:
+                    kept.pop(0).unpersist()
+                blocks = blocks.mapPartitions(partial(layout.advanced, tree, self._step(number)))
+        finally:
+            for earlier in kept:
+                earlier.unpersist()
+        return trees
+
+    def _tree(self, blocks: RDD, layout: Layout, mixer: np.uint32, unit: float) -> list[Node]:
+        """Grow one regression tree on the residuals, level by level."""
+        tree, share = [Node()], self.classifier.getSubsamplingRate()
+        stages = max(1, math.ceil(math.log(blocks.getNumPartitions(), _SUMS_PER_TASK)))
+        sizes = [feature.bins for feature in layout.features]
+        owners, starts = np.repeat(range(len(sizes)), sizes), np.cumsum([0, *sizes])
+        is_category = np.repeat([feature.edges is None for feature in layout.features], sizes)
+
+        def measured(leaves: list[int]) -> dict[int, np.ndarray]:
+            parts = blocks.mapPartitions(partial(layout.histograms, tree, leaves, mixer, share))
+            return dict(zip(leaves, parts.treeReduce(np.add, stages), strict=True))
+
+        def figures(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            weight, residual = sums[:, 0] + self.late_weight * sums[:, 1]
+            return sums[0].sum(0), weight, unit * residual / np.where(weight > 0, weight, 1)
+
+        level = measured([0])
+        tree[0] = Node(0, *(figure.item() for figure in figures(level[0][..., : sizes[0]].sum(2))))
+        for depth in range(1, self.classifier.getMaxDepth() + 1):
+            siblings = {}
+            for number, histogram in level.items():
+                total = histogram[..., : sizes[0]].sum(2, keepdims=True)
+                below = histogram.cumsum(2) - owners * total
+                left = np.where(is_category, total - histogram, below)
+                sides = figures(left), figures(total - left)
+                gains = self._gains(*sides)
+                best = gains.argmax()
+                if gains[best] < max(_LEAST_GAIN, self.classifier.getMinInfoGain()):
+                    continue
+                test = {"feature": int(owners[best]), "bin": int(best - starts[owners[best]])}
+                tree[number] = tree[number]._replace(gain=gains.item(best), left=len(tree), **test)
+                tree += [Node(depth, *(figure.item(best) for figure in side)) for side in sides]
+                smaller, larger = sorted((len(tree) - 2, len(tree) - 1), key=lambda n: tree[n].rows)
+                siblings[smaller] = larger, histogram
+            if not siblings or depth == self.classifier.getMaxDepth():
+                break
+            level = measured(list(siblings))
+            level |= {larger: both - level[smaller] for smaller, (larger, both) in siblings.items()}
+        return tree
+
+    def _gains(self, left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
+        """By how much each split lowers the weighted variance; 0 if a side has too few rows."""
+        rows, weights, means = (np.array(pair) for pair in zip(left, right, strict=True))
+        allowed = rows.min(0) >= self.classifier.getMinInstancesPerNode()
+        spread = weights.prod(0) * (means[0] - means[1]) ** 2
+        return np.divide(spread, weights.sum(0) ** 2, out=np.zeros_like(spread), where=allowed)
+
+    def _as_model(
+        self, spark: SparkSession, features: Sequence[Feature], trees: Sequence[Sequence[Node]]
+    ) -> GBTClassificationModel:
+        """Hand the trees to MLlib as a saved model, which is its one way of taking them in bulk."""
+        folder = scratch_folder(spark, "trees")
+        slots = np.cumsum([0, *(f.bins if f.edges is None else 1 for f in features)]).tolist()
+
+        def described(kind: str, **more: object) -> str:
+            origin = {"uid": self.classifier.uid, "timestamp": 0, "sparkVersion": spark.version}
+            blank = {"class": f"org.apache.spark.ml.{kind}", "paramMap": {}, "defaultParamMap": {}}
+            return json.dumps(origin | blank | more)
+
+        def nodes(tree: Sequence[Node]) -> Iterator[tuple]:
+            for number, node in enumerate(tree):
+                if node.left is None:
+                    links = -1, -1, (-1, [], -1)
+                elif (edges := features[node.feature].edges) is None:
+                    links = node.left, node.left + 1, (slots[node.feature] + node.bin, [0.0], 2)
+                else:
+                    links = node.left, node.left + 1, (slots[node.feature], [edges[node.bin]], -1)
+                # Gains need no sums of squares, so a node's own impurity is not known.
+                sums = [node.weight, node.weight * node.value, math.nan]
+                yield number, node.value, math.nan, sums, node.rows, node.gain, *links
+
+        member = described("regression.DecisionTreeRegressionModel")
+        members = [(number, member, self._step(number)) for number in range(len(trees))]
+        data = [(number, node) for number, tree in enumerate(trees) for node in nodes(tree)]
+        for name, rows in (("treesMetadata", members), ("data", data)):
+            table = small_table(spark, rows, _SAVED_SCHEMAS[name])
+            table.coalesce(1).write.parquet(files.child(folder, name))
+        ensemble = described(
+            "classification.GBTClassificationModel",
+            paramMap={p.name: value for p, value in self.classifier.extractParamMap().items()},
+            numFeatures=slots[-1],
+            numTrees=len(trees),
+        )
+        files.write_bytes(spark, files.child(folder, "metadata", "part-00000"), ensemble.encode())
+        return GBTClassificationModel.load(folder)
+
+
+def _edges(values: np.ndarray, bins: int) -> np.ndarray:
+    """Midpoints between neighbouring values that cut them into at most so many even bins."""
+    distinct, counts = np.unique(values, return_counts=True)
+    midpoints = (distinct[:-1] + distinct[1:]) / 2
+    if len(distinct) <= bins:
+        return midpoints
+    # A very common value, such as a fill, must not use up the edges of many bins.
+    running = np.minimum(counts, len(values) / bins).cumsum()
+    cuts = np.searchsorted(running, np.arange(1, bins) * running[-1] / bins)
+    return midpoints[np.unique(cuts.clip(max=len(midpoints) - 1))]
+
+
+def _tasks(spark: SparkSession, rows: int) -> int:
+    """Whole waves of tasks that are of bounded size, but large enough to be worth starting."""
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(rows / (cores * _MOST_TASK_ROWS))
+    return min(cores * waves, math.ceil(rows / _LEAST_TASK_ROWS))
