@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from holdshort.analytics import queries as analytics
 from holdshort.curation.columns import standardise
-from holdshort.curation.flights import Curation
+from holdshort.curation.flights import Curation, deduplicate
+from holdshort.operators import duplicates
 from holdshort.operators.duplicates import first_per_key
 from holdshort.operators.nearest import nearest_site
 from holdshort.plans.curate import write_curated
@@ -17,6 +18,7 @@ from holdshort.sources.tables import read_table, read_tables, write_table
 from holdshort.weather import queries as weather
 from holdshort.weather.joins import with_weather
 from tests.building import numbered, table
+from tests.comparing import assert_rows, rows_of
 
 
 @pytest.fixture
@@ -29,6 +31,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def sorted_rows(monkeypatch):
+    """How many flights each deduplication sorts."""
+    counts = []
+
+    def counted(rows, key):
+        counts.append(rows.count())
+        return first_per_key(rows, key)
+
+    monkeypatch.setattr("holdshort.curation.flights.first_per_key", counted)
+    return counts
+
+
 def test_a_report_reads_only_the_columns_it_needs(spark, small_dir, plan_of):
     plan = plan_of(analytics.delay_distribution(spark, small_dir))
     assert "ReadSchema: struct<arrival_delay:int,diverted:int,cancelled:int>" in plan
@@ -85,6 +100,18 @@ def test_copies_of_a_key_are_cut_down_before_the_shuffle(spark, small_dir, plan_
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+@pytest.mark.parametrize("hashes, contested", [(2, 4), (1, 53)])
+def test_only_repeated_flights_are_sorted_unless_they_are_too_many_to_list(
+    spark, monkeypatch, sorted_rows, hashes, contested
+):
+    monkeypatch.setattr(duplicates, "BROADCAST_HASHES", hashes)
+    copies = [{"flight_number": 1, "tail_number": "N0"}, {"airline": None}, {"airline": None}]
+    raw = table(spark, "flights", numbered([{}] * 50) + copies)
+    unique = deduplicate(raw)
+    assert unique.dtypes == raw.dtypes and sorted_rows == [contested]
+    assert_rows(unique, rows_of(first_per_key(raw, SOURCE_KEY)))
+
+
 def test_the_nearest_site_is_found_by_equi_joins(spark, small_dir, plan_of):
     places = read_table(spark, small_dir, "airports").selectExpr(
         "iata_code", "latitude AS lat", "longitude AS lon"
