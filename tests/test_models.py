@@ -104,6 +104,25 @@ def test_neither_test_labels_nor_row_order_nor_cores_change_a_model(
     assert_rows(probabilities(other, test), probabilities(planning_model, test))
 
 
+@pytest.mark.parametrize("classifier", [models.forest, models.logistic])
+def test_more_training_rows_make_more_tasks_not_larger_ones(
+    spark, tmp_path, monkeypatch, small_ensembles, classifier
+):
+    flights = numbered([{"arrival_delay": 0}, {"arrival_delay": 60}] * 700)
+    many = random_split(read_examples(spark, write_tables(tmp_path, flights=flights)))
+    estimator, sizes = classifier(), {}
+    fit = estimator.fit
+
+    def watched(vectors):
+        sizes.update(vectors.groupBy(F.spark_partition_id()).count().collect())
+        return fit(vectors)
+
+    monkeypatch.setattr(models, "PARTITION_ROWS", 100)
+    monkeypatch.setattr(estimator, "fit", watched)
+    Experiment.on(many).train(estimator, features.BASE)
+    assert sum(sizes.values()) == many.where(TRAIN).count() and max(sizes.values()) < 150
+
+
 def test_a_model_cut_short_equals_one_trained_shorter(examples, planning_model):
     shorter = Experiment.on(examples).train(models.boosted(4, 3, 50), features.PLANNING)
     test = examples.where(TEST)
