@@ -17,7 +17,7 @@ from holdshort.session import session_setting
 from holdshort.sources.tables import read_table, read_tables, write_table
 from holdshort.weather import queries as weather
 from holdshort.weather.joins import with_weather
-from tests.building import numbered, table
+from tests.building import codes, numbered, table
 from tests.comparing import assert_rows, rows_of
 
 
@@ -112,6 +112,13 @@ def test_only_repeated_flights_are_sorted_unless_they_are_too_many_to_list(
     assert_rows(unique, rows_of(first_per_key(raw, SOURCE_KEY)))
 
 
+def test_curation_sorts_only_repeated_and_faulty_flights(spark, sorted_rows):
+    raw = table(spark, "flights", numbered([{}] * 50 + [{"day": 32}]) + [{"flight_number": 1}])
+    lookups = table(spark, "airlines", codes("AA")), table(spark, "airports", codes("AAA", "BBB"))
+    curation = Curation(raw, *lookups)
+    assert (curation.flights.count(), curation.quarantine().count(), sorted_rows) == (50, 1, [3])
+
+
 def test_the_nearest_site_is_found_by_equi_joins(spark, small_dir, plan_of):
     places = read_table(spark, small_dir, "airports").selectExpr(
         "iata_code", "latitude AS lat", "longitude AS lon"
