@@ -7,7 +7,7 @@ from pyspark.sql.types import DoubleType, IntegralType, LongType, StringType
 
 from holdshort.functions.expressions import named, sql_text
 from holdshort.schema import PERIOD
-from holdshort.session import in_parallel
+from holdshort.session import OPEN_FILES, in_parallel, session_setting
 from holdshort.sources import csv_files, files
 from holdshort.sources.tables import write_table
 
@@ -30,7 +30,8 @@ def ingest(spark: SparkSession, source_dir: str, raw_dir: str) -> dict[str, Data
     skip that pass, and fail if the source no longer fits.
     """
     loads = [partial(_load, spark, source_dir, raw_dir, name) for name in SOURCES]
-    return dict(zip(SOURCES, in_parallel(spark, loads), strict=True))
+    with session_setting(spark, *OPEN_FILES):
+        return dict(zip(SOURCES, in_parallel(spark, loads), strict=True))
 
 
 def _load(spark: SparkSession, source_dir: str, raw_dir: str, name: str) -> DataFrame:

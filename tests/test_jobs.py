@@ -14,9 +14,11 @@ from holdshort.expected import expected_sql
 from holdshort.ml import features
 from holdshort.ml.examples import read_examples
 from holdshort.plans import marts
-from holdshort.plans.ingest import SOURCES
+from holdshort.plans.curate import curate
+from holdshort.plans.ingest import SOURCES, ingest
 from holdshort.plans.predictions import Release, describe_release
 from holdshort.plans.refresh import refresh
+from holdshort.session import session_setting
 from holdshort.sources.documents import DocumentStore
 from holdshort.sources.marts import MartStore
 from holdshort.sources.tables import read_table
@@ -82,6 +84,25 @@ def test_a_failed_code_recovery_stores_nothing_after_raw(spark, tmp_path):
     assert [layer.name for layer in (tmp_path / "lake").iterdir()] == ["raw"]
 
 
+def test_flights_are_written_to_their_months_without_a_sort(spark, tmp_path, monkeypatch):
+    changes = {"flights": [{}], "airlines": codes("AA"), "airports": codes("AAA", "BBB")}
+    source = deliver(tmp_path, {name: arrow_table(name, rows) for name, rows in changes.items()})
+    setting, writer = "spark.sql.maxConcurrentOutputFileWriters", type(spark.range(0).write)
+    write, open_files = writer.parquet, []
+
+    def watched(self, path, **options):
+        if options.get("partitionBy"):
+            open_files.append(int(spark.conf.get(setting)))
+        write(self, path, **options)
+
+    monkeypatch.setattr(writer, "parquet", watched)
+    with session_setting(spark, setting, "0"):
+        ingest(spark, source, str(tmp_path / "raw"))
+        curate(spark, str(tmp_path / "raw"), str(tmp_path / "curated"))
+        assert spark.conf.get(setting) == "0"
+    assert len(open_files) == 3 and min(open_files) > 12
+
+
 def test_marts_that_miss_a_flight_or_a_rate_do_not_reconcile(spark, lake, dashboard):
     flights = read_table(spark, lake / "curated", "flights")
     stored = {name: dashboard.marts.read(name) for name in marts.COMPLETE_MARTS}
