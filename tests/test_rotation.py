@@ -1,10 +1,12 @@
 """One aircraft's day, worked out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from holdshort.operators import ordering
 from holdshort.rotation.legs import Rotations
 from tests.building import leg, numbered, table
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 
 
 def timed(departure, arrival, delay, **others):
@@ -55,3 +57,23 @@ def test_a_leg_that_is_not_late_ends_a_chain(rotations):
         rotations.delay_chains().drop("tail_number", "year", "month", "root_airline"),
         [(9, 1, "AAA", 20, 2, 35, "CCC"), (9, 4, "CCC", 60, 3, 65, "DDD")],
     )
+
+
+@pytest.fixture
+def fleet(spark):
+    """Fifty aircraft for each core, each with two late legs."""
+    tails = [f"N{number}" for number in range(50 * spark.sparkContext.defaultParallelism)]
+    legs = [timed(hour, hour + 100, 30, tail_number=tail) for tail in tails for hour in (600, 900)]
+    return table(spark, "flights", numbered(legs))
+
+
+def largest_task(df):
+    return max(rows for _, rows in df.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_more_legs_take_more_tasks_and_not_larger_ones(monkeypatch, fleet):
+    expected = rows_of(Rotations.of_raw(fleet).with_inbound())
+    monkeypatch.setattr(ordering, "TASK_ROWS", 20)
+    legs = Rotations.of_raw(fleet).with_inbound()
+    assert_rows(legs, expected)
+    assert largest_task(legs.where("leg_number > 0")) < 60
