@@ -272,3 +272,16 @@ def test_the_inbound_aircraft_improves_the_forecast(spark, tmp_path, medium_dir,
     assert "prev_arr_delay" in sorted(importances, key=importances.get)[-5:]
     saved = DelayModel.load(spark, str(tmp_path / modelling.DAY_OF_MODEL))
     assert saved.features == features.DAY_OF
+
+
+def test_an_export_scores_the_kept_examples_once_and_needs_no_flights(
+    spark, tmp_path, monkeypatch, small_dir, small_ensembles
+):
+    model_dir, kept, absent = (str(tmp_path / name) for name in ("models", "kept", "absent"))
+    examples = modelling.train_delay_model(spark, small_dir, model_dir, examples_dir=kept)
+    expected = Experiment.on(examples).assess(modelling.saved_delay_model(spark, model_dir))
+    passes, predict = [], DelayModel.predict
+    monkeypatch.setattr(DelayModel, "predict", lambda *given: passes.append(1) or predict(*given))
+    export_model(spark, absent, model_dir, str(tmp_path / "bundle"), kept)
+    settings = json.loads((tmp_path / "bundle" / "model.json").read_text())
+    assert settings["test"] == vars(expected) and len(passes) == 1
