@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from holdshort.curation.columns import read_flights
@@ -17,6 +18,7 @@ from holdshort.ml.preparation import fit_encoding, value_of, with_hot_positions
 from holdshort.ml.trees import Trees
 from holdshort.plans import marts, modelling
 from holdshort.plans.export import export_model
+from holdshort.plans.queries import prediction_refresh
 from holdshort.schema import FLIGHT_KEY, source_name
 from holdshort.session import session_setting
 from holdshort.sources.marts import MartStore
@@ -285,3 +287,15 @@ def test_an_export_scores_the_kept_examples_once_and_needs_no_flights(
     export_model(spark, absent, model_dir, str(tmp_path / "bundle"), kept)
     settings = json.loads((tmp_path / "bundle" / "model.json").read_text())
     assert settings["test"] == vars(expected) and len(passes) == 1
+
+
+def test_a_refresh_stores_its_examples_once(spark, monkeypatch, small_dir, small_ensembles):
+    stored, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path, **options):
+        stored.append(path.rpartition("/")[2])
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    assert prediction_refresh(spark, small_dir).where("layer = 'examples'").first().row_count
+    assert [name for name in stored if name.startswith("examples")] == ["examples.parquet"]
