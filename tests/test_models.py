@@ -299,3 +299,11 @@ def test_a_refresh_stores_its_examples_once(spark, monkeypatch, small_dir, small
     monkeypatch.setattr(DataFrameWriter, "parquet", noted)
     assert prediction_refresh(spark, small_dir).where("layer = 'examples'").first().row_count
     assert [name for name in stored if name.startswith("examples")] == ["examples.parquet"]
+
+
+def test_the_trials_of_a_search_read_only_its_share_of_the_examples(monkeypatch, examples):
+    prepared, prepare = [], Experiment.on
+    monkeypatch.setattr(Experiment, "on", lambda *given: prepared.extend(given) or prepare(*given))
+    (trial,) = tuning.grid_search(examples, depths=[1], rounds=[1])
+    assert prepared[0].count() == trial.fit_rows + trial.validation_rows
+    assert not set(prepared[0].inputFiles()) & set(examples.inputFiles())
