@@ -47,6 +47,7 @@ def repeated_dir(spark, tmp_path_factory):
     "name",
     [
         "category_encoding",
+        "stratified_split",
     ],
 )
 def test_keys_are_counted_in_bounded_tasks_with_the_same_result(
