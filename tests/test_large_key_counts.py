@@ -48,6 +48,7 @@ def repeated_dir(spark, tmp_path_factory):
     [
         "category_encoding",
         "stratified_split",
+        "rotation_summary",
     ],
 )
 def test_keys_are_counted_in_bounded_tasks_with_the_same_result(
