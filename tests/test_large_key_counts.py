@@ -49,6 +49,7 @@ def repeated_dir(spark, tmp_path_factory):
         "category_encoding",
         "stratified_split",
         "rotation_summary",
+        "propagation_by_inbound",
     ],
 )
 def test_keys_are_counted_in_bounded_tasks_with_the_same_result(
