@@ -50,6 +50,7 @@ def repeated_dir(spark, tmp_path_factory):
         "stratified_split",
         "rotation_summary",
         "propagation_by_inbound",
+        "propagation_by_leg",
     ],
 )
 def test_keys_are_counted_in_bounded_tasks_with_the_same_result(
