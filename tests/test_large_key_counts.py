@@ -51,6 +51,7 @@ def repeated_dir(spark, tmp_path_factory):
         "rotation_summary",
         "propagation_by_inbound",
         "propagation_by_leg",
+        "propagation_by_turnaround",
     ],
 )
 def test_keys_are_counted_in_bounded_tasks_with_the_same_result(
