@@ -1,4 +1,4 @@
-"""Tables with more repeated flights than one task should sort."""
+"""Tables with more repeated flights, or longer rotations, than one task should sort."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from holdshort.catalog import named_queries
 from holdshort.curation import flights
 from holdshort.operators import duplicates, ordering
+from holdshort.rotation import propagation
+from holdshort.rotation.legs import Rotations
 from holdshort.schema import SOURCE_KEY
 from holdshort.sources.tables import read_table
 from tests.building import codes, numbered, write_tables
@@ -82,6 +84,7 @@ def test_curation_sorts_repeated_flights_in_bounded_tasks(spark, resent_dir, shr
     "name",
     [
         "stratified_split",
+        "rotation_summary",
     ],
 )
 def test_repeated_flights_are_sorted_in_bounded_tasks_with_the_same_result(
@@ -91,3 +94,34 @@ def test_repeated_flights_are_sorted_in_bounded_tasks_with_the_same_result(
     expected, largest = rows_of(query(spark, resent_dir)), shrink_sorts()
     assert_rows(query(spark, resent_dir), expected)
     assert expected and max(largest) < 2 * TASK_ROWS
+
+
+@pytest.fixture(scope="module")
+def long_rotation(spark, tmp_path_factory):
+    """Made-up flights of one day, which all have the same placeholder for a tail number."""
+    legs = numbered(
+        {
+            "tail_number": "UNKNOWN",
+            "scheduled_departure": n % 23 * 100 + n % 60,
+            "scheduled_arrival": n % 19 * 100,
+            "arrival_delay": n % 29,
+        }
+        for n in range(TASK_ROWS * (spark.sparkContext.defaultParallelism + 8))
+    )
+    return read_table(spark, write_tables(tmp_path_factory.mktemp("long"), flights=legs), "flights")
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        propagation.summary,
+    ],
+)
+def test_a_long_rotation_is_sorted_in_bounded_tasks_with_the_same_result(
+    monkeypatch, long_rotation, report
+):
+    expected = rows_of(report(Rotations.of_raw(long_rotation).with_inbound()))
+    monkeypatch.setattr(ordering, "TASK_ROWS", TASK_ROWS)
+    legs = Rotations.of_raw(long_rotation, crowded_rows=TASK_ROWS).with_inbound()
+    assert_rows(report(legs), expected)
+    assert expected and largest_task(legs.where("leg_number > 0")) < 2 * TASK_ROWS
