@@ -85,6 +85,7 @@ def test_curation_sorts_repeated_flights_in_bounded_tasks(spark, resent_dir, shr
     [
         "stratified_split",
         "rotation_summary",
+        "propagation_by_inbound",
     ],
 )
 def test_repeated_flights_are_sorted_in_bounded_tasks_with_the_same_result(
@@ -115,6 +116,7 @@ def long_rotation(spark, tmp_path_factory):
     "report",
     [
         propagation.summary,
+        propagation.by_inbound_delay,
     ],
 )
 def test_a_long_rotation_is_sorted_in_bounded_tasks_with_the_same_result(
