@@ -86,6 +86,7 @@ def test_curation_sorts_repeated_flights_in_bounded_tasks(spark, resent_dir, shr
         "stratified_split",
         "rotation_summary",
         "propagation_by_inbound",
+        "propagation_by_leg",
     ],
 )
 def test_repeated_flights_are_sorted_in_bounded_tasks_with_the_same_result(
@@ -117,6 +118,7 @@ def long_rotation(spark, tmp_path_factory):
     [
         propagation.summary,
         propagation.by_inbound_delay,
+        propagation.by_leg,
     ],
 )
 def test_a_long_rotation_is_sorted_in_bounded_tasks_with_the_same_result(
