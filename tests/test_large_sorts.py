@@ -87,6 +87,7 @@ def test_curation_sorts_repeated_flights_in_bounded_tasks(spark, resent_dir, shr
         "rotation_summary",
         "propagation_by_inbound",
         "propagation_by_leg",
+        "propagation_by_turnaround",
     ],
 )
 def test_repeated_flights_are_sorted_in_bounded_tasks_with_the_same_result(
@@ -119,6 +120,7 @@ def long_rotation(spark, tmp_path_factory):
         propagation.summary,
         propagation.by_inbound_delay,
         propagation.by_leg,
+        propagation.by_turnaround,
     ],
 )
 def test_a_long_rotation_is_sorted_in_bounded_tasks_with_the_same_result(
